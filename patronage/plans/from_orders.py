@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.calendar import CURRENT, OCTOBER_YEAR_ENDS, month_ends
 from patronage.functions.numeric import pct
-from patronage.operators import adhoc, report, rollup, segments
+from patronage.operators import adhoc, approx, audit, report, rollup, segments
 from patronage.operators.metrics import returning_buyers
 from patronage.schema import SUMMARY_COLUMNS
 from patronage.sources import orders
@@ -129,3 +129,20 @@ def active_buyer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return adhoc.monthly_revenue_growth(facts(spark, data_dir))
+
+
+def order_data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return audit.order_data_audit(t.order_lines, t.order_headers, t.product_catalog)
+
+
+def init_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.init_flag_audit(Tables(spark, data_dir).order_headers)
+
+
+def approx_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_active_buyers(facts(spark, data_dir))
+
+
+def aov_quartile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.aov_quartile_edges(facts(spark, data_dir))

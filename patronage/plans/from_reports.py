@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.operators import adhoc, metrics, report
+from patronage.operators import adhoc, audit, metrics, report, sql
 from patronage.sources import reports
 from patronage.sources.store import Warehouse
 from patronage.sources.tables import Tables
@@ -187,3 +187,12 @@ def new_vs_retained_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_up_revenue_down(spark: SparkSession, data_dir: str) -> DataFrame:
     return adhoc.retention_up_revenue_down(summary(spark, data_dir))
+
+
+def summary_identity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.summary_identity_audit(summary(spark, data_dir))
+
+
+def profile_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of the stored summary with the values of its four dimensions."""
+    return sql.profile_table(summary(spark, data_dir), ("category", "segment", "period_start", "period_end"))
