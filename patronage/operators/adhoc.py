@@ -12,13 +12,10 @@ from patronage.functions.numeric import exact_quotient, growth_pct, pct, ratio,
 from patronage.operators.metrics import loyalty_at, returning_buyers
 from patronage.schema import ACTIVE, MONEY, NEW, SUMMARY_COLUMNS, WIDE_MONEY
 
-SEG = F.col("segment")
-PERIOD = F.col("period_end")
-
 
 def revenue_by_category(s: DataFrame, cur: dt.date = CURRENT) -> DataFrame:
     """Demand per category at ``cur`` summed over every segment, overlaps included, unrounded."""
-    return s.where(PERIOD == F.lit(cur)).groupBy("category").agg(F.sum("demand").cast(WIDE_MONEY).alias("revenue"))
+    return s.where(F.col("period_end") == F.lit(cur)).groupBy("category").agg(F.sum("demand").cast(WIDE_MONEY).alias("revenue"))
 
 
 def pooled_retention(s: DataFrame) -> DataFrame:
@@ -26,7 +23,7 @@ def pooled_retention(s: DataFrame) -> DataFrame:
 
     A row with a NULL retained count adds its customers to the denominator only.
     """
-    return s.where(SEG == ACTIVE).groupBy("category").agg(pct(F.sum(returning_buyers()), F.sum("customers")).alias("retention_rate"))
+    return s.where(F.col("segment") == ACTIVE).groupBy("category").agg(pct(F.sum(returning_buyers()), F.sum("customers")).alias("retention_rate"))
 
 
 def list_records(s: DataFrame, where: Column | None = None, order_by: list[Column] | None = None, n: int = 10) -> DataFrame:
@@ -35,27 +32,27 @@ def list_records(s: DataFrame, where: Column | None = None, order_by: list[Colum
     The caller's order is completed with the summary key, so the rows returned are fixed.
     Default: the ten largest segments by demand at the current period end.
     """
-    rows = s.where(PERIOD == F.lit(CURRENT)) if where is None else s.where(where)
+    rows = s.where(F.col("period_end") == F.lit(CURRENT)) if where is None else s.where(where)
     order = order_by if order_by is not None else [F.col("demand").desc()]
     return rows.orderBy(*order, "category", "segment", "period_end").limit(n).select(*SUMMARY_COLUMNS)
 
 
 def average_order_value(s: DataFrame, cur: dt.date = CURRENT) -> DataFrame:
     """Average order value of the rolling year's buyers per category: demand / orders, 2 dp."""
-    rows = s.where((SEG == ACTIVE) & (PERIOD == F.lit(cur)))
+    rows = s.where((F.col("segment") == ACTIVE) & (F.col("period_end") == F.lit(cur)))
     return rows.groupBy("category").agg(ratio(F.sum("demand"), F.sum("orders"), 2).alias("aov"))
 
 
 def customers_by_segment(s: DataFrame, cur: dt.date = CURRENT) -> DataFrame:
     """Customers per segment at ``cur`` over all categories. A customer of two categories counts
     in each, and segments overlap, so the rows do not add up to a head count."""
-    return s.where(PERIOD == F.lit(cur)).groupBy("segment").agg(F.sum("customers").alias("customers"))
+    return s.where(F.col("period_end") == F.lit(cur)).groupBy("segment").agg(F.sum("customers").alias("customers"))
 
 
 def retention_comparison(s: DataFrame, cur: dt.date = CURRENT) -> DataFrame:
     """Each category's retention rate, its rank (ties share), and its gap in points to the rate
     over all categories pooled."""
-    rows = s.where((SEG == ACTIVE) & (PERIOD == F.lit(cur)))
+    rows = s.where((F.col("segment") == ACTIVE) & (F.col("period_end") == F.lit(cur)))
     per = rows.groupBy("category").agg(F.sum(returning_buyers()).alias("n"), F.sum("customers").alias("c"))
     # the per-category table has one row per category; windows over it are tiny
     whole = Window.partitionBy()
@@ -103,11 +100,11 @@ def new_vs_retained_revenue(s: DataFrame, cur: dt.date = CURRENT) -> DataFrame:
     """Demand of newly acquired against returning buyers this rolling year, with their shares
     of active-buyer demand. Returning demand is active demand less new demand: new buyers are a
     subset of active ones."""
-    rows = s.where(PERIOD == F.lit(cur))
+    rows = s.where(F.col("period_end") == F.lit(cur))
     agg = rows.groupBy("category").agg(
-        F.count_if(SEG == ACTIVE).alias("_has_active"),
-        F.sum(F.when(SEG == ACTIVE, F.col("demand"))).alias("a"),
-        F.sum(F.when(SEG == NEW, F.col("demand"))).alias("n"),
+        F.count_if(F.col("segment") == ACTIVE).alias("_has_active"),
+        F.sum(F.when(F.col("segment") == ACTIVE, F.col("demand"))).alias("a"),
+        F.sum(F.when(F.col("segment") == NEW, F.col("demand"))).alias("n"),
     ).where(F.col("_has_active") > 0)
     a, n = F.col("a"), F.col("n")
     return agg.select(
@@ -122,7 +119,7 @@ def new_vs_retained_revenue(s: DataFrame, cur: dt.date = CURRENT) -> DataFrame:
 def retention_up_revenue_down(s: DataFrame) -> DataFrame:
     """(category, period end) pairs where the retention rate rose on the same month end a year
     earlier while active-buyer demand fell."""
-    act = s.where(SEG == ACTIVE).select(
+    act = s.where(F.col("segment") == ACTIVE).select(
         "category",
         "period_end",
         "demand",

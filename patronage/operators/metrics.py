@@ -28,14 +28,11 @@ from patronage.functions.calendar import CURRENT, PRIOR
 from patronage.functions.numeric import growth_pct, pct, ratio, round_half_away
 from patronage.schema import ACTIVE, FILE_SEGMENTS, MIX_SEGMENTS, NEW
 
-SEG = F.col("segment")
-PERIOD = F.col("period_end")
-
 
 def _scope(s: DataFrame, segments, period: dt.date | None) -> tuple[DataFrame, list[str]]:
-    rows = s if segments is None else s.where(SEG.isin(*segments))
+    rows = s if segments is None else s.where(F.col("segment").isin(*segments))
     if period is not None:
-        return rows.where(PERIOD == F.lit(period)), ["category"]
+        return rows.where(F.col("period_end") == F.lit(period)), ["category"]
     return rows, ["category", "period_end"]
 
 
@@ -92,7 +89,7 @@ def loyalty_at(s: DataFrame, period: dt.date | None = None) -> DataFrame:
     """Multi-buyers among the rolling year's buyers. Every category present gets a row; the
     active segment is tested inside the sums, so a category without it gets NULLs."""
     rows, keys = _scope(s, None, period)
-    active = SEG == ACTIVE
+    active = F.col("segment") == ACTIVE
     out = rows.groupBy(*keys).agg(
         F.sum(F.when(active, F.col("multi_buyers"))).alias("multi_buyers_year1"),
         F.sum(F.when(active, F.col("customers"))).alias("total_buyers_year1"),
@@ -121,10 +118,10 @@ def mix_at(s: DataFrame, period: dt.date | None = None, segments=MIX_SEGMENTS) -
 
 def new_customer_growth(s: DataFrame, cur: dt.date = CURRENT, prior: dt.date = PRIOR) -> DataFrame:
     """Newly acquired customers this rolling year against last, with year-on-year growth."""
-    rows = s.where(SEG == NEW)
+    rows = s.where(F.col("segment") == NEW)
     out = rows.groupBy("category").agg(
-        F.sum(F.when(PERIOD == F.lit(cur), F.col("acquired"))).alias("current_acquired"),
-        F.sum(F.when(PERIOD == F.lit(prior), F.col("acquired"))).alias("prior_acquired"),
+        F.sum(F.when(F.col("period_end") == F.lit(cur), F.col("acquired"))).alias("current_acquired"),
+        F.sum(F.when(F.col("period_end") == F.lit(prior), F.col("acquired"))).alias("prior_acquired"),
     )
     return out.withColumn("yoy_growth", growth_pct("current_acquired", "prior_acquired"))
 
@@ -145,8 +142,8 @@ def revenue_growth(s: DataFrame, cur: dt.date = CURRENT, prior: dt.date = PRIOR)
     All rows are scanned so that a category with neither period still gets its NULL row.
     """
     out = s.groupBy("category").agg(
-        F.sum(F.when(PERIOD == F.lit(cur), F.col("demand"))).alias("_cur"),
-        F.sum(F.when(PERIOD == F.lit(prior), F.col("demand"))).alias("_prior"),
+        F.sum(F.when(F.col("period_end") == F.lit(cur), F.col("demand"))).alias("_cur"),
+        F.sum(F.when(F.col("period_end") == F.lit(prior), F.col("demand"))).alias("_prior"),
     )
     return out.select("category", growth_pct("_cur", "_prior").alias("revenue_growth"))
 

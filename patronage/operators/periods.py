@@ -36,7 +36,7 @@ def horizon_name(h: int | None) -> str:
 
 
 def customer_months(facts: DataFrame) -> DataFrame:
-    """Per (category, customer_id, month): orders, first-purchase orders, demand and units.
+    """Per (category, customer_id, month): orders, demand and units.
 
     The result is hash-partitioned on (category, customer_id) for the per-customer steps.
     """
@@ -44,7 +44,6 @@ def customer_months(facts: DataFrame) -> DataFrame:
         facts.groupBy("category", "customer_id", month_index("order_date").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("orders"),
-            F.count_if(F.col("is_first")).alias("first_orders"),
             F.sum("demand").alias("demand"),
             F.sum("units").alias("units"),
         )
@@ -85,7 +84,8 @@ def customer_periods(facts: DataFrame, period_ends: Sequence[dt.date], horizons:
     """One row per (category, customer_id, period_end) with any fact at or before the period.
 
     Columns: ``last_age`` and ``first_age`` (least and greatest age), ``prev_age`` (least age
-    of 12 or more, NULL if none), ``first_orders_11`` (first-purchase facts aged 0-11), and for
+    of 12 or more, NULL if none), ``first_orders_11`` (1 if the customer's first fact is aged
+    0-11, else 0), and for
     each horizon h ``orders_h``, ``demand_h``, ``units_h`` over facts aged 0 to h.
     """
     tagged = tag_periods(customer_months(facts), "month", period_ends)
@@ -94,7 +94,6 @@ def customer_periods(facts: DataFrame, period_ends: Sequence[dt.date], horizons:
         F.min(age).alias("last_age"),
         F.max(age).alias("first_age"),
         F.min(F.when(age >= 12, age)).alias("prev_age"),
-        F.sum(F.when(age <= 11, F.col("first_orders")).otherwise(0)).alias("first_orders_11"),
     ]
     for h in horizons:
         inside = F.lit(True) if h is None else (age <= h)
@@ -104,4 +103,7 @@ def customer_periods(facts: DataFrame, period_ends: Sequence[dt.date], horizons:
             F.sum(F.when(inside, F.col("demand"))).alias(f"demand_{name}"),
             F.sum(F.when(inside, F.col("units")).otherwise(0)).alias(f"units_{name}"),
         ]
-    return tagged.groupBy("category", "customer_id", "period_end", "period_start").agg(*aggs)
+    # the first-purchase fact is the customer's earliest, so it lies in the year exactly when first_age <= 11
+    return tagged.groupBy("category", "customer_id", "period_end", "period_start").agg(*aggs).withColumn(
+        "first_orders_11", (F.col("first_age") <= 11).cast("bigint")
+    )

@@ -26,7 +26,14 @@ REPORT_RANGE = (dt.date(2019, 10, 31), dt.date(2024, 10, 31))
 
 
 def facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order facts from the raw tables, computed lazily."""
+    """Order facts from the raw tables, computed lazily, without the first-order flag that the
+    rollups do not need (so the raw tables are scanned once)."""
+    t = Tables(spark, data_dir)
+    return orders.order_facts_unflagged(t.order_lines, t.order_headers, t.product_catalog)
+
+
+def flagged_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order facts with ``is_first``, computed lazily."""
     t = Tables(spark, data_dir)
     return orders.build_order_facts(t.order_lines, t.order_headers, t.product_catalog)
 
@@ -34,7 +41,9 @@ def facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_order_facts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build order facts and replace the stored ``order_facts`` table with them."""
     wh = warehouse or Warehouse.for_input(spark, data_dir, "orders")
-    return wh.replace(facts(spark, data_dir), "order_facts")
+    t = Tables(spark, data_dir)
+    built = orders.build_order_facts(t.order_lines, t.order_headers, t.product_catalog, materialize=True)
+    return wh.replace(built, "order_facts")
 
 
 def refresh_segment_summary(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -99,6 +108,11 @@ def rolling_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.rolling_periods(facts(spark, data_dir))
 
 
+def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order facts with the first-order flag, without storing them."""
+    return flagged_facts(spark, data_dir)
+
+
 def customer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.customer_rollup(facts(spark, data_dir))
 

@@ -29,10 +29,15 @@ def shared_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.shared_order_facts(t.lineitem, t.orders, t.part)
 
 
+def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return orders.shared_facts_unflagged(t.lineitem, t.orders, t.part)
+
+
 def shared_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.build_summary(shared_order_facts(spark, data_dir), JULY_YEAR_ENDS, BAND_EDGES)
+    return segments.build_summary(_facts(spark, data_dir), JULY_YEAR_ENDS, BAND_EDGES)
 
 
 def shared_returning_buyer_share(spark: SparkSession, data_dir: str, period_end: dt.date = JULY_YEAR_ENDS[-1]) -> DataFrame:
-    s = rollup.active_buyer_summary(shared_order_facts(spark, data_dir), [period_end], BAND_EDGES)
+    s = rollup.active_buyer_summary(_facts(spark, data_dir), [period_end], BAND_EDGES)
     return s.select("category", pct(returning_buyers(), F.col("customers")).alias("retention_rate"))

@@ -9,7 +9,9 @@ Plan shape: lines and headers meet in one shuffle on ``order_id``. Deduplicating
 summing them per (category, order) reuse that partitioning, and the catalog is broadcast once a
 count bounds its size. The first-order flag comes from a per-customer minimum, which Spark
 pre-aggregates map-side, joined back on the order key, so a house account holding a large
-share of all orders never lands in a single task.
+share of all orders never lands in a single task. The rollups do not need the flag (a
+customer's first fact is the one with the greatest age), so they start from the unflagged
+facts and scan the raw tables once.
 """
 
 from __future__ import annotations
@@ -54,16 +56,12 @@ def flag_first_orders(facts: DataFrame, customer: str = "customer_id") -> DataFr
     )
 
 
-def build_order_facts(lines: DataFrame, headers: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One fact per (category, order_id) from raw order lines, header versions and the catalog.
+def order_facts_unflagged(lines: DataFrame, headers: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The order facts without ``is_first``; see ``build_order_facts``.
 
-    - re-sent copies of a line (same line_id) count once;
-    - each order takes its latest header version; lines of orders without a header drop;
-    - lines whose SKU is unknown or not yet categorised drop;
-    - orders without a customer (NULL or blank after trimming trailing spaces) drop;
-    - demand and units sum the order's kept lines in the category, ``lines`` counts them;
-    - ``is_first`` marks the customer's earliest order in the category by (order_date, order_id).
-      The source's own first-purchase flag is not trusted.
+    Lines meet their current header in one shuffle on ``order_id``. Re-sent copies of a line
+    are identical rows, so a ``distinct`` after the join removes them, and it and the sum per
+    (category, order) both run inside that same partitioning: one shuffle of the lines in all.
     """
     hdr = current_headers(headers.select("order_id", "cust_no", "order_ts", "updated_at")).select(
         "order_id",
@@ -75,26 +73,38 @@ def build_order_facts(lines: DataFrame, headers: DataFrame, catalog: DataFrame)
         lines.select("line_id", "order_id", "sku", "units", "demand")
         .join(hdr, "order_id")
         .join(broadcast_if_small(cat), "sku")
-        # copies are identical, so (order_id, line_id) dedups and reuses the order_id shuffle
-        .dropDuplicates(["order_id", "line_id"])
+        .distinct()
     )
-    facts = joined.groupBy("category", "order_id").agg(
-        F.first("customer_id").alias("customer_id"),
-        F.first("order_date").alias("order_date"),
+    # customer_id and order_date depend on order_id alone; grouping by them keeps the aggregate hash-based
+    return joined.groupBy("category", "order_id", "customer_id", "order_date").agg(
         F.sum("demand").cast(MONEY).alias("demand"),
         F.sum("units").cast("bigint").alias("units"),
         F.count(F.lit(1)).alias("lines"),
     )
-    return flag_first_orders(facts).select(*ORDER_FACT_COLUMNS)
 
 
-def shared_order_facts(lineitem: DataFrame, orders: DataFrame, part: DataFrame) -> DataFrame:
-    """Order facts from a TPC-H style star schema: one row per (part type, order).
+def build_order_facts(lines: DataFrame, headers: DataFrame, catalog: DataFrame, materialize: bool = False) -> DataFrame:
+    """One fact per (category, order_id) from raw order lines, header versions and the catalog.
 
-    Every line row counts, repeated ones included; the product type stands in for the
-    category and the order's customer key for the customer. Prices are rounded to cents
-    half away from zero before summing, and no discount applies.
+    - re-sent copies of a line (same line_id) count once;
+    - each order takes its latest header version; lines of orders without a header drop;
+    - lines whose SKU is unknown or not yet categorised drop;
+    - orders without a customer (NULL or blank after trimming trailing spaces) drop;
+    - demand and units sum the order's kept lines in the category, ``lines`` counts them;
+    - ``is_first`` marks the customer's earliest order in the category by (order_date, order_id).
+      The source's own first-purchase flag is not trusted.
+
+    Flagging reads the facts twice. With ``materialize`` the unflagged facts are checkpointed
+    first (to the cluster's checkpoint folder), so the raw tables are scanned once.
     """
+    facts = order_facts_unflagged(lines, headers, catalog)
+    if materialize:
+        facts = facts.checkpoint()
+    return flag_first_orders(facts).select(*ORDER_FACT_COLUMNS)
+
+
+def shared_facts_unflagged(lineitem: DataFrame, orders: DataFrame, part: DataFrame) -> DataFrame:
+    """Star-schema order facts without ``is_first``; see ``shared_order_facts``."""
     li = lineitem.select(
         "l_orderkey",
         "l_partkey",
@@ -108,11 +118,21 @@ def shared_order_facts(lineitem: DataFrame, orders: DataFrame, part: DataFrame)
     )
     p = part.select(F.col("p_partkey").alias("l_partkey"), F.col("p_type").alias("category"))
     joined = li.join(o, "l_orderkey").join(broadcast_if_small(p), "l_partkey")
-    facts = joined.groupBy("category", F.col("l_orderkey").alias("order_id")).agg(
-        F.first("customer_id").alias("customer_id"),
-        F.first("order_date").alias("order_date"),
+    return joined.groupBy("category", F.col("l_orderkey").alias("order_id"), "customer_id", "order_date").agg(
         F.sum("price").cast(MONEY).alias("demand"),
         F.sum("l_quantity").cast("bigint").alias("units"),
         F.count(F.lit(1)).alias("lines"),
     )
+
+
+def shared_order_facts(lineitem: DataFrame, orders: DataFrame, part: DataFrame, materialize: bool = False) -> DataFrame:
+    """Order facts from a TPC-H style star schema: one row per (part type, order).
+
+    Every line row counts, repeated ones included; the product type stands in for the
+    category and the order's customer key for the customer. Prices are rounded to cents
+    half away from zero before summing, and no discount applies.
+    """
+    facts = shared_facts_unflagged(lineitem, orders, part)
+    if materialize:
+        facts = facts.checkpoint()
     return flag_first_orders(facts).select(*ORDER_FACT_COLUMNS)
