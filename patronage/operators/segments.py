@@ -171,7 +171,11 @@ def build_summary(
     member counts by the least age of their earlier facts (12-23, 24-35, 36 or more months).
     ``segments`` restricts the output to some segments; the rules do not change.
     """
-    members = segment_members(facts, period_ends, segments)
+    return summarize_members(segment_members(facts, period_ends, segments), edges)
+
+
+def summarize_members(members: DataFrame, edges: Sequence[float] = REPORT_BAND_EDGES) -> DataFrame:
+    """Aggregate segment memberships (see ``segment_members``) into summary rows."""
     orders, demand = F.col("orders"), F.col("demand")
     prev = F.col("prev_age")
     bands = band_counts(demand, orders, edges, [f"aov_band_{i}" for i in range(1, len(edges) + 2)])

@@ -10,8 +10,10 @@ A submitted text is judged before anything runs:
 - ``ok``: the query ran; its rows are counted.
 
 Statements are parsed with the session's own SQL parser, so what is accepted is exactly what
-the cluster would run. Comments, white space and one trailing semicolon are allowed. This is a
-guard against accidental writes, not a sandbox: a query can still read any path Spark can.
+the cluster would run. Comments, white space and one trailing semicolon are allowed. The only
+text handling of our own is ``split_statements``, which finds top-level semicolons so that two
+valid statements can be told from a syntax error. This is a guard against accidental writes,
+not a sandbox: a query can still read any path Spark can.
 
 Spark plans SQL on the driver, so the distinct texts (not the data) are brought there; each
 accepted query then runs as an ordinary distributed job, and outcomes are joined back to the
@@ -21,7 +23,6 @@ requests by text, so a text submitted many times runs once and always gets the s
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -88,12 +89,6 @@ def split_statements(text: str) -> list[str]:
     return pieces
 
 
-@dataclass
-class Verdict:
-    status: str
-    message: str | None = None
-
-
 def _plan_nodes(plan):
     stack = [plan]
     while stack:
@@ -104,31 +99,37 @@ def _plan_nodes(plan):
 
 
 def check_read_only(spark: SparkSession, text: str) -> str:
-    """Return the single statement of ``text`` if it is a read-only query, else raise.
+    """Return ``text`` if it is a single read-only query, else raise.
 
-    Raises ``InvalidStatement`` when a statement does not parse and ``RefusedStatement`` when
-    there is more than one statement or one that is not a read-only query.
+    Spark's parser judges the whole text first (it accepts comments and trailing semicolons).
+    Only when that fails is the text split at its top-level semicolons, to tell several valid
+    statements (``RefusedStatement``) from text that does not parse (``InvalidStatement``).
     """
     parser = spark._jsparkSession.sessionState().sqlParser()
     command = spark._jvm.java.lang.Class.forName("org.apache.spark.sql.catalyst.plans.logical.Command")
-    statements = split_statements(text)
-    if not statements:
-        raise InvalidStatement("no statement")
-    plans = []
-    for stmt in statements:
+
+    def parse(stmt: str):
         try:
-            plans.append(parser.parsePlan(stmt))
+            return parser.parsePlan(stmt)
         except Exception as e:  # py4j surfaces Spark's ParseException
             raise InvalidStatement(str(e).split("\n")[0]) from e
-    if len(statements) > 1:
-        raise RefusedStatement(f"{len(statements)} statements; only one query is accepted")
-    for node in _plan_nodes(plans[0]):
+
+    try:
+        plan = parse(text)
+    except InvalidStatement:
+        statements = split_statements(text)
+        if len(statements) < 2:
+            raise
+        for stmt in statements:
+            parse(stmt)
+        raise RefusedStatement(f"{len(statements)} statements; only one query is accepted") from None
+    for node in _plan_nodes(plan):
         name = node.getClass().getSimpleName()
         if command.isInstance(node) or name in _WRITE_NODES:
             raise RefusedStatement(f"{name} is not a read-only query")
-    if _REFLECTIVE.search(plans[0].treeString()):
+    if _REFLECTIVE.search(plan.treeString()):
         raise RefusedStatement("reflective function calls are not accepted")
-    return statements[0]
+    return text
 
 
 def run_sql(spark: SparkSession, sql: str, args: dict | None = None) -> DataFrame:

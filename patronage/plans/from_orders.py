@@ -52,8 +52,8 @@ def refresh_segment_summary(spark: SparkSession, data_dir: str, warehouse: Wareh
     wh = warehouse or Warehouse.for_input(spark, data_dir, "orders")
     f = build_order_facts(spark, data_dir, wh)
     built = segments.build_summary(f, OCTOBER_YEAR_ENDS)
-    stored = wh.replace_partitions(built, "segment_summary", "period_end")
-    return stored.where(F.col("period_end").isin(*OCTOBER_YEAR_ENDS)).select(*SUMMARY_COLUMNS)
+    wh.replace_partitions(built, "segment_summary", "period_end")
+    return wh.read("segment_summary").where(F.col("period_end").isin(*OCTOBER_YEAR_ENDS)).select(*SUMMARY_COLUMNS)
 
 
 def monthly_segment_summary(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

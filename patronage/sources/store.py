@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 # A dimension table is broadcast only when a count proves it has at most this many rows.
@@ -58,10 +59,10 @@ class Warehouse:
         w.parquet(self.path(name))
         return self.read(name)
 
-    def replace_partitions(self, df: DataFrame, name: str, partition_by: str) -> DataFrame:
+    def replace_partitions(self, df: DataFrame, name: str, partition_by: str) -> None:
         """Overwrite only the partitions that ``df`` has rows for; others stay as stored.
 
-        A partition that must become empty is not touched here; see ``drop_partitions``.
+        A partition that must become empty is not touched here; ``PartitionedTable`` handles that.
         """
         (
             df.write.mode("overwrite")
@@ -69,7 +70,6 @@ class Warehouse:
             .partitionBy(partition_by)
             .parquet(self.path(name))
         )
-        return self.read(name)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -79,3 +79,65 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     return F.broadcast(df) if df.count() <= max_rows else df
 
+
+
+def key_bucket(cols: list[str], buckets: int) -> Column:
+    """A stable hash bucket of the key columns, for partitioning a table that is upserted by key."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
+
+
+class PartitionedTable:
+    """A Parquet table upserted one partition at a time.
+
+    ``replace`` rewrites only the partitions named by the changes: in each, existing rows whose
+    ``key`` is among ``replaced_keys`` are dropped, and the new rows are added. Partitions are
+    overwritten with Spark's dynamic partition overwrite, after the new content is checkpointed
+    (the job reads and writes the same partitions). A partition left without rows keeps one
+    placeholder row (``_placeholder`` true) so that its old files are replaced too; readers see
+    the table through ``read``, which hides placeholders. Replaying the same change gives the
+    same table, so a retried batch is harmless.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, key: list[str], partition: str):
+        self.wh = warehouse
+        self.name = name
+        self.key = key
+        self.partition = partition
+
+    def read(self) -> DataFrame | None:
+        df = self.wh.try_read(self.name)
+        return None if df is None else df.where(~F.col("_placeholder")).drop("_placeholder")
+
+    def replace(self, rows: DataFrame, replaced_keys: DataFrame | None, partitions: list) -> None:
+        """Replace the rows of ``replaced_keys`` by ``rows`` within ``partitions``.
+
+        ``rows`` and ``replaced_keys`` carry the partition column; ``partitions`` lists every
+        partition they touch (a bounded list: partitions are buckets or periods). With
+        ``replaced_keys`` None the named partitions are rewritten whole from ``rows``.
+        """
+        if not partitions:
+            return
+        part = F.col(self.partition)
+        stored = self.wh.try_read(self.name)
+        new = rows.withColumn("_placeholder", F.lit(False))
+        if stored is not None and replaced_keys is not None:
+            kept = (
+                stored.where(part.isin(*partitions) & ~F.col("_placeholder"))
+                .join(replaced_keys.select(*self.key, self.partition).distinct(), [*self.key, self.partition], "left_anti")
+                .select(*new.columns)
+            )
+            new = kept.unionByName(new)
+        spark = rows.sparkSession
+        placeholders = (
+            spark.createDataFrame([(p,) for p in partitions], T.StructType([new.schema[self.partition]]))
+            .join(new.select(self.partition).distinct(), self.partition, "left_anti")
+        )
+        filler = placeholders.select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) if f.name != self.partition else F.col(self.partition) for f in new.schema.fields if f.name != "_placeholder"],
+            F.lit(True).alias("_placeholder"),
+        ).select(*new.columns)
+        content = new.unionByName(filler)
+        if stored is not None:
+            # materialise: the new partitions are computed from the ones being overwritten
+            content = content.checkpoint()
+        self.wh.replace_partitions(content, self.name, self.partition)
