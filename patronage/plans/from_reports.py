@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators import adhoc, audit, metrics, report, sql
 from patronage.sources import reports
-from patronage.sources.store import Warehouse
+from patronage.sources.store import Warehouse, materialize
 from patronage.sources.tables import Tables
 
 
@@ -35,7 +35,7 @@ def stored_summary(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
     stored = wh.try_read("segment_summary")
     if stored is not None:
         # the table is read and rewritten in one job: materialise first to cut the cycle
-        fresh = reports.latest_per_key(fresh.unionByName(stored)).checkpoint()
+        fresh = materialize(reports.latest_per_key(fresh.unionByName(stored)))
     else:
         fresh = reports.latest_per_key(fresh)
     return wh.replace(fresh, "segment_summary").select(*reports.SUMMARY_COLUMNS)

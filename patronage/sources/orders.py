@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.schema import MONEY, ORDER_FACT_COLUMNS
-from patronage.sources.store import broadcast_if_small
+from patronage.sources.store import broadcast_if_small, materialize
 
 
 def current_headers(headers: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def build_order_facts(lines: DataFrame, headers: DataFrame, catalog: DataFrame,
     """
     facts = order_facts_unflagged(lines, headers, catalog)
     if materialize:
-        facts = facts.checkpoint()
+        facts = materialize(facts)
     return flag_first_orders(facts).select(*ORDER_FACT_COLUMNS)
 
 
@@ -134,5 +134,5 @@ def shared_order_facts(lineitem: DataFrame, orders: DataFrame, part: DataFrame,
     """
     facts = shared_facts_unflagged(lineitem, orders, part)
     if materialize:
-        facts = facts.checkpoint()
+        facts = materialize(facts)
     return flag_first_orders(facts).select(*ORDER_FACT_COLUMNS)

@@ -72,6 +72,19 @@ class Warehouse:
         )
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the cluster's checkpoint folder, computing it once.
+
+    The rows are cached while the checkpoint is written (a plain checkpoint would compute them
+    twice) and the cache is dropped once the checkpoint holds them. This cuts the lineage, as
+    needed when a job overwrites the table it reads.
+    """
+    df = df.persist()
+    saved = df.checkpoint(eager=True)
+    df.unpersist()
+    return saved
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when a count shows it holds at most ``max_rows`` rows.
 
@@ -139,5 +152,5 @@ class PartitionedTable:
         content = new.unionByName(filler)
         if stored is not None:
             # materialise: the new partitions are computed from the ones being overwritten
-            content = content.checkpoint()
+            content = materialize(content)
         self.wh.replace_partitions(content, self.name, self.partition)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from patronage.functions.calendar import OCTOBER_YEAR_ENDS
 from patronage.operators.segments import segment_members, summarize_members
 from patronage.schema import REPORT_BAND_EDGES, SUMMARY_COLUMNS, SUMMARY_KEY
-from patronage.sources.store import PartitionedTable, Warehouse, key_bucket
+from patronage.sources.store import PartitionedTable, Warehouse, key_bucket, materialize
 from patronage.streaming.facts import FactStores, apply_arrivals
 
 PROGRESS = "restate_progress"
@@ -81,12 +81,12 @@ def restate(
     customers = None
     if facts_before is not None:
         # captured before the stores change: the customers these orders belonged to
-        customers = facts_before.join(touched, "order_id", "left_semi").select("category", "customer_id").distinct().checkpoint()
+        customers = materialize(facts_before.join(touched, "order_id", "left_semi").select("category", "customer_id").distinct())
     apply_arrivals(new_lines, new_versions, catalog, stores)
     facts = stores.facts.read()
     after = facts.join(touched, "order_id", "left_semi").select("category", "customer_id").distinct()
     affected = after if customers is None else after.unionByName(customers).distinct()
-    affected = affected.withColumn("_bucket", key_bucket(["category", "customer_id"], MEMBER_BUCKETS)).checkpoint()
+    affected = materialize(affected.withColumn("_bucket", key_bucket(["category", "customer_id"], MEMBER_BUCKETS)))
 
     buckets = [r[0] for r in affected.select("_bucket").distinct().collect()]
     facts_of = facts.join(affected.drop("_bucket"), ["category", "customer_id"], "left_semi")
@@ -98,7 +98,7 @@ def restate(
     table = summary_table(warehouse)
     stored = table.read()
     if fresh is not None:
-        fresh = fresh.checkpoint()
+        fresh = materialize(fresh)
         if stored is None:
             changed = [r[0] for r in fresh.select("period_end").distinct().collect()]
         else:
