@@ -198,6 +198,31 @@ def summarize_members(members: DataFrame, edges: Sequence[float] = REPORT_BAND_E
     return agg.select(*SUMMARY_COLUMNS)
 
 
+def recency_segments(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS, edges: Sequence[float] = REPORT_BAND_EDGES) -> DataFrame:
+    """Recent buyers by months since their last order: 0-1, 0-3, 4-6, 7-9 and 10-12."""
+    return build_summary(facts, period_ends, edges, RECENCY_SEGMENTS)
+
+
+def lapsed_segments(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS, edges: Sequence[float] = REPORT_BAND_EDGES) -> DataFrame:
+    """Lapsed customers: 13+, 13-36 and 37+ months since their last order."""
+    return build_summary(facts, period_ends, edges, LAPSED_SEGMENTS)
+
+
+def inactive_segment(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS, edges: Sequence[float] = REPORT_BAND_EDGES) -> DataFrame:
+    """Customers who bought 12-23 months ago and not since."""
+    return build_summary(facts, period_ends, edges, INACTIVE_SEGMENTS)
+
+
+def acquisition_segments(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS, edges: Sequence[float] = REPORT_BAND_EDGES) -> DataFrame:
+    """Nested cohorts first seen in the last 12, 6, 3 and 1 months."""
+    return build_summary(facts, period_ends, edges, ACQUISITION_COHORTS)
+
+
+def prior_year_segments(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS, edges: Sequence[float] = REPORT_BAND_EDGES) -> DataFrame:
+    """This year's returning buyers split by first seen last year or earlier, and by one order or more."""
+    return build_summary(facts, period_ends, edges, PRIOR_YEAR_SEGMENTS)
+
+
 def customer_segments(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS) -> DataFrame:
     """Which customers are in which segments: one row per membership, for targeting and audits."""
     return segment_members(facts, period_ends).select(

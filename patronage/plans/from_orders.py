@@ -81,23 +81,23 @@ def returning_buyer_share(spark: SparkSession, data_dir: str, period_end: dt.dat
 
 
 def recency_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.build_summary(facts(spark, data_dir), segments=segments.RECENCY_SEGMENTS)
+    return segments.recency_segments(facts(spark, data_dir))
 
 
 def lapsed_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.build_summary(facts(spark, data_dir), segments=segments.LAPSED_SEGMENTS)
+    return segments.lapsed_segments(facts(spark, data_dir))
 
 
 def inactive_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.build_summary(facts(spark, data_dir), segments=segments.INACTIVE_SEGMENTS)
+    return segments.inactive_segment(facts(spark, data_dir))
 
 
 def acquisition_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.build_summary(facts(spark, data_dir), segments=segments.ACQUISITION_COHORTS)
+    return segments.acquisition_segments(facts(spark, data_dir))
 
 
 def prior_year_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.build_summary(facts(spark, data_dir), segments=segments.PRIOR_YEAR_SEGMENTS)
+    return segments.prior_year_segments(facts(spark, data_dir))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
