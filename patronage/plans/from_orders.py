@@ -42,7 +42,7 @@ def build_order_facts(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     """Build order facts and replace the stored ``order_facts`` table with them."""
     wh = warehouse or Warehouse.for_input(spark, data_dir, "orders")
     t = Tables(spark, data_dir)
-    built = orders.build_order_facts(t.order_lines, t.order_headers, t.product_catalog, materialize=True)
+    built = orders.build_order_facts(t.order_lines, t.order_headers, t.product_catalog, staged=True)
     return wh.replace(built, "order_facts")
 
 

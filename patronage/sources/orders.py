@@ -48,12 +48,14 @@ def flag_first_orders(facts: DataFrame, customer: str = "customer_id") -> DataFr
     The per-customer minimum is an aggregate (partial per map task, so no customer's orders
     gather in one place); joining it back on the order key touches no hot key either.
     """
-    firsts = facts.groupBy("category", customer).agg(
-        F.min(F.struct("order_date", "order_id")).alias("first")
-    ).select("category", F.col("first.order_id").alias("order_id"), F.lit(True).alias("is_first"))
-    return facts.join(firsts, ["category", "order_id"], "left").withColumn(
-        "is_first", F.coalesce(F.col("is_first"), F.lit(False))
+    # an order without a date sorts after every dated one: an unknown date is not the earliest
+    earliest = F.struct(F.col("order_date").isNull().alias("undated"), "order_date", "order_id")
+    firsts = facts.groupBy("category", customer).agg(F.min(earliest).alias("first")).select(
+        F.col("category").alias("_category"), F.col("first.order_id").alias("_order_id"), F.lit(True).alias("is_first")
     )
+    # a NULL category is a group of its own, so it must match null-safely
+    on = F.col("category").eqNullSafe(F.col("_category")) & (F.col("order_id") == F.col("_order_id"))
+    return facts.join(firsts, on, "left").select(*facts.columns, F.coalesce(F.col("is_first"), F.lit(False)).alias("is_first"))
 
 
 def order_facts_unflagged(lines: DataFrame, headers: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -83,7 +85,7 @@ def order_facts_unflagged(lines: DataFrame, headers: DataFrame, catalog: DataFra
     )
 
 
-def build_order_facts(lines: DataFrame, headers: DataFrame, catalog: DataFrame, materialize: bool = False) -> DataFrame:
+def build_order_facts(lines: DataFrame, headers: DataFrame, catalog: DataFrame, staged: bool = False) -> DataFrame:
     """One fact per (category, order_id) from raw order lines, header versions and the catalog.
 
     - re-sent copies of a line (same line_id) count once;
@@ -94,11 +96,11 @@ def build_order_facts(lines: DataFrame, headers: DataFrame, catalog: DataFrame,
     - ``is_first`` marks the customer's earliest order in the category by (order_date, order_id).
       The source's own first-purchase flag is not trusted.
 
-    Flagging reads the facts twice. With ``materialize`` the unflagged facts are checkpointed
+    Flagging reads the facts twice. With ``staged`` the unflagged facts are checkpointed
     first (to the cluster's checkpoint folder), so the raw tables are scanned once.
     """
     facts = order_facts_unflagged(lines, headers, catalog)
-    if materialize:
+    if staged:
         facts = materialize(facts)
     return flag_first_orders(facts).select(*ORDER_FACT_COLUMNS)
 
@@ -125,7 +127,7 @@ def shared_facts_unflagged(lineitem: DataFrame, orders: DataFrame, part: DataFra
     )
 
 
-def shared_order_facts(lineitem: DataFrame, orders: DataFrame, part: DataFrame, materialize: bool = False) -> DataFrame:
+def shared_order_facts(lineitem: DataFrame, orders: DataFrame, part: DataFrame, staged: bool = False) -> DataFrame:
     """Order facts from a TPC-H style star schema: one row per (part type, order).
 
     Every line row counts, repeated ones included; the product type stands in for the
@@ -133,6 +135,6 @@ def shared_order_facts(lineitem: DataFrame, orders: DataFrame, part: DataFrame,
     half away from zero before summing, and no discount applies.
     """
     facts = shared_facts_unflagged(lineitem, orders, part)
-    if materialize:
+    if staged:
         facts = materialize(facts)
     return flag_first_orders(facts).select(*ORDER_FACT_COLUMNS)
