@@ -38,8 +38,12 @@ def horizon_name(h: int | None) -> str:
 def customer_months(facts: DataFrame) -> DataFrame:
     """Per (category, customer_id, month): orders, demand and units.
 
-    The result is hash-partitioned on (category, customer_id) for the per-customer steps.
+    The result is hash-partitioned on (category, customer_id) for the per-customer steps, into
+    the session's number of shuffle partitions. The count is fixed on purpose: the next stage
+    multiplies the rows by the number of period ends, which adaptive execution cannot foresee
+    when it sizes partitions from the (small) shuffle it has just seen.
     """
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         facts.groupBy("category", "customer_id", month_index("order_date").alias("month"))
         .agg(
@@ -47,7 +51,7 @@ def customer_months(facts: DataFrame) -> DataFrame:
             F.sum("demand").alias("demand"),
             F.sum("units").alias("units"),
         )
-        .repartition("category", "customer_id")
+        .repartition(partitions, "category", "customer_id")
     )
 
 

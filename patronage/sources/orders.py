@@ -72,7 +72,10 @@ def order_facts_unflagged(lines: DataFrame, headers: DataFrame, catalog: DataFra
     ).where(F.col("customer_id").isNotNull())
     cat = catalog.select("sku", "category").where(F.col("category").isNotNull())
     joined = (
+        # hashing the lines on order_id up front serves the header join, the dedup and the sum,
+        # whichever join the planner picks (a small header table may be broadcast instead)
         lines.select("line_id", "order_id", "sku", "units", "demand")
+        .repartition("order_id")
         .join(hdr, "order_id")
         .join(broadcast_if_small(cat), "sku")
         .distinct()
