@@ -23,6 +23,7 @@ requests by text, so a text submitted many times runs once and always gets the s
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,8 @@ from pyspark.sql import types as T
 # Functions that call into the JVM by reflection and can have side effects.
 REFLECTIVE_FUNCTIONS = ("reflect", "java_method", "try_reflect")
 _REFLECTIVE = re.compile(r"'(?:" + "|".join(REFLECTIVE_FUNCTIONS) + r")\(", re.IGNORECASE)
+# Requests judged at the same time; each accepted query is a distributed job of its own.
+CONCURRENT_REQUESTS = 8
 # Parsed plan nodes that write although they are not commands.
 _WRITE_NODES = ("InsertIntoStatement",)
 
@@ -178,7 +181,9 @@ def answer_requests(spark: SparkSession, requests: DataFrame, views: dict[str, D
     before = {name: fingerprint(df) for name, df in views.items()}
     tables_before = sorted(t.name for t in spark.catalog.listTables())
     texts = [r["sql_text"] for r in requests.select("sql_text").distinct().collect()]
-    outcomes = [(t, *judge(spark, t)) for t in texts]
+    # texts are judged from a few driver threads at once; Spark runs their jobs side by side
+    with ThreadPoolExecutor(max_workers=CONCURRENT_REQUESTS) as pool:
+        outcomes = list(pool.map(lambda t: (t, *judge(spark, t)), texts))
     after = {name: fingerprint(spark.table(name)) for name in views}
     if after != before or sorted(t.name for t in spark.catalog.listTables()) != tables_before:
         raise RuntimeError("a request changed a registered table")

@@ -69,7 +69,12 @@ def _buyers(periods: str = OCTOBERS) -> str:
 
 
 def _over_reports(body: str) -> str:
-    return _with(s=REPORT_SUMMARY) + body
+    """``body`` is a query over ``s``, the loaded summary; it may start with further CTEs (", name AS (...)")."""
+    head = _with(s=REPORT_SUMMARY)
+    stripped = body.lstrip()
+    if stripped.startswith(","):
+        return head.rstrip("\n") + "\n" + stripped
+    return head + body
 
 
 RETURNING = "(retained_13_24 + retained_25_36 + retained_37_plus)"
@@ -239,12 +244,112 @@ def _order_sql() -> dict[str, str]:
     return r
 
 
+def _report_sql(metrics: dict[str, str]) -> dict[str, str]:
+    r = {}
+    act = f"segment = '0 - 12 Month' AND period_end = {CUR}"
+    r["retention_comparison"] = _over_reports(f"""
+        , per AS (SELECT category, sum({RETURNING}) AS n, sum(customers) AS c FROM s WHERE {act} GROUP BY category),
+        tot AS (SELECT sum(n) AS tn, sum(c) AS tc FROM per)
+        SELECT category, {rnd('n', 'c', 1, 100)} AS retention_rate, {rnd('tn', 'tc', 1, 100)} AS overall_rate,
+               {rnd('n * tc - tn * c', 'c * tc', 1, 100)} AS gap_points,
+               CAST(CASE WHEN n IS NULL OR c IS NULL OR c = 0 THEN NULL
+                    ELSE 1 + (SELECT count(*) FROM per AS o WHERE o.c > 0 AND o.n IS NOT NULL AND o.n * per.c > per.n * o.c) END AS INTEGER) AS retention_rank
+        FROM per, tot""").replace("\n\n        , per", ", per").replace("\n        , per", ", per")
+    r["top_multi_buyer_categories"] = _over_reports(f"""
+        , loyal AS (SELECT category, sum(multi_buyers) FILTER (WHERE segment = '0 - 12 Month') AS m,
+                          sum(customers) FILTER (WHERE segment = '0 - 12 Month') AS t
+                   FROM s WHERE period_end = {CUR} GROUP BY category)
+        SELECT category, CAST(position AS INTEGER) AS position, {rnd('m', 't', 1, 100)} AS multi_buyer_rate_pct FROM (
+            SELECT *, row_number() OVER (ORDER BY CAST(m AS HUGEINT) * 1000000000000000000 // t DESC, category) AS position
+            FROM loyal WHERE t > 0 AND m IS NOT NULL)
+        WHERE position <= 3""")
+    r["retention_up_revenue_down"] = _over_reports(f"""
+        , act AS (SELECT category, period_end, demand, {RETURNING} AS r, customers AS c FROM s WHERE segment = '0 - 12 Month')
+        SELECT a.category, a.period_end, {rnd('a.r', 'a.c', 1, 100)} AS retention_rate, {rnd('b.r', 'b.c', 1, 100)} AS prior_retention_rate,
+               a.demand, b.demand AS prior_demand
+        FROM act AS a JOIN act AS b ON a.category = b.category AND b.period_end = CAST(last_day(a.period_end - INTERVAL 12 MONTH) AS DATE)
+        WHERE a.c > 0 AND b.c > 0 AND a.r * b.c > b.r * a.c AND a.demand < b.demand""")
+    r["customer_lifetime_value"] = _over_reports(f"""
+        , now AS (SELECT category, sum(demand) AS d, sum(customers) AS c, sum(retained_13_24) AS r FROM s WHERE {act} GROUP BY category),
+        bef AS (SELECT category, sum(customers) AS p FROM s WHERE segment = '0 - 12 Month' AND period_end = {PRIOR} GROUP BY category)
+        SELECT category, {rnd(cents('d'), 'c', 2, num_scale=2)} AS arpc_active, {rnd('r', 'p', 1, 100)} AS repeat_rate_pct,
+               CASE WHEN r < p THEN {rnd(cents('d') + ' * p', 'c * (p - r)', 2, num_scale=2)} END AS clv
+        FROM now LEFT JOIN bef USING (category)""")
+    r["headline_kpis"] = f"""
+        SELECT
+          (SELECT {rnd('sum(CAST(round(retention_rate * 10) AS HUGEINT))', 'count(retention_rate)', 1, num_scale=1)} FROM ({metrics['customer_retention']})) AS avg_retention_rate,
+          (SELECT {rnd('sum(CAST(round(revenue_growth * 10) AS HUGEINT))', 'count(revenue_growth)', 1, num_scale=1)} FROM ({metrics['revenue_growth']})) AS avg_revenue_growth,
+          (SELECT {rnd('sum(CAST(round(arpc * 100) AS HUGEINT))', 'count(arpc)', 2, num_scale=2)} FROM ({metrics['revenue_per_customer']})) AS avg_arpc"""
+    prior4 = "('Prior Year New, 1x', 'Prior Year New, 2x+', 'Prior Year Non New, 1x', 'Prior Year Non New, 2x+')"
+    r["summary_identity_audit"] = _over_reports(f"""
+        , per AS (
+            SELECT category, period_end,
+                   count(*) FILTER (WHERE segment = '0 - 12 Month') AS has_a, count(*) FILTER (WHERE segment = 'Current Year Acquisition') AS has_n,
+                   count(*) FILTER (WHERE segment IN {prior4}) AS n_prior,
+                   sum(acquired) FILTER (WHERE segment = '0 - 12 Month') AS acq, sum(customers) FILTER (WHERE segment = '0 - 12 Month') AS cust,
+                   sum(customers) FILTER (WHERE segment = 'Current Year Acquisition') AS new, sum(customers) FILTER (WHERE segment IN {prior4}) AS prior
+            FROM s GROUP BY category, period_end
+        ),
+        checks AS (
+            SELECT category, period_end, segment, 'buyers' AS identity, single_buyers + multi_buyers AS actual, customers AS expected FROM s
+            UNION ALL SELECT category, period_end, segment, 'bands', aov_band_1 + aov_band_2 + aov_band_3 + aov_band_4, customers FROM s
+            UNION ALL SELECT category, period_end, segment, 'origins', acquired + {RETURNING}, customers FROM s
+                      WHERE segment = '0 - 12 Month' AND retained_13_24 IS NOT NULL AND retained_25_36 IS NOT NULL AND retained_37_plus IS NOT NULL
+            UNION ALL SELECT category, period_end, '0 - 12 Month', 'new_in_active', acq, new FROM per WHERE has_a > 0 AND has_n > 0
+            UNION ALL SELECT category, period_end, '0 - 12 Month', 'partition', new + prior, cust FROM per WHERE has_a > 0 AND has_n > 0 AND n_prior = 4
+        )
+        SELECT category, period_end, segment, identity, CAST(actual AS BIGINT) AS actual, CAST(expected AS BIGINT) AS expected
+        FROM checks WHERE actual IS DISTINCT FROM expected""")
+    r["report_load_log"] = f"""
+        WITH rows AS ({REPORT_ROWS}),
+        pick AS (SELECT file_name FROM (
+            SELECT file_name, row_number() OVER (PARTITION BY category, segment, period_end ORDER BY delivered_at DESC, file_name DESC, line_number DESC) AS k
+            FROM rows WHERE reason IS NULL) WHERE k = 1),
+        per AS (SELECT file_name, count(*) AS data_rows, count(*) FILTER (WHERE reason IS NULL) AS valid_rows FROM rows GROUP BY file_name),
+        cur AS (SELECT file_name, count(*) AS current_rows FROM pick GROUP BY file_name)
+        SELECT f.file_name, f.delivered_at, CAST(coalesce(data_rows, 0) AS INTEGER) AS data_rows, CAST(coalesce(valid_rows, 0) AS INTEGER) AS valid_rows,
+               CAST(coalesce(data_rows, 0) - coalesce(valid_rows, 0) AS INTEGER) AS rejected_rows, CAST(coalesce(current_rows, 0) AS INTEGER) AS current_rows
+        FROM report_files AS f LEFT JOIN per USING (file_name) LEFT JOIN cur USING (file_name)"""
+    snap = {name: metrics[name] for name in ("new_customer_growth", "customer_retention", "revenue_per_customer", "revenue_growth",
+                                             "purchase_frequency", "high_value_customer_pct", "buyer_loyalty_progression")}
+    joins = " ".join(f"LEFT JOIN ({sql}) AS m{i} USING (category)" for i, sql in enumerate(snap.values()))
+    r["category_scorecard"] = _over_reports(f"""
+        , base AS (SELECT category,
+                          CAST(sum(demand) FILTER (WHERE segment = '0 - 12 Month' AND period_end = {CUR}) AS DECIMAL(28, 2)) AS active_demand_cur,
+                          CAST(sum(demand) FILTER (WHERE segment = '0 - 12 Month' AND period_end = {PRIOR}) AS DECIMAL(28, 2)) AS active_demand_prior
+                   FROM s WHERE period_end IN ({CUR}, {PRIOR}) GROUP BY category)
+        SELECT category, active_demand_cur, active_demand_prior, current_acquired, prior_acquired, yoy_growth, retention_rate, arpc,
+               revenue_growth, orders_per_customer, high_value_customer_pct, multi_buyer_rate_pct
+        FROM base {joins}""")
+    return r
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
     r = {}
     r.update(_order_sql())
     r.update(_metric_sql())
     r.update(_adhoc_sql())
+    r.update(_report_sql(r))
+    r["active_buyer_summary"] = _buyers() + (
+        "SELECT category, '0 - 12 Month' AS segment, CAST(date_trunc('month', period_end) - INTERVAL 11 MONTH AS DATE) AS period_start, period_end, "
+        "count(*) AS customers, count(*) FILTER (WHERE orders = 1) AS buyers_1, count(*) FILTER (WHERE orders = 2) AS buyers_2, "
+        "count(*) FILTER (WHERE orders >= 3) AS buyers_3_plus, count(*) FILTER (WHERE first_purchase_orders > 0) AS acquired, "
+        "count(*) FILTER (WHERE prev_age BETWEEN 12 AND 23) AS retained_13_24, count(*) FILTER (WHERE prev_age BETWEEN 24 AND 35) AS retained_25_36, "
+        "count(*) FILTER (WHERE prev_age >= 36) AS retained_37_plus, CAST(sum(orders) AS BIGINT) AS orders, CAST(sum(demand) AS DECIMAL(18, 2)) AS demand, "
+        "CAST(sum(units) AS BIGINT) AS units, count(*) FILTER (WHERE demand < 70 * orders) AS aov_0_70, "
+        "count(*) FILTER (WHERE demand >= 70 * orders AND demand < 100 * orders) AS aov_70_100, "
+        "count(*) FILTER (WHERE demand >= 100 * orders AND demand < 145 * orders) AS aov_100_145, "
+        "count(*) FILTER (WHERE demand >= 145 * orders) AS aov_145_plus FROM b GROUP BY category, period_end"
+    )
+    monthly = _summary_from_orders(MONTH_ENDS, (51, 151, 251))
+    r["reconcile_reports_with_orders"] = _with(rep=REPORT_SUMMARY, blt=monthly) + (
+        "SELECT coalesce(r.category, b.category) AS category, coalesce(r.segment, b.segment) AS segment, coalesce(r.period_end, b.period_end) AS period_end, "
+        "r.customers AS reported_customers, b.customers AS built_customers, r.demand AS reported_demand, b.demand AS built_demand, "
+        "b.customers - r.customers AS customers_diff, CAST(b.demand - r.demand AS DECIMAL(19, 2)) AS demand_diff, "
+        "CASE WHEN r.category IS NOT NULL AND b.category IS NOT NULL THEN 'both' WHEN r.category IS NOT NULL THEN 'report_only' ELSE 'orders_only' END AS presence "
+        "FROM rep AS r FULL OUTER JOIN blt AS b ON r.category = b.category AND r.segment = b.segment AND r.period_end = b.period_end"
+    )
     r["load_segment_reports"] = REPORT_SUMMARY
     r["quarantined_report_rows"] = f"SELECT file_name, line_number, raw, reason FROM ({REPORT_ROWS}) WHERE reason IS NOT NULL"
     return r
