@@ -68,9 +68,12 @@ def _buyers(periods: str = OCTOBERS) -> str:
     return _with(order_facts=ORDER_FACTS, periods=periods, b=ROLLING_YEAR_BUYERS)
 
 
+_SUMMARY_SOURCE = [REPORT_SUMMARY]
+
+
 def _over_reports(body: str) -> str:
     """``body`` is a query over ``s``, the loaded summary; it may start with further CTEs (", name AS (...)")."""
-    head = _with(s=REPORT_SUMMARY)
+    head = _with(s=_SUMMARY_SOURCE[0])
     stripped = body.lstrip()
     if stripped.startswith(","):
         return head.rstrip("\n") + "\n" + stripped
@@ -324,6 +327,63 @@ def _report_sql(metrics: dict[str, str]) -> dict[str, str]:
     return r
 
 
+# Numeric output columns of each metric, in order; the long table has one row per value.
+MEASURES = {
+    "new_customer_growth": ("current_acquired", "prior_acquired", "yoy_growth"),
+    "customer_retention": ("retention_rate",),
+    "revenue_per_customer": ("arpc",),
+    "revenue_growth": ("revenue_growth",),
+    "purchase_frequency": ("orders_per_customer",),
+    "high_value_customer_pct": ("high_value_customer_pct",),
+    "revenue_mix_by_tenure": ("revenue", "revenue_pct"),
+    "buyer_loyalty_progression": ("multi_buyers_year1", "total_buyers_year1", "multi_buyer_rate_pct"),
+    "order_value_distribution": ("pct_band_1", "pct_band_2", "pct_band_3", "pct_band_4"),
+    "retention_rate_trend": ("retention_rate",),
+    "order_value_distribution_trend": ("pct_band_1", "pct_band_2", "pct_band_3", "pct_band_4"),
+    "revenue_per_customer_trend": ("arpc",),
+    "purchase_frequency_trend": ("orders_per_customer",),
+    "buyer_loyalty_trend": ("multi_buyers_year1", "total_buyers_year1", "multi_buyer_rate_pct"),
+    "revenue_mix_trend": ("revenue", "revenue_pct"),
+    "high_value_customer_trend": ("high_value_customer_pct",),
+}
+
+
+def _long_metrics(summary: str) -> str:
+    """All sixteen metrics over ``summary`` as one long table."""
+    _SUMMARY_SOURCE[0] = summary
+    try:
+        metrics = _metric_sql()
+    finally:
+        _SUMMARY_SOURCE[0] = REPORT_SUMMARY
+    parts = []
+    for name, cols in MEASURES.items():
+        trend = name.endswith("_trend")
+        period = "period_end" if trend else CUR
+        segment = "segment" if name in ("revenue_mix_by_tenure", "revenue_mix_trend") else "CAST(NULL AS VARCHAR)"
+        casts = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in cols)
+        parts.append(
+            f"SELECT '{name}' AS metric, '{'trend' if trend else 'snapshot'}' AS kind, category, period_end, segment, measure, value FROM ("
+            f"SELECT category, CAST({period} AS DATE) AS period_end, {segment} AS segment, {casts} FROM ({metrics[name]})) "
+            f"UNPIVOT INCLUDE NULLS (value FOR measure IN ({', '.join(cols)}))"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+COUNT_MEASURES = "('current_acquired', 'prior_acquired', 'multi_buyers_year1', 'total_buyers_year1')"
+
+
+def _formatted(long: str) -> str:
+    m = "lower(measure)"
+    return f"""
+        SELECT metric, category, period_end, segment, measure,
+               CASE WHEN value IS NULL THEN NULL
+                    WHEN {m} LIKE '%pct%' OR {m} LIKE '%rate%' OR {m} LIKE '%growth%' THEN format('{{:.1f}}%', round(CAST(value AS DECIMAL(38, 10)), 1))
+                    WHEN {m} LIKE '%revenue%' OR {m} LIKE '%demand%' THEN '$' || format('{{:,.2f}}', round(CAST(value AS DECIMAL(38, 10)), 2))
+                    WHEN {m} IN {COUNT_MEASURES} THEN CAST(CAST(round(value) AS BIGINT) AS VARCHAR)
+                    ELSE format('{{:,.2f}}', round(CAST(value AS DECIMAL(38, 10)), 2)) END AS text
+        FROM ({long})"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
     r = {}
@@ -351,5 +411,31 @@ def reference_sql() -> dict[str, str]:
         "FROM rep AS r FULL OUTER JOIN blt AS b ON r.category = b.category AND r.segment = b.segment AND r.period_end = b.period_end"
     )
     r["load_segment_reports"] = REPORT_SUMMARY
+    r["stream_report_files"] = REPORT_SUMMARY
+    whole = r["refresh_segment_summary"]
+    r["restate_late_orders"] = whole
+    r["stream_order_facts"] = ORDER_FACTS
+    r["stream_monthly_revenue"] = _with(order_facts=ORDER_FACTS) + (
+        "SELECT category, CAST(date_trunc('month', order_date) AS DATE) AS month, CAST(sum(demand) AS DECIMAL(28, 2)) AS demand, "
+        "count(*) AS orders FROM order_facts GROUP BY ALL"
+    )
+    r["current_order_headers"] = """
+        SELECT order_id, cust_no, order_ts, channel, init_purch, promo_code, gift_message, updated_at, versions FROM (
+            SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) AS k,
+                   count(DISTINCT updated_at) OVER (PARTITION BY order_id) AS versions
+            FROM order_headers) WHERE k = 1"""
+    r["publish_metric_tables"] = _long_metrics(REPORT_SUMMARY)
+    r["publish_order_metrics"] = _long_metrics(whole)
+    r["format_metrics"] = _formatted(r["publish_metric_tables"])
+    dims = ("category", "segment", "period_start", "period_end")
+    types = ["string", "string", "date", "date"] + ["bigint"] * 8 + ["decimal(18,2)"] + ["bigint"] * 5
+    names = [c.strip() for c in SUMMARY_COLUMNS.split(",")]
+    rows = []
+    for i, (c, t) in enumerate(zip(names, types), start=1):
+        values = (
+            f"(SELECT list_sort(list(DISTINCT CAST({c} AS VARCHAR))) FROM s WHERE {c} IS NOT NULL)" if c in dims else "CAST(NULL AS VARCHAR[])"
+        )
+        rows.append(f"SELECT CAST({i} AS INTEGER) AS position, '{c}' AS column_name, '{t}' AS data_type, {values} AS values")
+    r["profile_segment_summary"] = _with(s=REPORT_SUMMARY) + "\nUNION ALL\n".join(rows)
     r["quarantined_report_rows"] = f"SELECT file_name, line_number, raw, reason FROM ({REPORT_ROWS}) WHERE reason IS NOT NULL"
     return r
