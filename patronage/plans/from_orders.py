@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.calendar import CURRENT, OCTOBER_YEAR_ENDS, month_ends
 from patronage.functions.numeric import pct
-from patronage.operators import adhoc, approx, audit, report, rollup, segments
+from patronage.operators import adhoc, approx, audit, lifecycle, report, rollup, segments
 from patronage.operators.metrics import returning_buyers
 from patronage.schema import SUMMARY_COLUMNS
 from patronage.sources import orders
@@ -160,3 +160,8 @@ def approx_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aov_quartile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.aov_quartile_edges(facts(spark, data_dir))
+
+
+def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers moving between lifecycle states from one October year end to the next."""
+    return lifecycle.segment_transitions(facts(spark, data_dir))

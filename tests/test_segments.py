@@ -159,3 +159,37 @@ def test_rolling_periods_keeps_ages_0_to_11(spark):
     for r in tagged:
         assert 0 <= r["age"] <= 11 and r["period_start"] <= r["order_date"] <= r["period_end"]
     assert len([r for r in tagged if r["period_end"] == P]) == 10
+
+
+def _brute_states(rows, p):
+    from helpers import month_age
+
+    hist = {}
+    for cat, _, cust, day, _, _ in rows:
+        a = month_age(p, day)
+        if a >= 0:
+            hist.setdefault((cat, cust), []).append(a)
+    out = {}
+    for key, ages in hist.items():
+        last, first = min(ages), max(ages)
+        if last <= 11:
+            out[key] = "new" if first <= 11 else "returning"
+        else:
+            out[key] = "lapsed_13_24" if last <= 23 else "lapsed_25_36" if last <= 35 else "lapsed_37_plus"
+    return out
+
+
+def test_segment_transitions_match_brute_force(spark):
+    from collections import Counter
+
+    from patronage.operators.lifecycle import segment_transitions
+
+    rows = _random_history(11, customers=150)
+    ends = [D(2023, 10, 31), D(2024, 10, 31)]
+    got = {(r["category"], r["period_end"], r["from_state"], r["to_state"]): r["customers"] for r in segment_transitions(facts_df(spark, rows), ends).collect()}
+    want = Counter()
+    for p in ends:
+        now, before = _brute_states(rows, p), _brute_states(rows, D(p.year - 1, p.month, 31))
+        for key in now:
+            want[(key[0], p, before.get(key, "prospect"), now[key])] += 1
+    assert got == dict(want)
