@@ -5,7 +5,7 @@ period end, one row per (category, period_end), in date order. Each formula is w
 and serves both. All inputs are summary rows (categories x segments x periods), so each metric
 is one small aggregate; ratios are exact and rounded half away from zero (see ``numeric``).
 
-Definitions kept from the legacy dashboard, worth knowing when reading the numbers:
+Definitions worth knowing when reading the numbers:
 
 - "retention" is the returning share of *this* year's buyers, not the share of last year's
   buyers who came back; a row with any retained count NULL adds nothing to the numerator;

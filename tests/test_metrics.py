@@ -11,6 +11,7 @@ from patronage.schema import SUMMARY_SCHEMA
 CUR, PRIOR = dt.date(2024, 10, 31), dt.date(2023, 10, 31)
 
 
+# Summary rows made up for these tests.
 def row(cat, seg, end=CUR, customers=10, single=5, multi=5, acquired=1, r=(1, 1, 1), orders=10, demand="100.00", units=10, bands=(1, 2, 3, 4)):
     start = dt.date(end.year - 1, end.month % 12 + 1, 1) if end.month != 12 else dt.date(end.year, 1, 1)
     return (cat, seg, start, end, customers, single, multi, acquired, *r, orders, Decimal(demand), units, *bands)

@@ -17,6 +17,7 @@ CATALOG = "sku string, product_name string, category string, description string,
 
 
 def _tables(spark):
+    """Order lines, header versions and catalog rows made up for these tests."""
     d = Decimal
     t0 = TS(2024, 1, 5, 10, 0)
     lines = [

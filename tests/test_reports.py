@@ -7,6 +7,7 @@ from patronage.schema import REPORT_HEADER
 from patronage.sources import reports
 
 HEADER = ",".join(REPORT_HEADER)
+# Report rows below are made up for these tests; the invalid ones are corrupted on purpose.
 ROW_ACTIVE = 'Saddle & Tack,0 - 12 Month,11/1/23,10/31/24,10,6,4,3,4,2,1,14,1423.5,49,1,6,2,1'
 ROW_LAPSED = '"Feed, Grain & Hay",13+ Month,11/1/23,10/31/24,20,12,8,20,,,,30,3644,126,8,4,4,4'
 ROW_PRIOR = 'Saddle & Tack,"Prior Year New, 2x+",11/1/23,10/31/24,5,0,5,0,,,,12,900.25,20,0,3,1,1'

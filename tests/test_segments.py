@@ -14,7 +14,7 @@ from patronage.schema import SUMMARY_COLUMNS
 D = dt.date
 P = D(2024, 10, 31)
 
-# Eighteen orders of one category that reach all eighteen segments at 2024-10-31.
+# Eighteen orders, made up for the test, of one category that reach all eighteen segments at 2024-10-31.
 GOLDEN_ORDERS = [
     ("X", 1, "c1", D(2024, 10, 31), 50.00, 1),
     ("X", 2, "c2", D(2023, 11, 1), 51.00, 1),

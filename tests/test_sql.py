@@ -29,6 +29,7 @@ def _views(spark):
 
 
 def test_request_outcomes(spark):
+    # SQL requests made up for the test, including writes and broken statements
     texts = [
         (1, "SELECT * FROM segment_summary;"),
         (2, "-- asked twice\nselect count(*) from order_facts"),
