@@ -166,7 +166,14 @@ OUTCOME_SCHEMA = T.StructType(
 
 
 def fingerprint(df: DataFrame) -> tuple:
-    """Row count and an order-independent hash of every row, to prove a table unchanged."""
+    """Something that changes if a table's rows change.
+
+    For a table read from files, its files (a metadata lookup, whatever the data size); for
+    anything else, the row count and an order-independent hash of every row.
+    """
+    files = df.inputFiles()
+    if files:
+        return tuple(sorted(files))
     row = df.select(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
     return (row["n"], row["h"])
 

@@ -154,3 +154,34 @@ class PartitionedTable:
             # materialise: the new partitions are computed from the ones being overwritten
             content = materialize(content)
         self.wh.replace_partitions(content, self.name, self.partition)
+
+
+class AppendLog:
+    """An append-only Parquet table of immutable rows, partitioned by key bucket and batch.
+
+    Each batch writes its own partitions (``_batch``), so writing a batch again replaces what it
+    wrote before and a retry appends nothing twice; nothing older is ever rewritten. Readers
+    prune by bucket and remove repeated rows themselves.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str):
+        self.wh = warehouse
+        self.name = name
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """``rows`` carry ``_bucket``; ``batch`` is any integer that identifies the batch."""
+        (
+            rows.withColumn("_batch", F.lit(batch).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_bucket", "_batch")
+            .parquet(self.wh.path(self.name))
+        )
+
+    def read(self, buckets: list | None = None) -> DataFrame | None:
+        df = self.wh.try_read(self.name)
+        if df is None:
+            return None
+        if buckets is not None:
+            df = df.where(F.col("_bucket").isin(*buckets))
+        return df.drop("_batch")

@@ -82,7 +82,8 @@ def restate(
     if facts_before is not None:
         # captured before the stores change: the customers these orders belonged to
         customers = materialize(facts_before.join(touched, "order_id", "left_semi").select("category", "customer_id").distinct())
-    apply_arrivals(new_lines, new_versions, catalog, stores)
+    # the cut-off names the batch, so rerunning it overwrites what it appended before
+    apply_arrivals(new_lines, new_versions, catalog, stores, batch=int(until.timestamp() * 1_000_000))
     facts = stores.facts.read()
     after = facts.join(touched, "order_id", "left_semi").select("category", "customer_id").distinct()
     affected = after if customers is None else after.unionByName(customers).distinct()
