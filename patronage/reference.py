@@ -37,6 +37,7 @@ ORDER_FACTS = _sql("sources/order_facts.sql")
 SHARED_ORDER_FACTS = _sql("sources/shared_order_facts.sql")
 REPORT_ROWS = _sql("sources/report_rows.sql")
 ROLLING_YEAR_BUYERS = _sql("operators/rolling_year_buyers.sql")
+SEGMENT_MEMBERS = _sql("operators/segment_members.sql")
 SEGMENT_SUMMARY = _sql("operators/segment_summary.sql")
 
 OCTOBERS = "SELECT * FROM (VALUES (DATE '2021-10-31'), (DATE '2022-10-31'), (DATE '2023-10-31'), (DATE '2024-10-31')) AS t(period_end)"
@@ -61,7 +62,8 @@ def _with(**ctes: str) -> str:
 
 def _summary_from_orders(periods: str, edges: tuple, facts: str = ORDER_FACTS) -> str:
     e = ", ".join(f"CAST({x} AS DECIMAL(20, 2))" for x in edges)
-    return _with(order_facts=facts, periods=periods, edges=f"SELECT * FROM (VALUES ({e})) AS t(e1, e2, e3)") + f"SELECT * FROM (\n{SEGMENT_SUMMARY}\n)"
+    ctes = _with(order_facts=facts, periods=periods, edges=f"SELECT * FROM (VALUES ({e})) AS t(e1, e2, e3)")
+    return ctes.rstrip("\n") + f",\nmeasured AS (\n{SEGMENT_MEMBERS}\n)\n" + SEGMENT_SUMMARY
 
 
 def _buyers(periods: str = OCTOBERS) -> str:
@@ -214,6 +216,29 @@ def _order_sql() -> dict[str, str]:
     for name, labels in subsets.items():
         r[name] = f"SELECT * FROM ({whole}) WHERE segment IN {labels}"
     r["monthly_segment_summary"] = _summary_from_orders(MONTH_ENDS, (51, 151, 251))
+    r["customer_segments"] = _with(order_facts=ORDER_FACTS, periods=OCTOBERS) + (
+        "SELECT category, period_end, customer_id, segment, CAST(last_age AS INTEGER) AS last_age, CAST(first_age AS INTEGER) AS first_age, "
+        f"CAST(o AS BIGINT) AS measured_orders, CAST(d AS DECIMAL(18, 2)) AS measured_demand FROM (\n{SEGMENT_MEMBERS}\n)"
+    )
+    r["segment_transitions"] = _with(order_facts=ORDER_FACTS, periods=OCTOBERS).rstrip("\n") + """
+        , h AS (
+            SELECT category, customer_id, period_end, min(age) AS last_age, max(age) AS first_age FROM (
+                SELECT f.category, f.customer_id, p.period_end,
+                       (year(p.period_end) * 12 + month(p.period_end)) - (year(f.order_date) * 12 + month(f.order_date)) AS age
+                FROM order_facts AS f CROSS JOIN periods AS p)
+            WHERE age >= 0 GROUP BY ALL
+        ),
+        st AS (
+            SELECT *, CASE WHEN last_age <= 11 AND first_age <= 11 THEN 'new' WHEN last_age <= 11 THEN 'returning'
+                           WHEN last_age <= 23 THEN 'lapsed_13_24' WHEN last_age <= 35 THEN 'lapsed_25_36' ELSE 'lapsed_37_plus' END AS state
+            FROM h
+        )
+        SELECT n.category, n.period_end, coalesce(b.state, 'prospect') AS from_state, n.state AS to_state, count(*) AS customers
+        FROM st AS n LEFT JOIN st AS b
+          ON b.category IS NOT DISTINCT FROM n.category AND b.customer_id IS NOT DISTINCT FROM n.customer_id
+         AND b.period_end = CAST(last_day(n.period_end - INTERVAL 12 MONTH) AS DATE)
+        WHERE n.period_end > DATE '2021-10-31'
+        GROUP BY ALL""".replace("\n        , h AS", ", h AS")
     r["shared_segment_summary"] = _summary_from_orders(JULYS, (40000, 70000, 95000), SHARED_ORDER_FACTS)
     active = "SELECT category, {rate} AS retention_rate FROM ({summary}) WHERE segment = '0 - 12 Month' AND period_end = {end}"
     rate = rnd(RETURNING, "customers", 1, 100)

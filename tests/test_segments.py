@@ -193,3 +193,12 @@ def test_segment_transitions_match_brute_force(spark):
         for key in now:
             want[(key[0], p, before.get(key, "prospect"), now[key])] += 1
     assert got == dict(want)
+
+
+def test_summary_does_not_depend_on_input_partitioning(spark):
+    f = facts_df(spark, _random_history(5, customers=80))
+    ends = [D(2023, 10, 31), D(2024, 10, 31)]
+    one = collected(segments.build_summary(f.coalesce(1), ends))
+    many = collected(segments.build_summary(f.repartition(7, "order_id"), ends))
+    by_customer = collected(segments.build_summary(f.repartition(3, "customer_id"), ends))
+    assert one == many == by_customer

@@ -99,3 +99,16 @@ def test_restate_converges_to_full_rebuild(spark, small_dir):
     final = restate(lines, headers, catalog, wh, dt.datetime(2100, 1, 1))
     full = build_summary(build_order_facts(lines, headers, catalog))
     assert _rows(final, cols) == _rows(full, cols)
+
+
+def test_restate_records_progress(spark, small_dir):
+    from patronage.streaming.restate import PROGRESS
+
+    t = Tables(spark, small_dir)
+    wh = Warehouse(spark, f"{_scratch()}/wh")
+    restate(t.order_lines, t.order_headers, t.product_catalog, wh, dt.datetime(2024, 11, 1))
+    row = wh.read(PROGRESS).first()
+    assert row["lines_before"] == dt.datetime(2024, 11, 1)
+    assert row["last_loaded_at"] < dt.datetime(2024, 11, 1) and row["last_updated_at"] < dt.datetime(2024, 11, 1)
+    latest = t.order_lines.where(F.col("loaded_at") < "2024-11-01").agg(F.max("loaded_at")).first()[0]
+    assert row["last_loaded_at"] == latest
