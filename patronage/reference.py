@@ -437,6 +437,7 @@ def reference_sql() -> dict[str, str]:
     )
     r["load_segment_reports"] = REPORT_SUMMARY
     r["stream_report_files"] = REPORT_SUMMARY
+    r["csv_summary_roundtrip"] = REPORT_SUMMARY
     whole = r["refresh_segment_summary"]
     r["restate_late_orders"] = whole
     r["stream_order_facts"] = ORDER_FACTS
