@@ -67,7 +67,8 @@ def monthly_segment_summary(spark: SparkSession, data_dir: str, warehouse: Wareh
 def publish_order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sixteen metrics over the summary rebuilt from orders, stored as ``metrics``."""
     wh = Warehouse.for_input(spark, data_dir, "orders")
-    s = refresh_segment_summary(spark, data_dir, wh).cache()
+    # at most categories x 18 segments x periods rows: one cached partition is enough
+    s = refresh_segment_summary(spark, data_dir, wh).coalesce(1).cache()
     return wh.replace(report.run_metrics(s), "metrics")
 
 

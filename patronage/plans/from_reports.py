@@ -121,7 +121,9 @@ def publish_metric_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the summary once, compute all sixteen metrics from it, and replace the stored
     ``metrics`` table with the long result."""
     wh = Warehouse.for_input(spark, data_dir, "reports")
-    s = stored_summary(spark, data_dir, wh).cache()
+    # the summary has at most categories x 18 segments x periods rows whatever the order volume,
+    # so one cached partition serves the sixteen small aggregates with the least overhead
+    s = stored_summary(spark, data_dir, wh).coalesce(1).cache()
     return wh.replace(report.run_metrics(s), "metrics")
 
 
