@@ -52,10 +52,12 @@ def order_data_audit(lines: DataFrame, headers: DataFrame, catalog: DataFrame) -
         F.count_if(F.col("versions") > 1).alias("revised_order"),
         F.count_if(F.col("has_lines").isNull()).alias("order_without_lines"),
     )
-    wide = line_checks.crossJoin(order_checks)
-    return wide.unpivot([], list(ORDER_ISSUES), "issue", "affected").select(
-        "issue", F.coalesce(F.col("affected"), F.lit(0)).cast("bigint").alias("affected")
+    line_issues = [c for c in ORDER_ISSUES if c in line_checks.columns]
+    order_issues = [c for c in ORDER_ISSUES if c in order_checks.columns]
+    counts = line_checks.unpivot([], line_issues, "issue", "affected").unionByName(
+        order_checks.unpivot([], order_issues, "issue", "affected")
     )
+    return counts.select("issue", F.coalesce(F.col("affected"), F.lit(0)).cast("bigint").alias("affected"))
 
 
 def init_flag_audit(headers: DataFrame) -> DataFrame:

@@ -61,15 +61,18 @@ def headline_kpis(s: DataFrame, cur: dt.date = CURRENT, prior: dt.date = PRIOR)
     """One row: unweighted means over categories of the already rounded retention rate,
     revenue growth and revenue per customer, skipping NULLs."""
 
-    def mean(df: DataFrame, col: str, digits: int, alias: str) -> DataFrame:
+    def mean(df: DataFrame, col: str, digits: int, name: str) -> DataFrame:
         v = F.col(col).cast("decimal(24,2)")
-        return df.agg(ratio(F.sum(v), F.count(v), digits).alias(alias))
+        return df.agg(ratio(F.sum(v), F.count(v), digits).alias("value")).select(F.lit(name).alias("kpi"), "value")
 
-    return (
-        mean(M.customer_retention(s, cur), "retention_rate", 1, "avg_retention_rate")
-        .crossJoin(mean(M.revenue_growth(s, cur, prior), "revenue_growth", 1, "avg_revenue_growth"))
-        .crossJoin(mean(M.revenue_per_customer(s, cur), "arpc", 2, "avg_arpc"))
+    names = ("avg_retention_rate", "avg_revenue_growth", "avg_arpc")
+    means = (
+        mean(M.customer_retention(s, cur), "retention_rate", 1, names[0])
+        .unionByName(mean(M.revenue_growth(s, cur, prior), "revenue_growth", 1, names[1]))
+        .unionByName(mean(M.revenue_per_customer(s, cur), "arpc", 2, names[2]))
     )
+    # three rows, one per figure, folded into the single report row
+    return means.agg(*[F.max(F.when(F.col("kpi") == n, F.col("value"))).alias(n) for n in names])
 
 
 def format_metrics(metrics: DataFrame) -> DataFrame:

@@ -109,13 +109,12 @@ def restate(
             changed = [r[0] for r in diff.select("period_end").distinct().collect()]
         table.replace(fresh.where(F.col("period_end").isin(*changed)), None, changed)
     # progress: everything before the cut-off is applied; the latest arrival times seen are kept too
-    last = new_lines.agg(F.max("loaded_at").cast("timestamp_ntz").alias("l")).crossJoin(
-        new_versions.agg(F.max("updated_at").cast("timestamp_ntz").alias("h"))
-    ).first()
+    newest_line = new_lines.agg(F.max("loaded_at").cast("timestamp_ntz")).first()[0]
+    newest_version = new_versions.agg(F.max("updated_at").cast("timestamp_ntz")).first()[0]
     previous = warehouse.try_read(PROGRESS)
     before = previous.first() if previous is not None else None
-    last_loaded = max((t for t in (last["l"], before and before["last_loaded_at"]) if t is not None), default=None)
-    last_updated = max((t for t in (last["h"], before and before["last_updated_at"]) if t is not None), default=None)
+    last_loaded = max((t for t in (newest_line, before and before["last_loaded_at"]) if t is not None), default=None)
+    last_updated = max((t for t in (newest_version, before and before["last_updated_at"]) if t is not None), default=None)
     progress = spark.createDataFrame(
         [(until, until, last_loaded, last_updated)],
         "lines_before timestamp_ntz, headers_before timestamp_ntz, last_loaded_at timestamp_ntz, last_updated_at timestamp_ntz",
