@@ -8,6 +8,8 @@ lineage, so a job needs no other setting. Tables are plain Parquet folders.
 from __future__ import annotations
 
 import hashlib
+import re
+import tempfile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +21,14 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, read from the session."""
+    """The cluster's shared checkpoint folder, read from the session.
+
+    Where none is set and Spark runs in one process, a new temporary folder becomes it.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^,\]]*(,\s*\d+)?\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a folder that every executor can reach")
     return root.rstrip("/")
