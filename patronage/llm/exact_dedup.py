@@ -67,9 +67,9 @@ def without_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col:
     marked = stored(exact_duplicates(docs, id_col, text_col, with_length=True), "exact-duplicates")
     marked = marked.select(F.col(id_col).alias("k_id"), F.col("text_sha256").alias("k_digest"), F.col("n_chars").alias("k_chars"), "kept")
     same = F.col("_id").eqNullSafe(F.col("k_id")) & (F.col("_digest") == F.col("k_digest")) & (F.col("_chars") == F.col("k_chars"))
-    rows = docs.withColumns(key)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), *[value.alias(name) for name, value in key.items()])
     left = rows.join(marked.where("not kept"), same, "left_anti")
     repeated = marked.where("kept").groupBy("k_id", "k_digest", "k_chars").count().where("count > 1")
     if not repeated.isEmpty():
         left = left.join(repeated, same, "left_anti").unionByName(left.join(repeated, same, "left_semi").dropDuplicates(list(key)))
-    return left.select(docs.columns)
+    return left.select("row.*")

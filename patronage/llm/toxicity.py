@@ -1,8 +1,8 @@
 """A toxicity score from subword embeddings, trained here on labelled documents.
 
 Each word is the mean of the vectors of its character n-grams (and of itself), each text the mean
-of its words, and a linear softmax judges the text. A misspelt insult shares most n-grams with
-the known spelling, so it scores alike. Vectors and softmax are trained jointly in numpy.
+of its words, and a linear softmax judges the text. A misspelt insult shares n-grams with the
+known spelling, so its text scores far above a clean one, if not always over one half. Vectors and softmax are trained jointly in numpy.
 """
 
 from __future__ import annotations
