@@ -7,13 +7,14 @@ Any other piece is merged from its bytes, held as a linked list, by a heap of po
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 from pyspark import Broadcast
@@ -26,7 +27,7 @@ from patronage.llm.words import slices
 #: White space as the split pattern means it: Unicode's property, which Python's ``\s`` exceeds.
 _SPACE = r"\t-\r \x85\xa0  -     　"
 #: Pieces remembered per task, and the longest that is remembered.
-REMEMBERED, REMEMBERED_CHARS = 400_000, 64
+REMEMBERED, REMEMBERED_CHARS = 350_000, 64
 
 
 class PerfectHash:
@@ -76,16 +77,16 @@ class PerfectHash:
 
 
 class _Pieces(dict):
-    """Token ids by text between two blanks, worked out when first asked for.
+    """Token ids, as bytes of 32-bit numbers, by text between two blanks; worked out when first asked for.
 
     When full, it becomes the older generation; what is still in use is taken over from there.
     """
 
-    def __init__(self, encode: Callable[[str], tuple[int, ...]]):
+    def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
         self.encode, self.older = encode, {}
 
-    def __missing__(self, text: str) -> tuple[int, ...]:
+    def __missing__(self, text: str) -> bytes:
         ids = self.older.get(text) or self.encode(text)
         if len(text) <= REMEMBERED_CHARS:
             if len(self) >= REMEMBERED:
@@ -105,7 +106,10 @@ class Tables:
         ranked = sorted((int(rank), base64.b64decode(token)) for token, rank in (line.split() for line in rank_file.splitlines() if line))
         rank_of = {token: rank for rank, token in ranked}
         self.split_pattern = split_pattern
-        self.tokens = {rank: token for rank, token in ranked}
+        self.letters = np.frombuffer(b"".join(token for _, token in ranked), np.uint8)
+        self.lengths = np.zeros(ranked[-1][0] + 1, np.int64)
+        self.lengths[[rank for rank, _ in ranked]] = [len(token) for _, token in ranked]
+        self.starts = np.cumsum(self.lengths) - self.lengths
         self.ranks = [rank for rank, _ in ranked]
         self.whole = PerfectHash([token for _, token in ranked])
         self.byte = [rank_of[bytes([b])] for b in range(256)]
@@ -128,7 +132,7 @@ class Encoder:
         self.first, self.later = _Pieces(self.encode_exactly), _Pieces(self._encode_word)
         self.marks = {m: self.encode_exactly(m) for m in ".,"}
 
-    def encode_exactly(self, text: str) -> tuple[int, ...]:
+    def encode_exactly(self, text: str) -> bytes:
         """The ids of ``text``, each match of the split pattern by itself."""
         ids: list[int] = []
         for piece in self.cut(text):
@@ -138,14 +142,14 @@ class Encoder:
                 ids += self._merge(data)
             else:
                 ids.append(self.tables.ranks[i])
-        return tuple(ids)
+        return array("i", ids).tobytes()
 
-    def _encode_word(self, text: str) -> tuple[int, ...]:
+    def _encode_word(self, text: str) -> bytes:
         """The ids of a blank and ``text``; letters alone, or before a full stop or comma, are one match."""
         if text.isalpha():
             data = b" " + text.encode()
             i = self.tables.whole.get(data)
-            return tuple(self._merge(data)) if i is None else (self.tables.ranks[i],)
+            return array("i", self._merge(data) if i is None else (self.tables.ranks[i],)).tobytes()
         if text[:-1].isalpha() and text[-1] in self.marks:
             return self.later[text[:-1]] + self.marks[text[-1]]
         return self.encode_exactly(" " + text)
@@ -155,10 +159,13 @@ class Encoder:
         merged, n = self.tables.merged, len(data)
         ids: list[int | None] = [*map(self.tables.byte.__getitem__, data), None]
         after, before = list(range(1, n + 1)), list(range(-1, n))
-        heap = [rank * n + i for i in range(n - 1) if (rank := merged[ids[i]].get(ids[i + 1]))]
+        bits = n.bit_length()
+        places = (1 << bits) - 1
+        heap = [rank << bits | i for i in range(n - 1) if (rank := merged[ids[i]].get(ids[i + 1]))]
         heapify(heap)
         while heap:
-            rank, i = divmod(heappop(heap), n)
+            first = heappop(heap)
+            rank, i = first >> bits, first & places
             left = ids[i]
             if left is None:
                 continue
@@ -169,13 +176,13 @@ class Encoder:
             k = after[i] = after[j]
             before[k] = i
             if k < n and (joined := merged[rank].get(ids[k])):
-                heappush(heap, joined * n + i)
+                heappush(heap, joined << bits | i)
             h = before[i]
             if h >= 0 and (joined := merged[ids[h]].get(rank)):
-                heappush(heap, joined * n + h)
+                heappush(heap, joined << bits | h)
         return [i for i in ids if i is not None]
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """The token ids of ``text``.
 
         No match of the split pattern spans the start of a blank between words, so the text is cut
@@ -183,13 +190,15 @@ class Encoder:
         pattern looks further, and the whole text is matched instead.
         """
         if self.joined_space(text):
-            return list(self.encode_exactly(text))
+            return np.frombuffer(self.encode_exactly(text), np.int32)
         head, *rest = text.split(" ")
-        return [*(self.first[head] if head else ()), *chain.from_iterable(map(self.later.__getitem__, rest))]
+        return np.frombuffer((self.first[head] if head else b"") + b"".join(map(self.later.__getitem__, rest)), np.int32)
 
-    def decode(self, ids: list[int]) -> bytes:
+    def decode(self, ids: np.ndarray) -> np.ndarray:
         """The bytes that ``ids`` stand for."""
-        return b"".join(map(self.tables.tokens.__getitem__, ids))
+        lengths = self.tables.lengths[ids]
+        ends = np.cumsum(lengths)
+        return self.tables.letters[np.repeat(self.tables.starts[ids] - ends + lengths, lengths) + np.arange(lengths.sum())]
 
 
 @lru_cache(maxsize=2)
@@ -218,17 +227,19 @@ def _share(docs: DataFrame, rank_path: str, split_pattern: str) -> Broadcast[Tab
 def encode_documents(docs: DataFrame, rank_path: str, split_pattern: str) -> DataFrame:
     """``docs`` with ``token_ids``, the ids of the whole text; null counts as empty.
 
-    Rows stay where they are, and other columns are passed through.
+    Rows stay where they are, and other columns are passed through; an earlier ``token_ids`` is
+    replaced.
     """
+    docs = docs.drop("token_ids")
     shared = _share(docs, rank_path, split_pattern)
     schema = T.StructType([*docs.schema.fields, T.StructField("token_ids", T.ArrayType(T.IntegerType(), False))])
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared)
         for part in slices(batches, "text"):
-            ids = [np.array(encoder.encode(t or ""), np.int32) for t in part.column("text").to_pylist()]
+            ids = [encoder.encode(t or "") for t in part.column("text").to_pylist()]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids) if ids else []))
+            column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
             yield pa.RecordBatch.from_arrays([*part.columns, column], [*part.schema.names, "token_ids"])
 
     return docs.mapInArrow(encoded, schema)
@@ -242,9 +253,13 @@ def decode_tokens(encoded: DataFrame, rank_path: str, split_pattern: str) -> Dat
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared)
         for batch in batches:
-            for i in range(0, batch.num_rows, 500):
-                part = batch.slice(i, 500)
-                data = pa.array([encoder.decode(ids or []) for ids in part.column("token_ids").to_pylist()], pa.binary())
+            for i in range(0, batch.num_rows, 200):
+                part = batch.slice(i, 200)
+                lists = part.column("token_ids").fill_null([])
+                ids = lists.flatten().to_numpy()
+                ends = np.cumsum(np.concatenate([[0], encoder.tables.lengths[ids]]))
+                rows = np.cumsum(np.concatenate([[0], pc.list_value_length(lists).to_numpy()]))
+                data = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends[rows].astype(np.int32)), pa.py_buffer(encoder.decode(ids))])
                 yield pa.RecordBatch.from_arrays([*part.columns, data], [*part.schema.names, "decoded"])
 
     return encoded.mapInArrow(decoded, schema)
