@@ -51,10 +51,11 @@ def segment_transitions(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOB
     base = customer_periods(facts, calendar, horizons=()).select(
         "category", "customer_id", "period_end", lifecycle_state(F.col("last_age"), F.col("first_age")).alias("state")
     )
-    # a customer's rows are one per period end; the row a year earlier is the previous one
-    # exactly when it carries that date, else the customer was still a prospect then
-    w = Window.partitionBy("category", "customer_id").orderBy("period_end")
-    before = F.when(F.lag("period_end").over(w) == F.col("_year_before"), F.lag("state").over(w)).otherwise("prospect")
+    # look the state of a year earlier up among the customer's own periods; without one the
+    # customer was still a prospect then
+    w = Window.partitionBy("category", "customer_id")
+    states = F.map_from_entries(F.collect_list(F.struct("period_end", "state")).over(w))
+    before = F.coalesce(F.try_element_at(states, F.col("_year_before")), F.lit("prospect"))
     year_before = F.to_date(F.last_day(F.add_months("period_end", -12)))
     moves = (
         base.withColumn("_year_before", year_before)

@@ -25,8 +25,7 @@ from __future__ import annotations
 import re
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,7 +114,7 @@ def check_read_only(spark: SparkSession, text: str) -> str:
         try:
             return parser.parsePlan(stmt)
         except Exception as e:  # py4j surfaces Spark's ParseException
-            raise InvalidStatement(str(e).split("\n")[0]) from e
+            raise InvalidStatement(str(e)) from e
 
     try:
         plan = parse(text)
@@ -142,7 +141,11 @@ def run_sql(spark: SparkSession, sql: str, args: dict | None = None) -> DataFram
 
 
 def judge(spark: SparkSession, text: str) -> tuple[str, int | None, str | None]:
-    """Outcome of one text: (status, row_count, message)."""
+    """Outcome of one text: (status, row_count, message).
+
+    The query runs as submitted, every column evaluated, and its rows are counted on the way to
+    a sink that discards them; messages are kept whole.
+    """
     try:
         stmt = check_read_only(spark, text)
     except InvalidStatement as e:
@@ -150,9 +153,14 @@ def judge(spark: SparkSession, text: str) -> tuple[str, int | None, str | None]:
     except RefusedStatement as e:
         return "refused", None, str(e)
     try:
-        return "ok", spark.sql(stmt).count(), None
-    except (PySparkException, Exception) as e:
-        return "failed", None, str(e).split("\n")[0][:1000]
+        seen = Observation()
+        result = spark.sql(stmt)
+        # a sink takes no two columns of one name
+        result = result.toDF(*[f"c{i}" for i in range(len(result.columns))]).observe(seen, F.count(F.lit(1)).alias("n"))
+        result.write.format("noop").mode("overwrite").save()
+        return "ok", seen.get["n"], None
+    except Exception as e:  # whatever Spark or Python raises is the outcome of the request
+        return "failed", None, str(e)
 
 
 OUTCOME_SCHEMA = T.StructType(

@@ -65,7 +65,8 @@ class Warehouse:
         if partition_by:
             w = w.partitionBy(partition_by)
         w.parquet(self.path(name))
-        return self.read(name)
+        # the known schema also serves a table without rows
+        return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
 
     def replace_partitions(self, df: DataFrame, name: str, partition_by: str) -> None:
         """Overwrite only the partitions that ``df`` has rows for; others stay as stored.

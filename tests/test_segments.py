@@ -202,3 +202,23 @@ def test_summary_does_not_depend_on_input_partitioning(spark):
     many = collected(segments.build_summary(f.repartition(7, "order_id"), ends))
     by_customer = collected(segments.build_summary(f.repartition(3, "customer_id"), ends))
     assert one == many == by_customer
+
+
+def test_segment_transitions_between_half_yearly_ends(spark):
+    from patronage.operators.lifecycle import segment_transitions
+
+    # bought once in 2018, so lapsed for years at every period end below
+    rows = [("Feed", 1, "c1", D(2018, 5, 1), 10, 1)]
+    ends = [D(2023, 4, 30), D(2023, 10, 31), D(2024, 4, 30), D(2024, 10, 31)]
+    got = segment_transitions(facts_df(spark, rows), ends).collect()
+    assert len(got) == 4 and all(r["from_state"] == r["to_state"] for r in got)
+
+
+def test_refreshed_summary_drops_periods_that_became_empty(spark, warehouse, monkeypatch):
+    from patronage.plans import from_orders
+
+    rows = [("Feed", 1, "c1", D(2021, 5, 1), 10, 1), ("Feed", 2, "c2", D(2024, 5, 1), 10, 1)]
+    for left in (rows, rows[1:], []):
+        monkeypatch.setattr(from_orders, "build_order_facts", lambda *_: facts_df(spark, left))
+        ends = {r["period_end"] for r in from_orders.refresh_segment_summary(spark, "unused", warehouse).collect()}
+        assert len(ends) == {2: 4, 1: 1, 0: 0}[len(left)]

@@ -77,3 +77,12 @@ def test_profile_lists_sorted_dimension_values(spark):
         "period_end": (2, "date", ["2023-01-31", "2024-01-31"]),
         "n": (3, "bigint", None),
     }
+
+
+def test_queries_fail_where_running_them_fails(spark):
+    spark.createDataFrame([(0, "x")], "n int, word string").createOrReplaceTempView("zero_rows")
+    for text in ("SELECT 10 / n FROM zero_rows", "SELECT CAST(word AS INT) FROM zero_rows"):
+        status, count, message = sql.judge(spark, text)
+        assert status == "failed" and count is None and "\n" in message, "the whole message is kept"
+    assert sql.judge(spark, "SELECT n, n FROM zero_rows")[:2] == ("ok", 1)
+    spark.catalog.dropTempView("zero_rows")
