@@ -18,7 +18,7 @@ from patronage.operators import adhoc, approx, audit, lifecycle, report, rollup,
 from patronage.operators.metrics import returning_buyers
 from patronage.schema import SUMMARY_COLUMNS
 from patronage.sources import orders
-from patronage.sources.store import Warehouse, materialize
+from patronage.sources.store import Warehouse
 from patronage.sources.tables import Tables
 
 # Month ends of the long report calendar: every month from October 2019 to October 2024.
@@ -52,12 +52,8 @@ def refresh_segment_summary(spark: SparkSession, data_dir: str, warehouse: Wareh
     wh = warehouse or Warehouse.for_input(spark, data_dir, "orders")
     f = build_order_facts(spark, data_dir, wh)
     built = segments.build_summary(f, OCTOBER_YEAR_ENDS)
-    of_these = F.col("period_end").isin(*OCTOBER_YEAR_ENDS)
-    stored = wh.try_read("segment_summary")
-    if stored is not None:
-        # periods that have become empty must go too, so the table is written anew
-        built = built.select(*SUMMARY_COLUMNS).unionByName(materialize(stored.where(~of_these).select(*SUMMARY_COLUMNS)))
-    return wh.replace(built, "segment_summary", partition_by="period_end").where(of_these).select(*SUMMARY_COLUMNS)
+    stored = wh.replace_partitions(built.select(*SUMMARY_COLUMNS), "segment_summary", "period_end", list(OCTOBER_YEAR_ENDS))
+    return stored.where(F.col("period_end").isin(*OCTOBER_YEAR_ENDS))
 
 
 def monthly_segment_summary(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

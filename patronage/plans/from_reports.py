@@ -29,16 +29,20 @@ def stored_summary(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
     Invalid rows are written to ``report_quarantine``.
     """
     wh = warehouse or Warehouse.for_input(spark, data_dir, "reports")
-    files = Tables(spark, data_dir).report_files
-    wh.replace(reports.quarantined_report_rows(files), "report_quarantine")
-    fresh = reports.valid_report_rows(files)
+    parsed = reports.parse_report_rows(Tables(spark, data_dir).report_files).persist()
+    wh.replace(reports.rejected(parsed), "report_quarantine")
+    fresh = reports.accepted(parsed)
     stored = wh.try_read("segment_summary")
     if stored is not None:
-        # the table is read and rewritten in one job: materialise first to cut the cycle
-        fresh = materialize(reports.latest_per_key(fresh.unionByName(stored)))
-    else:
-        fresh = reports.latest_per_key(fresh)
-    return wh.replace(fresh, "segment_summary").select(*reports.SUMMARY_COLUMNS)
+        fresh = fresh.unionByName(stored)
+    summary = wh.replace(reports.latest_per_key(fresh), "segment_summary").select(*reports.SUMMARY_COLUMNS)
+    parsed.unpersist()
+    return summary
+
+
+def summary_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary as ``summary`` gives it, computed now, for jobs that use it several times."""
+    return materialize(summary(spark, data_dir))
 
 
 def load_segment_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,19 +132,19 @@ def publish_metric_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report.headline_kpis(summary(spark, data_dir))
+    return report.headline_kpis(summary_once(spark, data_dir))
 
 
 def format_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report.format_metrics(report.run_metrics(summary(spark, data_dir)))
+    return report.format_metrics(report.run_metrics(summary_once(spark, data_dir)))
 
 
 def metrics_digest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report.metrics_digest(report.run_metrics(summary(spark, data_dir)))
+    return report.metrics_digest(report.run_metrics(summary_once(spark, data_dir)))
 
 
 def category_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report.category_scorecard(summary(spark, data_dir))
+    return report.category_scorecard(summary_once(spark, data_dir))
 
 
 def segment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,4 +201,4 @@ def summary_identity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns of the stored summary with the values of its four dimensions."""
-    return sql.profile_table(summary(spark, data_dir), ("category", "segment", "period_start", "period_end"))
+    return sql.profile_table(summary_once(spark, data_dir), ("category", "segment", "period_start", "period_end"))

@@ -3,8 +3,7 @@
 Each row of ``report_files`` holds one whole CSV file: a byte-order mark, a header, and up to
 18 segment rows, with CRLF or LF line ends, quoted labels, unpadded two-digit-year dates and a
 few bad rows. Everything happens on executors with built-in functions: bodies are split into
-lines with a generator, fields are counted by a regular expression that skips quoted commas and
-parsed with ``from_csv``, and the current figures per key come from one ``max_by`` aggregate
+records by a regular expression that knows quotes, records are parsed with ``from_csv``, and the current figures per key come from one ``max_by`` aggregate
 (partial per task, so a key delivered many times never piles up in one place).
 """
 
@@ -16,10 +15,11 @@ from pyspark.sql import types as T
 
 from patronage.schema import COUNT_COLUMNS, MONEY, RETAINED_COLUMNS, SUMMARY_COLUMNS, SUMMARY_KEY
 
-_FIELDS = len(SUMMARY_COLUMNS)
 _RAW_SCHEMA = ", ".join(f"{c} string" for c in SUMMARY_COLUMNS)
-# A double-quoted CSV field, with "" standing for a quote inside it.
-_QUOTED = r'"(?:[^"]|"")*"'
+# A CSV field, quoted (with line breaks, and "" for a quote) or up to the next comma or line end,
+# and a record of such fields. Nothing here backs up, so a field may have any length.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"[^,\n]*+|[^,\n]*+)'
+_RECORD = rf"{_FIELD}(?:,{_FIELD})*+(?:\n|\z)"
 _DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}$"
 _WHOLE = r"^[0-9]+$"
 _MONEY = r"^[0-9]+(\.[0-9]{1,2})?$"
@@ -29,18 +29,28 @@ REASONS = ("field_count", "blank_label", "bad_date", "bad_count", "bad_demand")
 PROVENANCE = ("delivered_at", "file_name", "line_number")
 
 
-def report_lines(report_files: DataFrame) -> DataFrame:
-    """One row per line of every body: file_name, delivered_at, line_number (1-based), raw.
+def report_records(report_files: DataFrame) -> DataFrame:
+    """One row per CSV record of every body: file_name, delivered_at, line_number, raw.
 
-    The byte-order mark is dropped, lines split on CRLF or LF, and an empty last line (a body
-    that ends with a line end) is not a line.
+    The byte-order mark is dropped, records end in CRLF or LF outside quotes, and an empty last
+    line (a body that ends with a line end) is no record. ``line_number`` is the line a record
+    starts in, from 1; a record with line breaks in quotes spans several.
     """
     body = F.regexp_replace(F.col("body"), "^\ufeff", "")
-    lines = F.split(body, "\r?\n", -1)
+    # the pattern always finds one more, empty record at the very end
+    found = F.regexp_extract_all(body, F.lit(_RECORD), F.lit(0))
+    records = report_files.select("file_name", "delivered_at", F.slice(found, F.lit(1), F.size(found) - 1).alias("records"))
+    breaks = lambda text: F.length(text) - F.length(F.replace(text, F.lit("\n")))
+    starts = F.aggregate("records", F.array(F.lit(1)), lambda at, r: F.array_append(at, F.element_at(at, -1) + breaks(r)))
+    spanning = F.exists("records", lambda r: breaks(r) > 1)
     return (
-        report_files.select("file_name", "delivered_at", F.posexplode(lines).alias("pos", "raw"), F.size(lines).alias("_n"))
-        .where(~((F.col("pos") == F.col("_n") - 1) & (F.col("raw") == "")))
-        .select("file_name", "delivered_at", (F.col("pos") + 1).cast("int").alias("line_number"), "raw")
+        records.select("file_name", "delivered_at", F.when(spanning, starts).alias("starts"), F.posexplode("records").alias("pos", "record"))
+        .select(
+            "file_name",
+            "delivered_at",
+            F.coalesce(F.get("starts", F.col("pos")), F.col("pos") + 1).cast("int").alias("line_number"),
+            F.regexp_replace("record", r"\r?\n\z", "").alias("raw"),
+        )
     )
 
 
@@ -59,10 +69,10 @@ def _date(c: Column) -> Column:
 def parse_report_rows(report_files: DataFrame) -> DataFrame:
     """Every data row (not the header) with its checks: provenance, raw text, ``reason`` (NULL
     when valid) and the typed summary columns (meaningful only when valid)."""
-    lines = report_lines(report_files).where(F.col("line_number") >= 2)
-    unquoted = F.regexp_replace(F.col("raw"), _QUOTED, "")
-    f = F.from_csv(F.col("raw"), _RAW_SCHEMA, {"escape": '"', "quote": '"'})
-    parsed = lines.withColumn("_fields", F.size(F.split(unquoted, ",", -1))).withColumn("f", f)
+    records = report_records(report_files).where(F.col("line_number") >= 2)
+    # a record with another number of fields comes back in the column for malformed ones
+    options = {"escape": '"', "quote": '"', "multiLine": "true", "columnNameOfCorruptRecord": "_malformed"}
+    parsed = records.withColumn("f", F.from_csv(F.col("raw"), f"{_RAW_SCHEMA}, _malformed string", options))
     v = {c: F.col(f"f.{c}") for c in SUMMARY_COLUMNS}
     counts_ok = F.lit(True)
     for c in COUNT_COLUMNS:
@@ -72,7 +82,7 @@ def parse_report_rows(report_files: DataFrame) -> DataFrame:
         counts_ok = counts_ok & ok
     demand_ok = F.coalesce(v["demand"].rlike(_MONEY) & v["demand"].try_cast(MONEY).isNotNull(), F.lit(False))
     reason = (
-        F.when(F.col("_fields") != _FIELDS, "field_count")
+        F.when((F.col("raw") == "") | F.col("f").isNull() | F.col("f._malformed").isNotNull(), "field_count")
         .when(_blank(v["category"]) | _blank(v["segment"]), "blank_label")
         .when(_date(v["period_start"]).isNull() | _date(v["period_end"]).isNull(), "bad_date")
         .when(~counts_ok, "bad_count")
@@ -97,12 +107,17 @@ def _typed_ddl() -> str:
 
 def quarantined_report_rows(report_files: DataFrame) -> DataFrame:
     """Every invalid data row: where it came from, its text, and the first check it fails."""
-    return parse_report_rows(report_files).where(F.col("reason").isNotNull()).select("file_name", "line_number", "raw", "reason")
+    return rejected(parse_report_rows(report_files))
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    """The invalid ones of parsed rows."""
+    return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_number", "raw", "reason")
 
 
-def valid_report_rows(report_files: DataFrame) -> DataFrame:
-    """Valid data rows with their provenance (delivered_at, file_name, line_number)."""
-    return parse_report_rows(report_files).where(F.col("reason").isNull()).select(*SUMMARY_COLUMNS, *PROVENANCE)
+def accepted(parsed: DataFrame) -> DataFrame:
+    """The valid ones of parsed rows, with their provenance (delivered_at, file_name, line_number)."""
+    return parsed.where(F.col("reason").isNull()).select(*SUMMARY_COLUMNS, *PROVENANCE)
 
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
@@ -123,7 +138,7 @@ def load_segment_reports(report_files: DataFrame) -> DataFrame:
     Labels are kept exactly as written (without CSV quoting); figures are copied, not checked
     against each other. Re-sent copies of a file change nothing.
     """
-    return latest_per_key(valid_report_rows(report_files)).select(*SUMMARY_COLUMNS)
+    return latest_per_key(accepted(parse_report_rows(report_files))).select(*SUMMARY_COLUMNS)
 
 
 def report_load_log(report_files: DataFrame) -> DataFrame:

@@ -2,19 +2,26 @@
 
 Stored tables live under one root folder that every executor can reach. By default the root
 is the cluster's ``spark.checkpoint.dir``, the shared folder Spark already uses to cut
-lineage, so a job needs no other setting. Tables are plain Parquet folders.
+lineage, so a job needs no other setting.
+
+A stored table is a folder of versions. Every write goes to a new folder of Parquet files, and a
+small marker file, put in place last, names the folders that make up the table from then on. So a
+job that stops half-way changes nothing for readers, a job may read the table it replaces, and a
+DataFrame read earlier stays readable. Each table has one writer at a time. Old versions are kept
+until the folder is cleared between runs.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 # A dimension table is broadcast only when a count proves it has at most this many rows.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -34,8 +41,40 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+class _Files:
+    """The few file operations that publishing needs, on whatever storage holds the folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.jvm = spark.sparkContext._jvm
+        self.folder = folder
+        self.fs = self._path("").getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _path(self, name: str):
+        return self.jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}" if name else self.folder)
+
+    def names(self, name: str) -> list[str]:
+        path = self._path(name)
+        return sorted(s.getPath().getName() for s in self.fs.listStatus(path)) if self.fs.exists(path) else []
+
+    def read(self, name: str) -> str:
+        stream = self.fs.open(self._path(name))
+        try:
+            return self.jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def publish(self, name: str, text: str) -> None:
+        """Write a file that is either absent or whole."""
+        draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
+        stream = self.fs.create(draft)
+        stream.write(bytearray(text.encode()))
+        stream.close()
+        if self.fs.exists(self._path(name)) or not self.fs.rename(draft, self._path(name)):
+            raise RuntimeError(f"{self.folder}/{name} was published by another writer")
+
+
 class Warehouse:
-    """A folder of named Parquet tables."""
+    """A folder of named, versioned tables."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -50,43 +89,85 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def version(self, name: str) -> int | None:
+        """The number of the latest published version, or None for a table never written."""
+        markers = [n for n in _Files(self.spark, self.path(name)).names("published") if re.fullmatch(r"\d+\.json", n)]
+        return int(markers[-1].removesuffix(".json")) if markers else None
+
+    def _marker(self, name: str, version: int | None) -> dict | None:
+        version = self.version(name) if version is None else version
+        return None if version is None else json.loads(_Files(self.spark, self.path(name)).read(f"published/{version:012d}.json"))
+
+    def _rows(self, name: str, folders: list[str], schema: T.StructType) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        root = self.path(name)
+        # the known schema also serves a table without rows
+        return self.spark.read.schema(schema).option("basePath", root).parquet(*[f"{root}/{f}" for f in folders]).select(*schema.names)
+
+    def try_read(self, name: str, version: int | None = None) -> DataFrame | None:
+        """The latest or a given version of a table; None if it was never written."""
+        marker = self._marker(name, version)
+        return None if marker is None else self._rows(name, marker["folders"], T.StructType.fromJson(marker["schema"]))
+
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        df = self.try_read(name)
+        if df is None:
+            raise LookupError(f"no stored table {name} under {self.root}")
+        return df
 
-    def try_read(self, name: str) -> DataFrame | None:
-        try:
-            return self.read(name)
-        except AnalysisException:
+    def read_partitions(self, name: str, partition_by: str, values: list) -> DataFrame | None:
+        """Only the named partitions of the latest version."""
+        marker = self._marker(name, None)
+        if marker is None:
             return None
+        wanted = {_partition_folder(partition_by, v) for v in values}
+        return self._rows(name, [f for f in marker["folders"] if f.split("/")[-1] in wanted], T.StructType.fromJson(marker["schema"]))
+
+    def _publish(self, df: DataFrame, name: str, partition_by: str | None, keep: list[str]) -> DataFrame:
+        files, folder = _Files(self.spark, self.path(name)), f"_version=v{uuid.uuid4().hex}"
+        writer = df.write.partitionBy(partition_by) if partition_by else df.write
+        writer.parquet(f"{self.path(name)}/{folder}")
+        new = [f"{folder}/{n}" for n in files.names(folder) if "=" in n] if partition_by else [folder]
+        marker = {"folders": keep + new, "schema": df.schema.jsonValue()}
+        files.publish(f"published/{(self.version(name) or 0) + 1:012d}.json", json.dumps(marker))
+        return self._rows(name, marker["folders"], df.schema)
+
+    def restore(self, name: str, version: int | None) -> None:
+        """Make an earlier version of a table current again; None empties it. Writes no rows."""
+        latest = self.version(name)
+        if latest == version:
+            return
+        marker = self._marker(name, latest if version is None else version)
+        folders = [] if version is None else marker["folders"]
+        _Files(self.spark, self.path(name)).publish(f"published/{latest + 1:012d}.json", json.dumps(marker | {"folders": folders}))
 
     def replace(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
         """Write ``df`` as the whole table, replacing earlier rows and schema; return the stored rows."""
-        w = df.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(partition_by)
-        w.parquet(self.path(name))
-        # the known schema also serves a table without rows
-        return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
+        return self._publish(df, name, partition_by, [])
 
-    def replace_partitions(self, df: DataFrame, name: str, partition_by: str) -> None:
-        """Overwrite only the partitions that ``df`` has rows for; others stay as stored.
+    def replace_partitions(self, df: DataFrame, name: str, partition_by: str, values: list) -> DataFrame:
+        """Replace the named partitions by the rows of ``df``; a partition without rows disappears.
 
-        A partition that must become empty is not touched here; ``PartitionedTable`` handles that.
+        The files of other partitions are neither read nor written.
         """
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_by)
-            .parquet(self.path(name))
-        )
+        marker = self._marker(name, None)
+        gone = {_partition_folder(partition_by, v) for v in values}
+        keep = [] if marker is None else [f for f in marker["folders"] if f.split("/")[-1] not in gone]
+        return self._publish(df, name, partition_by, keep)
+
+
+def _partition_folder(column: str, value) -> str:
+    """The folder name Spark gives a partition of a date or whole-number column."""
+    return f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` to the cluster's checkpoint folder, computing it once.
 
     The rows are cached while the checkpoint is written (a plain checkpoint would compute them
-    twice) and the cache is dropped once the checkpoint holds them. This cuts the lineage, as
-    needed when a job overwrites the table it reads.
+    twice) and the cache is dropped once the checkpoint holds them. This cuts the lineage of rows
+    that several later steps use.
     """
     df = df.persist()
     saved = df.checkpoint(eager=True)
@@ -102,22 +183,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-
 def key_bucket(cols: list[str], buckets: int) -> Column:
     """A stable hash bucket of the key columns, for partitioning a table that is upserted by key."""
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
 
 
 class PartitionedTable:
-    """A Parquet table upserted one partition at a time.
-
-    ``replace`` rewrites only the partitions named by the changes: in each, existing rows whose
-    ``key`` is among ``replaced_keys`` are dropped, and the new rows are added. Partitions are
-    overwritten with Spark's dynamic partition overwrite, after the new content is checkpointed
-    (the job reads and writes the same partitions). A partition left without rows keeps one
-    placeholder row (``_placeholder`` true) so that its old files are replaced too; readers see
-    the table through ``read``, which hides placeholders. Replaying the same change gives the
-    same table, so a retried batch is harmless.
+    """A stored table that is upserted by key, a few partitions at a time.
+
+    A change reads and rewrites only the partitions it names and is published as a whole.
+    Replaying a change gives the same table, so a retried batch is harmless.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, key: list[str], partition: str):
@@ -126,9 +201,11 @@ class PartitionedTable:
         self.key = key
         self.partition = partition
 
-    def read(self) -> DataFrame | None:
-        df = self.wh.try_read(self.name)
-        return None if df is None else df.where(~F.col("_placeholder")).drop("_placeholder")
+    def version(self) -> int | None:
+        return self.wh.version(self.name)
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        return self.wh.try_read(self.name, version)
 
     def replace(self, rows: DataFrame, replaced_keys: DataFrame | None, partitions: list) -> None:
         """Replace the rows of ``replaced_keys`` by ``rows`` within ``partitions``.
@@ -139,58 +216,36 @@ class PartitionedTable:
         """
         if not partitions:
             return
-        part = F.col(self.partition)
-        stored = self.wh.try_read(self.name)
-        new = rows.withColumn("_placeholder", F.lit(False))
-        if stored is not None and replaced_keys is not None:
-            kept = (
-                stored.where(part.isin(*partitions) & ~F.col("_placeholder"))
-                .join(replaced_keys.select(*self.key, self.partition).distinct(), [*self.key, self.partition], "left_anti")
-                .select(*new.columns)
-            )
-            new = kept.unionByName(new)
-        spark = rows.sparkSession
-        placeholders = (
-            spark.createDataFrame([(p,) for p in partitions], T.StructType([new.schema[self.partition]]))
-            .join(new.select(self.partition).distinct(), self.partition, "left_anti")
-        )
-        filler = placeholders.select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) if f.name != self.partition else F.col(self.partition) for f in new.schema.fields if f.name != "_placeholder"],
-            F.lit(True).alias("_placeholder"),
-        ).select(*new.columns)
-        content = new.unionByName(filler)
-        if stored is not None:
-            # materialise: the new partitions are computed from the ones being overwritten
-            content = materialize(content)
-        self.wh.replace_partitions(content, self.name, self.partition)
+        if replaced_keys is not None:
+            stored = self.wh.read_partitions(self.name, self.partition, partitions)
+            if stored is not None:
+                rows = stored.join(replaced_keys.select(*self.key).distinct(), self.key, "left_anti").select(*rows.columns).unionByName(rows)
+        self.wh.replace_partitions(rows, self.name, self.partition, partitions)
 
 
 class AppendLog:
-    """An append-only Parquet table of immutable rows, partitioned by key bucket and batch.
+    """An append-only Parquet table of immutable rows, partitioned by batch and, if given, a column.
 
     Each batch writes its own partitions (``_batch``), so writing a batch again replaces what it
     wrote before and a retry appends nothing twice; nothing older is ever rewritten. Readers
-    prune by bucket and remove repeated rows themselves.
+    prune by partition and remove repeated rows themselves.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str):
+    def __init__(self, warehouse: Warehouse, name: str, partition: str | None = None):
         self.wh = warehouse
         self.name = name
+        self.partition = partition
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        """``rows`` carry ``_bucket``; ``batch`` is any integer that identifies the batch."""
+        """``batch`` is any integer that identifies the batch."""
         (
             rows.withColumn("_batch", F.lit(batch).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_bucket", "_batch")
+            .partitionBy(*([self.partition] if self.partition else []), "_batch")
             .parquet(self.wh.path(self.name))
         )
 
-    def read(self, buckets: list | None = None) -> DataFrame | None:
-        df = self.wh.try_read(self.name)
-        if df is None:
-            return None
-        if buckets is not None:
-            df = df.where(F.col("_bucket").isin(*buckets))
-        return df.drop("_batch")
+    def read(self, schema: T.StructType) -> DataFrame:
+        """All rows appended so far, as ``schema``: also before a batch brought any row."""
+        return self.wh.spark.read.schema(schema).parquet(self.wh.path(self.name)).select(*schema.names)

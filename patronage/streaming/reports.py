@@ -17,10 +17,10 @@ from pyspark.sql import types as T
 
 from patronage.schema import SUMMARY_COLUMNS, SUMMARY_KEY
 from patronage.sources.reports import PROVENANCE, latest_per_key, parse_report_rows
-from patronage.sources.store import PartitionedTable, Warehouse
+from patronage.sources.store import AppendLog, PartitionedTable, Warehouse
 
 SUMMARY_TABLE = "segment_summary"
-QUARANTINE_TABLE = "report_quarantine"
+QUARANTINE_TABLE = "arriving_report_quarantine"
 
 
 def summary_table(warehouse: Warehouse) -> PartitionedTable:
@@ -31,7 +31,7 @@ def load_batch(files: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
     """Parse, quarantine and upsert one batch of delivered files."""
     parsed = parse_report_rows(files).persist()
     bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_number", "raw", "reason")
-    warehouse.replace_partitions(bad.withColumn("_batch", F.lit(batch_id)), QUARANTINE_TABLE, "_batch")
+    AppendLog(warehouse, QUARANTINE_TABLE).append(bad, batch_id)
     valid = parsed.where(F.col("reason").isNull()).select(*SUMMARY_COLUMNS, *PROVENANCE)
     periods = [r[0] for r in valid.select("period_end").distinct().collect()]
     table = summary_table(warehouse)

@@ -12,9 +12,9 @@ re-derives only what they can change:
   and only the period partitions whose rows changed are rewritten, so rows are updated,
   inserted, or deleted when their segment became empty.
 
-Progress (everything strictly before the cut-off is applied) is written last. Every step is a
-function of the stores, so rerunning a batch, or a run interrupted before its progress was
-recorded, gives the same table.
+Progress is written last: everything strictly before the cut-off is applied, and which version
+of each table holds it. A run first goes back to those versions, so whatever an interrupted run
+wrote is undone and done again in full. The warehouse folder belongs to this job alone.
 """
 
 from __future__ import annotations
@@ -27,11 +27,13 @@ from pyspark.sql import functions as F
 
 from patronage.functions.calendar import OCTOBER_YEAR_ENDS
 from patronage.operators.segments import segment_members, summarize_members
-from patronage.schema import REPORT_BAND_EDGES, SUMMARY_COLUMNS, SUMMARY_KEY
+from patronage.schema import REPORT_BAND_EDGES, SUMMARY_COLUMNS, SUMMARY_KEY, SUMMARY_SCHEMA
 from patronage.sources.store import PartitionedTable, Warehouse, key_bucket, materialize
 from patronage.streaming.facts import FactStores, apply_arrivals
 
 PROGRESS = "restate_progress"
+#: The tables a run changes.
+TABLES = ("stream_facts", "stream_monthly_revenue", "summary_members", "segment_summary")
 MEMBER_BUCKETS = 64
 
 
@@ -72,21 +74,24 @@ def restate(
     """Apply the arrivals before ``until`` not yet applied and return the stored summary."""
     spark = lines.sparkSession
     lines_from, headers_from = applied_until(warehouse)
+    completed = warehouse.try_read(PROGRESS)
+    versions = {} if completed is None else completed.first()["versions"]
+    for name in TABLES:
+        warehouse.restore(name, versions.get(name))
     new_lines = _since(lines, "loaded_at", lines_from, until)
     new_versions = _since(headers, "updated_at", headers_from, until)
     stores = FactStores(warehouse)
 
     touched = new_lines.select("order_id").unionByName(new_versions.select("order_id")).distinct()
     facts_before = stores.facts.read()
-    customers = None
-    if facts_before is not None:
-        # captured before the stores change: the customers these orders belonged to
-        customers = materialize(facts_before.join(touched, "order_id", "left_semi").select("category", "customer_id").distinct())
     # the cut-off names the batch, so rerunning it overwrites what it appended before
     apply_arrivals(new_lines, new_versions, catalog, stores, batch=int(until.timestamp() * 1_000_000))
     facts = stores.facts.read()
-    after = facts.join(touched, "order_id", "left_semi").select("category", "customer_id").distinct()
-    affected = after if customers is None else after.unionByName(customers).distinct()
+    if facts is None:
+        return spark.createDataFrame([], SUMMARY_SCHEMA)
+    # the customers of these orders before and after the change
+    versions_of_facts = facts if facts_before is None else facts.unionByName(facts_before)
+    affected = versions_of_facts.join(touched, "order_id", "left_semi").select("category", "customer_id").distinct()
     affected = materialize(affected.withColumn("_bucket", key_bucket(["category", "customer_id"], MEMBER_BUCKETS)))
 
     buckets = [r[0] for r in affected.select("_bucket").distinct().collect()]
@@ -116,9 +121,9 @@ def restate(
     last_loaded = max((t for t in (newest_line, before and before["last_loaded_at"]) if t is not None), default=None)
     last_updated = max((t for t in (newest_version, before and before["last_updated_at"]) if t is not None), default=None)
     progress = spark.createDataFrame(
-        [(until, until, last_loaded, last_updated)],
-        "lines_before timestamp_ntz, headers_before timestamp_ntz, last_loaded_at timestamp_ntz, last_updated_at timestamp_ntz",
+        [(until, until, last_loaded, last_updated, {name: warehouse.version(name) for name in TABLES})],
+        "lines_before timestamp_ntz, headers_before timestamp_ntz, last_loaded_at timestamp_ntz, last_updated_at timestamp_ntz, versions map<string,bigint>",
     )
     warehouse.replace(progress, PROGRESS)
     out = table.read()
-    return out.select(*SUMMARY_COLUMNS) if out is not None else None
+    return out.select(*SUMMARY_COLUMNS) if out is not None else spark.createDataFrame([], SUMMARY_SCHEMA)

@@ -54,6 +54,28 @@ def test_quarantine_reasons_in_check_order(spark):
     assert q[3][1] == bad[0]
 
 
+def test_quotes_line_breaks_and_long_labels(spark):
+    figures = ",11/1/23,10/31/24,1,1,0,1,,,,1,5,1,1,0,0,0"
+    long = "x" * 20_000
+    rows = [
+        '"Feed, Grain\n& ""Hay""",13+ Month' + figures,  # lines 2 and 3
+        '6" pipe,8" pipe' + figures,
+        f'"{long}, {long}",{long}' + figures,
+        "",  # a blank line between rows is a bad row
+        ROW_ACTIVE,
+    ]
+    for end in ("\n", "\r\n"):
+        files = _files(spark, [("q.csv", 1, _body(*rows, end=end))])
+        parsed = {r["line_number"]: (r["category"], r["segment"], r["reason"]) for r in reports.parse_report_rows(files).collect()}
+        assert parsed == {
+            2: ('Feed, Grain\n& "Hay"', "13+ Month", None),
+            4: ('6" pipe', '8" pipe', None),
+            5: (f"{long}, {long}", long, None),
+            6: (None, None, "field_count"),
+            7: ("Saddle & Tack", "0 - 12 Month", None),
+        }
+
+
 def test_latest_delivery_wins_and_resent_files_change_nothing(spark):
     newer = ROW_ACTIVE.replace(",10,6,4,", ",11,7,4,")
     files = _files(

@@ -112,3 +112,41 @@ def test_restate_records_progress(spark, small_dir):
     assert row["last_loaded_at"] < dt.datetime(2024, 11, 1) and row["last_updated_at"] < dt.datetime(2024, 11, 1)
     latest = t.order_lines.where(F.col("loaded_at") < "2024-11-01").agg(F.max("loaded_at")).first()[0]
     assert row["last_loaded_at"] == latest
+
+
+def test_an_interrupted_restatement_is_done_again_in_full(spark, monkeypatch):
+    """An order moves to another customer, and the run stops after the facts have changed."""
+    from patronage.streaming import restate as module
+
+    day = lambda m: dt.datetime(2024, m, 1)
+    catalog = spark.createDataFrame([("s", "Feed")], "sku string, category string")
+    lines = spark.createDataFrame(
+        [(i, i, "s", 1, 5, day(2)) for i in (1, 2)], "line_id bigint, order_id bigint, sku string, units int, demand int, loaded_at timestamp_ntz"
+    ).withColumn("demand", F.col("demand").cast("decimal(18,2)"))
+    headers = spark.createDataFrame(
+        [(1, "a", day(1), day(2)), (2, "b", day(1), day(2)), (1, "c", day(1), day(5))], "order_id bigint, cust_no string, order_ts timestamp_ntz, updated_at timestamp_ntz"
+    )
+    wh = Warehouse(spark, f"{_scratch()}/wh")
+    restate(lines, headers, catalog, wh, day(3))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(module, "segment_members", stop)
+        try:
+            restate(lines, headers, catalog, wh, day(6))
+        except KeyboardInterrupt:
+            pass
+    again = restate(lines, headers, catalog, wh, day(7))
+    assert [r["customers"] for r in again.where("segment = '0 - 12 Month' and period_end = '2024-10-31'").collect()] == [2]
+
+
+def test_lines_may_arrive_before_any_header(spark, small_dir):
+    t = Tables(spark, small_dir)
+    stores = fact_stream.FactStores(Warehouse(spark, f"{_scratch()}/wh"))
+    lines, headers = t.order_lines.where("order_id % 10 = 0"), t.order_headers.where("order_id % 10 = 0")
+    assert fact_stream.apply_arrivals(lines, headers.limit(0), t.product_catalog, stores, 0) == []
+    fact_stream.apply_arrivals(lines.limit(0), headers, t.product_catalog, stores, 1)
+    want = build_order_facts(lines, headers, t.product_catalog)
+    assert _rows(fact_stream.read_facts(stores.warehouse), want.columns) == _rows(want, want.columns)
