@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.calendar import CURRENT, OCTOBER_YEAR_ENDS, month_ends
 from patronage.functions.numeric import pct
-from patronage.operators import adhoc, approx, audit, lifecycle, report, rollup, segments
+from patronage.operators import adhoc, approx, audit, lifecycle, loyalty, report, rollup, segments
 from patronage.operators.metrics import returning_buyers
 from patronage.schema import SUMMARY_COLUMNS
 from patronage.sources import orders
@@ -163,6 +163,21 @@ def aov_quartile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.aov_quartile_edges(facts(spark, data_dir))
 
 
+def cohort_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new customers who buy again 1 to 36 months later."""
+    return loyalty.cohort_retention_curve(facts(spark, data_dir))
+
+
+def demand_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which customers made each category's demand change from one year to the next."""
+    return loyalty.demand_change_bridge(facts(spark, data_dir))
+
+
+def category_cross_buying(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of a category's buyers also buy in each other category."""
+    return loyalty.category_cross_buying(facts(spark, data_dir))
+
+
 def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers moving between lifecycle states from one October year end to the next."""
     return lifecycle.segment_transitions(facts(spark, data_dir))
