@@ -4,18 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.storage import broadcast_numbers, stored
-from patronage.llm.words import slices, split
+from patronage.llm.words import mix, slices, split, window_hashes
 
 #: Words of the phrases whose least hash names the windows that contain it.
 PHRASE_WORDS = 8
 
-_RUNS = "anchor long, key long, start int, again boolean, windows array<long>"
+#: Runs whose passages share one automaton; this bounds its size to some 100,000 passages.
+AUTOMATON_RUNS = 4096
+
+_RUNS = {"anchor": "long", "places": "int", "key": "long", "start": "int", "again": "boolean", "words": "array<int>"}
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -28,12 +32,13 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(out, np.concatenate([out[rest:], np.full(min(rest, len(out)), out.max(initial=0))])) if rest else out
 
 
-def _runs(texts: DataFrame, window: int) -> DataFrame:
-    """All windows of each text, as runs that share an anchor.
+def _runs(texts: DataFrame, window: int, *columns: str) -> DataFrame:
+    """All windows of each text, as runs of neighbours that share an anchor.
 
     A window's anchor is the least hash among its phrases, so equal windows have equal anchors,
-    and neighbouring windows mostly share theirs. Texts that recur within a task's batch are
-    taken once and marked ``again``.
+    and neighbouring windows mostly share theirs. ``words`` are the hashes of a run's words. Texts
+    that recur within a task's batch are taken once and marked ``again``. ``places`` is 2 where a
+    window of the run is known to recur, else 1.
     """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,47 +51,75 @@ def _runs(texts: DataFrame, window: int) -> DataFrame:
             row = np.repeat(np.arange(len(keys)), np.diff(words.first))[at]
             anchor = _sliding_least(words.windows(PHRASE_WORDS), window - PHRASE_WORDS + 1)[at]
             begins = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (anchor[1:] != anchor[:-1])]))
-            ends = np.append(begins, len(at)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(anchor[begins].view(np.int64)),
-                    pa.array(keys[row[begins]]),
-                    pa.array((at - words.first[row])[begins].astype(np.int32)),
-                    pa.array(counts[row[begins]] > 1),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(words.windows(window)[at].view(np.int64))),
-                ],
-                ["anchor", "key", "start", "again", "windows"],
-            )
-
-    return texts.mapInArrow(runs, _RUNS)
-
-
-def _recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            again = counts[row[begins]] > 1
+            found = {"anchor": pa.array(anchor[begins].view(np.int64)), "key": pa.array(keys[row[begins]]), "again": pa.array(again)}
+            if "places" in columns:
+                hashes = words.windows(window)[at]
+                order = np.argsort(hashes)
+                same = hashes[order][1:] == hashes[order][:-1]
+                repeated = np.zeros(len(at), bool)
+                repeated[order[1:][same]] = True
+                found["places"] = pa.array((1 + (again | np.logical_or.reduceat(repeated, begins))).astype(np.int32))
+            if "words" in columns:
+                sizes = np.diff(np.append(begins, len(at))) + window - 1
+                ends = np.cumsum(sizes)
+                inside = np.arange(ends[-1]) + np.repeat(at[begins] - ends + sizes, sizes)
+                codes = (words.hashes[inside] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                found["words"] = pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(codes))
+                found["start"] = pa.array((at - words.first[row])[begins].astype(np.int32))
+            yield pa.RecordBatch.from_arrays([found[c] for c in columns], list(columns))
+
+    return texts.mapInArrow(runs, ", ".join(f"{c} {_RUNS[c]}" for c in columns))
+
+
+def _occurrences(codes: np.ndarray, passages: np.ndarray, window: int) -> np.ndarray:
+    """Where in ``codes`` any of the passages of ``window`` words occurs that begin at ``passages``.
+
+    Every word becomes one letter, so the automaton compares words and not bytes.
+    """
+    found = np.zeros(len(codes), bool)
+    if len(passages):
+        letters = np.unique(codes, return_inverse=True)[1].astype(np.uint32)
+        letters[letters >= 0xD800] += 0x800  # surrogates are no letters
+        text = letters.tobytes().decode("utf-32-le")
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for p in passages.tolist():
+            automaton.add_word(text[p : p + window])
+        automaton.make_automaton()
+        found[np.fromiter((end for end, _ in automaton.iter(text)), np.int64) - window + 1] = True
+    return found
+
+
+def _recurring(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """From runs sorted by anchor, the places of windows that occur more than once.
 
-    Of the anchor that a batch ends in, one place of each distinct window is carried on to the
-    next batch; ``told`` marks those already returned. So memory doesn't grow with the number of
-    times a passage occurs.
+    Passages are confirmed by their hashes, compiled into an automaton, and located by passing the
+    runs through it. Of the anchor that an automaton's runs end in, the hash and one place of each
+    distinct window are carried on; ``told`` marks those already returned.
     """
-    carried = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool), np.zeros(0, np.int64))
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        lists = batch.column("windows")
-        size = np.diff(lists.offsets.to_numpy())
+    carried = (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool), np.zeros(0, np.int64))
+    for batch in (b.slice(i, AUTOMATON_RUNS) for b in batches for i in range(0, b.num_rows, AUTOMATON_RUNS)):
+        lists = batch.column("words")
+        codes = lists.flatten().to_numpy().view(np.uint32)
+        sizes = np.diff(lists.offsets.to_numpy())
+        size = sizes - window + 1
         step = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        at = np.repeat(np.cumsum(sizes) - sizes, size) + step
         column = lambda name: np.repeat(batch.column(name).to_numpy(zero_copy_only=False), size)
-        new = (lists.flatten().to_numpy(), column("key"), column("start") + step, np.zeros(len(step), bool), column("anchor"))
-        window, key, start, told, anchor = (np.concatenate(x) for x in zip(carried, new))
-        again = np.concatenate([np.zeros(len(carried[0]), bool), column("again")])
-        order = np.argsort(window, kind="stable")
-        edges = np.flatnonzero(np.concatenate([[True], window[order][1:] != window[order][:-1]]))
-        many = np.diff(np.append(edges, len(order))) > 1
-        many |= np.logical_or.reduceat((told | again)[order], edges)
-        repeated = np.empty(len(order), bool)
-        repeated[order] = np.repeat(many, np.diff(np.append(edges, len(order))))
+        new = (window_hashes(mix(codes.astype(np.uint64)), window)[at], column("key"), column("start") + step, np.zeros(len(step), bool), column("anchor"))
+        old = len(carried[0])
+        hashes, key, start, told, anchor = (np.concatenate(x) for x in zip(carried, new))
+        again = np.concatenate([np.zeros(old, bool), column("again")])
+        order = np.argsort(hashes, kind="stable")
+        edges = np.flatnonzero(np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]]))
+        counts = np.diff(np.append(edges, len(order)))
+        many = (counts > 1) | np.logical_or.reduceat((told | again)[order], edges)
+        last = order[edges + counts - 1]  # of each distinct window; a new place if there is one
+        repeated = np.zeros(len(order), bool)
+        repeated[order] = np.repeat(many, counts)
+        repeated[old:] = _occurrences(codes, at[last[many & (last >= old)] - old], window)[at]
         keep = order[edges][anchor[order[edges]] == anchor[-1]]
-        carried = (window[keep], key[keep], start[keep], repeated[keep], anchor[keep])
+        carried = (hashes[keep], key[keep], start[keep], repeated[keep], anchor[keep])
         out = np.flatnonzero(repeated & ~told)
         out = out[np.lexsort((start[out], key[out]))]
         if len(out):
@@ -103,18 +136,20 @@ def cut_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     document: ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the other words joined by single
     blanks. Null and empty texts have no words; ids may be null or repeated.
 
-    Only windows whose anchor occurs in more than one run are compared, and only their hashes are
-    shuffled. The anchors of one run each are dropped before that, by a broadcast if they are few.
+    Only runs whose anchor occurs more than once are compared. They meet by anchor, and each task
+    locates its passages with automata of its own, so every part of a text passes one automaton
+    however large the corpus is. Anchors found once are dropped before, by a broadcast if the
+    others are few.
     """
     if window <= PHRASE_WORDS:
         raise ValueError(f"a window needs more than {PHRASE_WORDS} words")
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("key"))
-    runs = _runs(keyed.select("key", "text"), window)
-    counts = runs.select("anchor", (F.col("again") | (F.size(F.array_distinct("windows")) < F.size("windows"))).cast("int").alias("more")).groupBy("anchor")
-    anchors = stored(counts.agg((F.count(F.lit(1)) + F.sum("more")).alias("n")).where("n > 1").select("anchor"), "anchors")
+    texts = keyed.select("key", "text")
+    anchors = stored(_runs(texts, window, "anchor", "places").groupBy("anchor").agg(F.sum("places").alias("n")).where("n > 1").select("anchor"), "anchors")
+    runs = _runs(texts, window, "anchor", "key", "start", "again", "words")
     shared = runs.join(broadcast_numbers(anchors), "anchor", "left_semi").repartition("anchor").sortWithinPartitions("anchor")
-    places = shared.mapInArrow(_recurring, "key long, first long, last long")
+    places = shared.mapInArrow(lambda batches: _recurring(batches, window), "key long, first long, last long")
     places = places.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -139,14 +139,20 @@ def test_toxicity_is_learnt_and_reaches_misspellings(spark):
     assert min(misspelt) > 100 * unhurt, "spellings never seen stand out, if less than the known one"
 
 
-def test_repeated_passages_are_cut_exactly(docs, none):
+@pytest.mark.parametrize("batch_rows", [3, 10000])
+def test_repeated_passages_are_cut_exactly(spark, docs, none, batch_rows):
     split = [(i, (t or "").encode().split()) for i, t in corpus()]
     seen = collections.Counter(tuple(w[k : k + 35]) for _, w in split for k in range(len(w) - 34))
     want = collections.Counter()
     for i, words in split:
         covered = {j for k in range(len(words) - 34) if seen[tuple(words[k : k + 35])] > 1 for j in range(k, k + 35)}
         want[i, len(words), len(covered), b" ".join(w for j, w in enumerate(words) if j not in covered).decode()] += 1
-    assert collections.Counter(map(tuple, repeats.cut_repeats(docs).collect())) == want
+    usual = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    try:
+        assert collections.Counter(map(tuple, repeats.cut_repeats(docs).collect())) == want
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", usual)
     assert repeats.cut_repeats(none).count() == 0
 
 
