@@ -105,3 +105,39 @@ def category_cross_buying(facts: DataFrame, period_ends: Sequence[dt.date] = OCT
         "period_end", "category", "other_category", buyers.alias("buyers"), n.alias("shared_buyers"), pct(n, buyers).alias("shared_pct"),
         F.coalesce(common["demand"], F.lit(0)).cast(WIDE_MONEY).alias("shared_demand"),
     )
+
+
+def acquisition_source_value(facts: DataFrame, headers: DataFrame, period_ends: Sequence[dt.date]) -> DataFrame:
+    """What new customers are worth by the channel and promotion of their first order.
+
+    A customer counts in the rolling year of their first order in any category; their first year
+    runs 365 days from that day. ``headers`` holds one row per order. Blank channels and codes
+    are one group, NULL. Orders without a date are left out.
+
+    Orders are reduced to one entry per customer and day before a customer's days meet, so the
+    longest list has as many entries as the calendar has days.
+    """
+    orders = facts.where("order_date IS NOT NULL").groupBy("order_id", "customer_id", "order_date").agg(F.sum("demand").alias("demand"))
+    days = orders.groupBy("customer_id", "order_date").agg(
+        F.min(F.struct("order_id", "demand")).alias("first"), F.sum("demand").cast(WIDE_MONEY).alias("demand"), F.count(F.lit(1)).alias("orders")
+    )
+    customers = days.groupBy("customer_id").agg(F.min(F.struct("order_date", "first")).alias("start"), F.collect_list(F.struct("order_date", "demand", "orders")).alias("days"))
+    year = F.filter("days", lambda d: d["order_date"] <= F.date_add(F.col("start.order_date"), 365))
+    total = lambda name, kind: F.aggregate("year", F.lit(0).cast(kind), lambda so_far, d: (so_far + d[name]).cast(kind))
+    age = lambda p: month_index(p) - month_index("start.order_date")
+    ends = F.filter(F.array(*[F.lit(p) for p in check_period_ends(period_ends)]), lambda p: age(p).between(0, 11))
+    valued = customers.withColumn("year", year).select(
+        F.explode(ends).alias("period_end"), F.col("start.first.order_id").alias("order_id"), F.col("start.first.demand").alias("first_demand"),
+        total("demand", WIDE_MONEY).alias("demand"), (total("orders", "bigint") > 1).alias("again"),
+    )
+    channel = F.lower(F.trim("channel"))
+    sources = headers.select("order_id", F.when(channel != "", channel).alias("channel"), F.when(F.trim("promo_code") != "", F.col("promo_code")).alias("promo_code"))
+    return (
+        valued.join(sources, "order_id")
+        .groupBy("period_end", "channel", "promo_code")
+        .agg(
+            F.count(F.lit(1)).alias("new_customers"), F.sum("first_demand").cast(WIDE_MONEY).alias("first_order_demand"),
+            F.sum("demand").cast(WIDE_MONEY).alias("year_demand"), F.count_if("again").alias("repeat_customers"),
+        )
+        .withColumn("repeat_pct", pct("repeat_customers", "new_customers"))
+    )

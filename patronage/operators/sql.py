@@ -227,3 +227,19 @@ def profile_table(df: DataFrame, dims: tuple[str, ...]) -> DataFrame:
         ).select(F.lit(d).alias("column_name"), "values")
         values = part if values is None else values.unionByName(part)
     return meta.join(values, "column_name", "left").select("position", "column_name", "data_type", "values").orderBy("position")
+
+
+def describe_columns(df: DataFrame, view: str, meanings: dict[str, str]) -> DataFrame:
+    """One row per column of a view: position from 1, simple type name, meaning, and its NULLs.
+
+    All columns are counted in one pass; an empty view has 0 NULLs everywhere.
+    """
+    nulls = df.agg(*[F.count_if(F.col(f.name).isNull()).alias(f.name) for f in df.schema.fields])
+    rows = [
+        F.struct(
+            F.lit(view).alias("view_name"), F.lit(i).alias("position"), F.lit(f.name).alias("column_name"),
+            F.lit(f.dataType.simpleString()).alias("data_type"), F.lit(meanings[f.name]).alias("meaning"), F.col(f.name).alias("null_rows"),
+        )
+        for i, f in enumerate(df.schema.fields, 1)
+    ]
+    return nulls.select(F.inline(F.array(*rows)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators import audit, sql
 from patronage.plans import from_orders, from_reports
+from patronage.schema import ORDER_FACT_MEANINGS, SUMMARY_MEANINGS
 from patronage.sources.store import Warehouse
 from patronage.sources.tables import Tables
 
@@ -27,3 +28,10 @@ def answer_sql_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = sql.answer_requests(spark, Tables(spark, data_dir).sql_requests, views)
     stored = wh.replace(outcomes, "sql_request_outcomes")
     return stored.select("request_id", "status", "row_count")
+
+
+def describe_view_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the columns of the ``segment_summary`` and ``order_facts`` views mean, with their
+    types and numbers of NULLs, for people who write SQL against them."""
+    summary = sql.describe_columns(from_reports.summary(spark, data_dir), "segment_summary", SUMMARY_MEANINGS)
+    return summary.union(sql.describe_columns(from_orders.flagged_facts(spark, data_dir), "order_facts", ORDER_FACT_MEANINGS))

@@ -178,6 +178,13 @@ def category_cross_buying(spark: SparkSession, data_dir: str) -> DataFrame:
     return loyalty.category_cross_buying(facts(spark, data_dir))
 
 
+def acquisition_source_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which channels and promotions bring in customers who keep buying, for the rolling years
+    whose new customers have a full year of orders since."""
+    headers = Tables(spark, data_dir).order_headers.select("order_id", "channel", "promo_code", "updated_at")
+    return loyalty.acquisition_source_value(facts(spark, data_dir), orders.current_headers(headers), OCTOBER_YEAR_ENDS[:-1])
+
+
 def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers moving between lifecycle states from one October year end to the next."""
     return lifecycle.segment_transitions(facts(spark, data_dir))

@@ -49,6 +49,12 @@ def load_segment_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_summary(spark, data_dir)
 
 
+def summary_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the delivered figures, stored as ``segment_summary_versions``."""
+    wh = Warehouse.for_input(spark, data_dir, "reports")
+    return wh.replace(reports.summary_versions(Tables(spark, data_dir).report_files), "segment_summary_versions")
+
+
 def quarantined_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.quarantined_report_rows(Tables(spark, data_dir).report_files)
 

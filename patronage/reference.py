@@ -39,6 +39,7 @@ REPORT_ROWS = _sql("sources/report_rows.sql")
 ROLLING_YEAR_BUYERS = _sql("operators/rolling_year_buyers.sql")
 SEGMENT_MEMBERS = _sql("operators/segment_members.sql")
 SEGMENT_SUMMARY = _sql("operators/segment_summary.sql")
+ACQUISITION_SOURCES = _sql("operators/acquisition_sources.sql")
 
 OCTOBERS = "SELECT * FROM (VALUES (DATE '2021-10-31'), (DATE '2022-10-31'), (DATE '2023-10-31'), (DATE '2024-10-31')) AS t(period_end)"
 JULYS = "SELECT * FROM (VALUES (DATE '1998-07-31'), (DATE '1999-07-31'), (DATE '2000-07-31'), (DATE '2001-07-31')) AS t(period_end)"
@@ -54,6 +55,17 @@ SELECT {SUMMARY_COLUMNS} FROM (
     FROM ({REPORT_ROWS}) WHERE reason IS NULL
 ) WHERE pick = 1
 """
+REPORT_VERSIONS = f"""
+SELECT {SUMMARY_COLUMNS}, delivered_at AS valid_from,
+       lead(delivered_at) OVER (PARTITION BY category, segment, period_end ORDER BY delivered_at) AS valid_to
+FROM (
+    SELECT *, {{figures}} AS figures, lag({{figures}}) OVER (PARTITION BY category, segment, period_end ORDER BY delivered_at) AS before
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY category, segment, period_end, delivered_at ORDER BY file_name DESC, line_number DESC) AS pick
+        FROM ({REPORT_ROWS}) WHERE reason IS NULL
+    ) WHERE pick = 1
+) WHERE before IS NULL OR figures <> before
+""".replace("{figures}", f"concat_ws('|', {', '.join(f'coalesce(CAST({c.strip()} AS VARCHAR), chr(45))' for c in SUMMARY_COLUMNS.split(',')[4:])}, period_start)")
 
 
 def _with(**ctes: str) -> str:
@@ -436,6 +448,8 @@ def reference_sql() -> dict[str, str]:
         "FROM rep AS r FULL OUTER JOIN blt AS b ON r.category = b.category AND r.segment = b.segment AND r.period_end = b.period_end"
     )
     r["load_segment_reports"] = REPORT_SUMMARY
+    r["summary_version_history"] = REPORT_VERSIONS
+    r["acquisition_source_value"] = _with(order_facts=ORDER_FACTS) + ACQUISITION_SOURCES
     r["stream_report_files"] = REPORT_SUMMARY
     r["csv_summary_roundtrip"] = REPORT_SUMMARY
     whole = r["refresh_segment_summary"]

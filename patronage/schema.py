@@ -112,3 +112,35 @@ ORDER_FACT_COLUMNS = tuple(f.name for f in ORDER_FACT_SCHEMA.fields)
 REPORT_BAND_EDGES = (51, 151, 251)
 # Band edges of the active-buyer rollup statement: [0, 70), [70, 100), [100, 145), [145, up).
 ROLLUP_BAND_EDGES = (70, 100, 145)
+
+# What each column means, for people who write SQL against the two views.
+SUMMARY_MEANINGS = {
+    "category": "Product category, as written in the delivered report",
+    "segment": "Group of customers by recency of purchase or by acquisition; groups overlap, so do not add them all up",
+    "period_start": "First day of the twelve-month period",
+    "period_end": "Last day of the twelve-month period that the row describes",
+    "customers": "Customers in the segment",
+    "single_buyers": "Customers with exactly one order",
+    "multi_buyers": "Customers with two or more orders",
+    "acquired": "Customers who bought in the category for the first time",
+    "retained_13_24": "Buyers whose previous purchase was 13 to 24 months ago; add the three retained columns to get retention. Only filled for '0 - 12 Month'",
+    "retained_25_36": "Buyers whose previous purchase was 25 to 36 months ago; the second of the three retained columns that together give retention",
+    "retained_37_plus": "Buyers whose previous purchase was 37 or more months ago; the third of the three retained columns that together give retention",
+    "orders": "Orders of the segment's customers",
+    "demand": "Revenue in dollars",
+    "units": "Units sold",
+    "aov_band_1": "Customers whose average order value is 0 to 50 dollars",
+    "aov_band_2": "Customers whose average order value is 51 to 150 dollars",
+    "aov_band_3": "Customers whose average order value is 151 to 250 dollars",
+    "aov_band_4": "Customers whose average order value is 251 dollars or more",
+}
+ORDER_FACT_MEANINGS = {
+    "category": "Product category; an order with several categories has one row for each",
+    "order_id": "Order number, unique within a category",
+    "customer_id": "Customer number without trailing spaces; orders without a customer are left out",
+    "order_date": "Day the order was placed",
+    "demand": "Revenue in dollars of the order's lines in the category",
+    "units": "Units of the order's lines in the category",
+    "lines": "Number of order lines in the category, re-sent copies counted once",
+    "is_first": "Whether this is the customer's first order in the category",
+}

@@ -9,7 +9,7 @@ records by a regular expression that knows quotes, records are parsed with ``fro
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -141,6 +141,25 @@ def load_segment_reports(report_files: DataFrame) -> DataFrame:
     return latest_per_key(accepted(parse_report_rows(report_files))).select(*SUMMARY_COLUMNS)
 
 
+def summary_versions(report_files: DataFrame) -> DataFrame:
+    """Every state of the delivered figures with the time it was current.
+
+    A delivery starts a version of its key when its figures differ from those delivered before;
+    of several rows delivered at one time, the one that ``latest_per_key`` prefers counts.
+    ``valid_to`` is the start of the next version, NULL for the current one. So the rows valid at
+    a moment are the summary as it was loaded then.
+    """
+    figures = F.struct(*[c for c in SUMMARY_COLUMNS if c not in SUMMARY_KEY])
+    delivered = accepted(parse_report_rows(report_files)).groupBy(*SUMMARY_KEY, "delivered_at").agg(
+        F.max_by(figures, F.struct("file_name", "line_number")).alias("figures")
+    )
+    history = Window.partitionBy(*SUMMARY_KEY).orderBy("delivered_at")
+    changed = delivered.withColumn("before", F.lag("figures").over(history)).where(~F.col("figures").eqNullSafe(F.col("before")))
+    return changed.withColumn("valid_to", F.lead("delivered_at").over(history)).select(*SUMMARY_KEY, "figures.*", F.col("delivered_at").alias("valid_from"), "valid_to").select(
+        *SUMMARY_COLUMNS, "valid_from", "valid_to"
+    )
+
+
 def report_load_log(report_files: DataFrame) -> DataFrame:
     """Per delivered file: data rows, valid rows, rejected rows, and rows that are current."""
     rows = parse_report_rows(report_files)

@@ -51,3 +51,19 @@ def test_retention_curve_ends_with_the_data(facts):
     assert max(later for c, month, later in rows if month == january) == 21
     assert max(later for c, month, later in rows if c == "Gone") == 36
     assert not any(c in ("Tack", "Toys") for c, _, _ in rows), "first seen in the last month"
+
+
+def test_first_year_value_by_source_of_the_first_order(spark):
+    # made-up orders: category, order, customer, date, demand
+    orders = [
+        ("Feed", 1, "a", "2021-01-01", 10), ("Tack", 1, "a", "2021-01-01", 5), ("Feed", 2, "a", "2022-01-01", 7), ("Feed", 3, "a", "2022-01-02", 99),
+        ("Feed", 5, "b", "2020-11-01", 3), ("Feed", 4, "b", "2020-11-01", 4),
+        ("Feed", 6, "c", "2021-10-31", 8), ("Feed", 7, "late", "2021-11-01", 1), ("Feed", 8, "c", None, 50),
+    ]
+    facts = spark.createDataFrame(
+        [(c, i, who, day and dt.date.fromisoformat(day), Decimal(d)) for c, i, who, day, d in orders],
+        "category string, order_id bigint, customer_id string, order_date date, demand decimal(18,2)",
+    )
+    headers = spark.createDataFrame([(1, " Web", "X1"), (4, "web ", "X1"), (5, "mail", None), (6, "  ", " "), (7, "web", "X1")], "order_id bigint, channel string, promo_code string")
+    got = {tuple(r)[1:3]: (r[3], *map(int, r[4:7]), r[7]) for r in loyalty.acquisition_source_value(facts, headers, [dt.date(2021, 10, 31)]).collect()}
+    assert got == {("web", "X1"): (2, 19, 29, 2, 100.0), (None, None): (1, 8, 8, 0, 0.0)}

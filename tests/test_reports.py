@@ -113,3 +113,15 @@ def test_stored_summary_rerun_is_idempotent(spark, small_dir, warehouse):
     again = sorted(map(tuple, stored_summary(spark, small_dir, warehouse).collect()))
     direct = sorted(map(tuple, summary(spark, small_dir).collect()))
     assert first == again == direct
+
+
+def test_versions_are_the_summary_as_it_was_loaded(spark):
+    changed = ROW_ACTIVE.replace("1423.5", "1500")
+    deliveries = [("a", 1, _body(ROW_ACTIVE, ROW_LAPSED)), ("b", 2, _body(ROW_ACTIVE)), ("c", 3, _body(ROW_ACTIVE)), ("d", 3, _body(changed)), ("e", 4, _body(ROW_ACTIVE))]
+    versions = [r.asDict() for r in reports.summary_versions(_files(spark, deliveries)).collect()]
+    active = sorted((v["valid_from"].day, v["valid_to"] and v["valid_to"].day, v["demand"]) for v in versions if v["segment"] == "0 - 12 Month")
+    assert active == [(1, 3, Decimal("1423.50")), (3, 4, Decimal("1500.00")), (4, None, Decimal("1423.50"))]
+    for day in (1, 2, 3, 4):
+        now = dt.datetime(2024, 11, day)
+        then = {tuple(v.values())[:-2] for v in versions if v["valid_from"] <= now and (v["valid_to"] is None or v["valid_to"] > now)}
+        assert then == {tuple(r) for r in reports.load_segment_reports(_files(spark, [d for d in deliveries if d[1] <= day])).collect()}

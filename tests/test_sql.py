@@ -86,3 +86,11 @@ def test_queries_fail_where_running_them_fails(spark):
         assert status == "failed" and count is None and "\n" in message, "the whole message is kept"
     assert sql.judge(spark, "SELECT n, n FROM zero_rows")[:2] == ("ok", 1)
     spark.catalog.dropTempView("zero_rows")
+
+
+def test_columns_are_described_even_of_an_empty_view(spark):
+    table = spark.createDataFrame([("A", None), (None, None)], "category string, customers bigint")
+    meanings = {"category": "Product category", "customers": "Number of customers"}
+    want = [("v", 1, "category", "string", "Product category", 1), ("v", 2, "customers", "bigint", "Number of customers", 2)]
+    assert [tuple(r) for r in sql.describe_columns(table, "v", meanings).collect()] == want
+    assert [r["null_rows"] for r in sql.describe_columns(table.limit(0), "v", meanings).collect()] == [0, 0]
