@@ -18,6 +18,10 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 #: Coordinates per band. With 32 bands of 4, two sets of similarity 0.8 share none in 1 of 20 million cases.
 BAND_ROWS = 4
+#: Bits of a set's parity map, 64 to a number.
+PARITY_BITS = 1024
+#: Growth of the share of members that lead once single leaders link nothing more, out of all ``DRAWS``.
+GROWTH, DRAWS = 8, 1 << 30
 
 
 def _set_keys(sets: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -28,21 +32,33 @@ def _set_keys(sets: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.where(size > 0, mix(sums[first[1:]] - sums[first[:-1]] + size.astype(np.uint64)), np.uint64(0)).view(np.int64)
 
 
+def _parities(sets: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each set and hash range, whether an odd number of its shingles falls into it, as a bit map.
+
+    The maps of two sets differ in no more bits than there are shingles in only one of them.
+    """
+    n = len(first) - 1
+    place = np.repeat(np.arange(n), np.diff(first)) * PARITY_BITS + (mix(sets) % np.uint64(PARITY_BITS)).astype(np.int64)
+    odd = (np.bincount(place, minlength=n * PARITY_BITS) & 1).astype(np.uint8)
+    return np.packbits(odd).view(np.uint64)
+
+
 def _lists(values: np.ndarray, first: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(values.view(np.int64)))
 
 
 def _sketched(docs: DataFrame, size: int) -> DataFrame:
-    """Each row's id with the size, key and band hashes of its shingle set."""
+    """Each row's id with the size, key, band hashes and parity map of its shingle set."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             sets, first = shingle_sets(split(part.column("text"), fold_case=True), size)
             found = bands(fast_sketches(sets, first), BAND_ROWS)
             ends = np.arange(len(found) + 1) * found.shape[1]
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.diff(first)), pa.array(_set_keys(sets, first)), _lists(found.ravel(), ends)], ["id", "n", "node", "bands"])
+            parity = _lists(_parities(sets, first), np.arange(len(found) + 1) * (PARITY_BITS // 64))
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.diff(first)), pa.array(_set_keys(sets, first)), _lists(found.ravel(), ends), parity], ["id", "n", "node", "bands", "parity"])
 
-    return docs.mapInArrow(sketch, "id long, n long, node long, bands array<long>")
+    return docs.mapInArrow(sketch, "id long, n long, node long, bands array<long>, parity array<long>")
 
 
 def _sets(docs: DataFrame, size: int, wanted: DataFrame) -> DataFrame:
@@ -68,6 +84,47 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return stored(rows.where(100 * F.col("shared") >= percent * (F.col("total") - F.col("shared"))).select("a", "b"), "links")
 
 
+def _unsettled(members: DataFrame, found: DataFrame) -> DataFrame:
+    """``members`` with their components, without the buckets that lie in one component."""
+    labelled = members.drop("component").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    open_buckets = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("bucket")
+    return labelled.join(open_buckets, "bucket", "left_semi")
+
+
+def _remaining_links(members: DataFrame, rows: DataFrame, sets: DataFrame, percent: int, links: DataFrame | None, found: DataFrame | None) -> DataFrame | None:
+    """Compare all ``members`` of a bucket that are not connected yet; returns the components.
+
+    A growing share of all members leads at a time, drawn by their keys, so that links found early
+    spare later pairs, and each pair is met in one round only. Sets whose parity maps differ in more
+    bits than similar sets have different shingles are not fetched; no similar pair is lost by that.
+    """
+    nodes = stored(members.select("node").distinct(), "unsettled-nodes")
+    parities = rows.select("node", "parity").join(broadcast_numbers(nodes), "node", "left_semi").dropDuplicates(["node"])
+    rest = stored(members.select("bucket", "node", "n", "component").join(parities, "node").withColumn("draw", F.pmod("node", F.lit(DRAWS))), "unsettled-members")
+    largest = rest.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).agg(F.max("size")).first()[0]
+    led = 0
+    while largest and led < DRAWS:
+        until = min(DRAWS, max(GROWTH * led, GROWTH * DRAWS // largest))
+        leaders = rest.where((F.col("draw") >= led) & (F.col("draw") < until)).select("bucket", F.struct("node", "n", "component", "parity").alias("leader"))
+        others = rest.where(F.col("draw") >= led)
+        differing = sum((F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("leader.parity")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+        near = (
+            (F.col("component") != F.col("leader.component"))
+            & ((F.col("draw") >= until) | (F.col("node") > F.col("leader.node")))
+            & (100 * F.least("n", "leader.n") >= percent * F.greatest("n", "leader.n"))
+            & ((100 + percent) * differing <= (100 - percent) * (F.col("n") + F.col("leader.n")))
+        )
+        pairs = others.join(leaders, "bucket").where(near).select(F.col("leader.node").alias("a"), F.col("node").alias("b")).distinct()
+        new = _confirmed(pairs, sets, percent)
+        led = until
+        if not new.isEmpty():
+            links = new if links is None else links.union(new)
+            found = connected_components(links)
+            if led < DRAWS:
+                rest = stored(_unsettled(rest, found), "unsettled-members")
+    return found
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Link documents with similar shingle sets; of each group the smallest ``doc_id`` is kept.
 
@@ -80,7 +137,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     Sets that share a band of their sketches are candidates. Within a bucket members are not
     compared all with all: the most central one, which shares most buckets with others, is
     compared with all members; then the next one with those not yet connected with it, until a
-    round connects nothing more. In groups of copies the original is the central one.
+    round connects nothing more. In groups of copies the original is the central one. Members that
+    have not led by then are compared with each other, unless they are connected.
     """
     texts = docs.select(F.col("doc_id").alias("id"), "text")
     rows = stored(_sketched(texts, shingle_words), "sketches")
@@ -96,10 +154,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     while True:
         open_members = members
         if last is not None:
-            component = F.coalesce("component", "node").alias("component")
-            labelled = members.join(found, "node", "left").select("bucket", "node", "n", "rank", component)
-            unsettled = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("bucket")
-            open_members = stored(labelled.join(unsettled, "bucket", "left_semi"), "open-members")
+            open_members = stored(_unsettled(members, found), "open-members")
             candidates = open_members.join(last, "bucket").where(F.col("rank") < F.col("leader")).drop("leader")
         else:
             candidates = open_members
@@ -111,6 +166,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
             pairs = pairs.join(of_leader, F.col("leader.node") == F.col("leader_node"), "left").where(F.col("component") != F.coalesce("leader_component", "leader.node"))
         new = _confirmed(pairs.select(F.col("leader.node").alias("a"), F.col("node").alias("b")).distinct(), sets, percent)
         if new.isEmpty():
+            labelled = open_members.withColumn("component", F.col("node")) if found is None else open_members
+            rest = labelled.join(last, "bucket").where(F.col("rank") < F.col("leader"))
+            found = _remaining_links(rest, rows, sets, percent, links, found)
             break
         links = new if links is None else links.union(new)
         found = connected_components(links)

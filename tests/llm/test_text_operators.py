@@ -174,6 +174,15 @@ def test_near_duplicates_equal_brute_force(docs, none):
     assert near_dedup.near_duplicates(none).count() == 0
 
 
+def test_near_duplicates_behind_larger_families_on_one_template_are_linked(spark):
+    body = " ".join(f"t{i}" for i in range(103))
+    footer = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    texts = [f"{body} {footer(f'f{family}_', 14)} v{copy}" for family in range(6) for copy in range(12)]
+    texts += [f"{body} {footer(name, 11)}" for name in "xy"]
+    got = [r["component_id"] for r in near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), DOCS), 4).orderBy("doc_id").collect()]
+    assert got == [12 * family for family in range(6) for _ in range(12)] + [72, 72]
+
+
 def test_changed_benchmark_passages_are_found(spark, none):
     rng = random.Random(9)
     words = [f"t{i}" for i in range(3000)]
