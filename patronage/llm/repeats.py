@@ -19,7 +19,10 @@ PHRASE_WORDS = 8
 #: Runs whose passages share one automaton; this bounds its size to some 100,000 passages.
 AUTOMATON_RUNS = 4096
 
-_RUNS = {"anchor": "long", "places": "int", "key": "long", "start": "int", "again": "boolean", "words": "array<int>"}
+#: Windows of one anchor that a task compares at once; those of larger groups meet by their own hashes.
+GROUP_WINDOWS = 1 << 15
+
+_RUNS = {"anchor": "long", "places": "int", "windows": "int", "key": "long", "start": "int", "again": "boolean", "words": "array<int>"}
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -38,7 +41,7 @@ def _runs(texts: DataFrame, window: int, *columns: str) -> DataFrame:
     A window's anchor is the least hash among its phrases, so equal windows have equal anchors,
     and neighbouring windows mostly share theirs. ``words`` are the hashes of a run's words. Texts
     that recur within a task's batch are taken once and marked ``again``. ``places`` is 2 where a
-    window of the run is known to recur, else 1.
+    window of the run is known to recur, else 1; ``windows`` is their number.
     """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,6 +63,8 @@ def _runs(texts: DataFrame, window: int, *columns: str) -> DataFrame:
                 repeated = np.zeros(len(at), bool)
                 repeated[order[1:][same]] = True
                 found["places"] = pa.array((1 + (again | np.logical_or.reduceat(repeated, begins))).astype(np.int32))
+            if "windows" in columns:
+                found["windows"] = pa.array(np.diff(np.append(begins, len(at))).astype(np.int32))
             if "words" in columns:
                 sizes = np.diff(np.append(begins, len(at))) + window - 1
                 ends = np.cumsum(sizes)
@@ -90,6 +95,28 @@ def _occurrences(codes: np.ndarray, passages: np.ndarray, window: int) -> np.nda
     return found
 
 
+def _unfolded(runs: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The word hashes of ``runs``; and where in them each window begins, its run, and its place there."""
+    lists = runs.column("words")
+    sizes = np.diff(lists.offsets.to_numpy())
+    size = sizes - window + 1
+    step = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    return lists.flatten().to_numpy().view(np.uint32), np.repeat(np.cumsum(sizes) - sizes, size) + step, np.repeat(np.arange(len(size)), size), step
+
+
+def _single_windows(runs: DataFrame, window: int) -> DataFrame:
+    """Every window of ``runs`` by its hash, with its text's key and its place there."""
+
+    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(i, AUTOMATON_RUNS) for b in batches for i in range(0, b.num_rows, AUTOMATON_RUNS)):
+            codes, at, run, step = _unfolded(batch, window)
+            key, start, again = (batch.column(c).to_numpy(zero_copy_only=False)[run] for c in ("key", "start", "again"))
+            hashes = window_hashes(mix(codes.astype(np.uint64)), window)[at].view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(key), pa.array((start + step).astype(np.int64)), pa.array(1 + again.astype(np.int32))], ["window", "key", "first", "places"])
+
+    return runs.mapInArrow(unfold, "window long, key long, first long, places int")
+
+
 def _recurring(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """From runs sorted by anchor, the places of windows that occur more than once.
 
@@ -99,13 +126,8 @@ def _recurring(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Re
     """
     carried = (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool), np.zeros(0, np.int64))
     for batch in (b.slice(i, AUTOMATON_RUNS) for b in batches for i in range(0, b.num_rows, AUTOMATON_RUNS)):
-        lists = batch.column("words")
-        codes = lists.flatten().to_numpy().view(np.uint32)
-        sizes = np.diff(lists.offsets.to_numpy())
-        size = sizes - window + 1
-        step = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-        at = np.repeat(np.cumsum(sizes) - sizes, size) + step
-        column = lambda name: np.repeat(batch.column(name).to_numpy(zero_copy_only=False), size)
+        codes, at, run, step = _unfolded(batch, window)
+        column = lambda name: batch.column(name).to_numpy(zero_copy_only=False)[run]
         new = (window_hashes(mix(codes.astype(np.uint64)), window)[at], column("key"), column("start") + step, np.zeros(len(step), bool), column("anchor"))
         old = len(carried[0])
         hashes, key, start, told, anchor = (np.concatenate(x) for x in zip(carried, new))
@@ -139,17 +161,25 @@ def cut_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     Only runs whose anchor occurs more than once are compared. They meet by anchor, and each task
     locates its passages with automata of its own, so every part of a text passes one automaton
     however large the corpus is. Anchors found once are dropped before, by a broadcast if the
-    others are few.
+    others are few. A phrase that very many documents hold in different surroundings anchors too many
+    windows for one task: these are counted by their own hashes, and only recurring ones are kept.
     """
     if window <= PHRASE_WORDS:
         raise ValueError(f"a window needs more than {PHRASE_WORDS} words")
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("key"))
     texts = keyed.select("key", "text")
-    anchors = stored(_runs(texts, window, "anchor", "places").groupBy("anchor").agg(F.sum("places").alias("n")).where("n > 1").select("anchor"), "anchors")
+    found = _runs(texts, window, "anchor", "places", "windows").groupBy("anchor").agg(F.sum("places").alias("n"), F.sum("windows").alias("windows"))
+    anchors = stored(found.where("n > 1").select("anchor", "windows"), "anchors")
     runs = _runs(texts, window, "anchor", "key", "start", "again", "words")
-    shared = runs.join(broadcast_numbers(anchors), "anchor", "left_semi").repartition("anchor").sortWithinPartitions("anchor")
+    small = anchors.where(F.col("windows") <= GROUP_WINDOWS).select("anchor")
+    shared = runs.join(broadcast_numbers(small), "anchor", "left_semi").repartition("anchor").sortWithinPartitions("anchor")
     places = shared.mapInArrow(lambda batches: _recurring(batches, window), "key long, first long, last long")
+    large = anchors.where(F.col("windows") > GROUP_WINDOWS).select("anchor")
+    if not large.isEmpty():
+        windows = stored(_single_windows(runs.join(broadcast_numbers(large), "anchor", "left_semi"), window), "windows")
+        recurring = stored(windows.groupBy("window").agg(F.sum("places").alias("n")).where("n > 1").select("window"), "recurring-windows")
+        places = places.union(windows.join(broadcast_numbers(recurring), "window", "left_semi").select("key", "first", F.col("first").alias("last")))
     places = places.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -156,6 +156,27 @@ def test_repeated_passages_are_cut_exactly(spark, docs, none, batch_rows):
     assert repeats.cut_repeats(none).count() == 0
 
 
+def test_a_line_in_many_surroundings_is_not_compared_in_one_task(spark, monkeypatch):
+    line = " ".join(f"line{i}" for i in range(20))
+    texts = [" ".join(f"d{d}_{i}" for i in range(30)) + f" {line} " + " ".join(f"e{d}_{i}" for i in range(30)) for d in range(60)]
+    texts += [texts[0] + " more", "other " + texts[1]]
+    compare = repeats._recurring
+
+    def bounded(batches, window):
+        batches = list(batches)
+        seen = collections.Counter()
+        for batch in batches:
+            for anchor, words in zip(batch.column("anchor").to_pylist(), batch.column("words").to_pylist()):
+                seen[anchor] += len(words) - window + 1
+        assert max(seen.values(), default=0) <= 200
+        return compare(iter(batches), window)
+
+    monkeypatch.setattr(repeats, "_recurring", bounded)
+    monkeypatch.setattr(repeats, "GROUP_WINDOWS", 200, raising=False)
+    got = {r["doc_id"]: (r["n_removed"], r["kept"]) for r in repeats.cut_repeats(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()}
+    assert got == {d: (0, text) for d, text in enumerate(texts)} | {0: (80, ""), 1: (80, ""), 60: (80, "more"), 61: (80, "other")}
+
+
 def test_near_duplicates_equal_brute_force(docs, none):
     rows = corpus()
     sets = []
