@@ -34,10 +34,12 @@ _INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img in
 #: Elements that never hold the article, and words in a class, id or role that mark such blocks.
 _ASIDE = frozenset("nav header footer aside form dialog menu button select option fieldset object canvas audio video".split())
 _ASIDE_LABEL = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|side|aside|complementary|footer|header|masthead|"
-    r"notices?|alert|cookies?|consent|gdpr|popup|modal|overlay|newsletter|subscribe|signup|login|search|share|sharing|social|related|recommend\w*|comments?|commentlist|disqus|repl(?:y|ies)|respond|discussion|contentinfo)(?:$|[^a-z])"
+    r"(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|side|aside|complementary|footer|header|masthead|"
+    r"notices?|alert|cookies?|consent|gdpr|popup|modal|overlay|newsletter|subscribe|signup|login|search|share|sharing|social|related|recommend\w*|comments?|commentlist|disqus|repl(?:y|ies)|respond|discussion|contentinfo)"
 )
 _MAIN = frozenset({"article", "main"})
+#: Elements that may lie around the whole article although they are listed above.
+_AROUND = frozenset("form dialog fieldset".split())
 #: Longest repeated group in tokens, and pages that must agree before a text counts as template.
 GROUP_TOKENS, TEMPLATE_PAGES = 12, 3
 #: Parts into which the page shapes of one host are dealt before their wrappers are merged.
@@ -48,10 +50,13 @@ BROADCAST_BYTES = 32 << 20
 def _walk(page: str) -> Iterator[tuple[str, str, str]]:
     """``(path, tag, text)`` of every tag and text; the path names the open elements.
 
-    A block beside the article adds ``!`` to the path. Missing end tags of paragraphs, list items
+    A block beside the article adds ``!`` to the path, ``!!`` if no article of the page can lie in it. The
+    article itself is never marked, nor is what it lies in by its labels: it is the first one, or
+    ``<main>``. Missing end tags of paragraphs, list items
     and table cells are supplied, stray ones ignored.
     """
     open_elements: list[str] = []
+    seen = False
     for match in _TOKEN.finditer(page):
         _, closing, name, attributes, text = match.groups()
         if text:
@@ -78,9 +83,13 @@ def _walk(page: str) -> Iterator[tuple[str, str, str]]:
                     break
         yield "/".join(open_elements), name, ""
         if name not in _EMPTY:
+            if name in _MAIN and (name == "main" or not seen) and not any(e.endswith("!!") for e in open_elements):
+                seen = True
+                open_elements = [*(e.rstrip("!") for e in open_elements), name]
+                continue
             labels = " ".join(a or b or c for a, b, c in _LABEL.findall(attributes)).lower() if attributes else ""
-            beside = name in _ASIDE or (labels and name not in ("html", "body") and _ASIDE_LABEL.search(labels))
-            open_elements.append(name + "!" if beside else name)
+            beside = name in _AROUND or (labels and name not in ("html", "body") and any(map(_ASIDE_LABEL.fullmatch, labels.split())))
+            open_elements.append(name + ("!!" if name in _ASIDE - _AROUND else "!" if beside else ""))
 
 
 def _fold(tokens: list) -> list:

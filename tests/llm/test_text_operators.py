@@ -232,3 +232,10 @@ def test_articles_are_read_without_what_surrounds_them(spark):
     got = {r["page_id"]: r["text"] for r in wrappers.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert got[2] == "Head 2\n\nOne & two bold2\n\nNext\n\nitem"
     assert got[11] == "Body n1 n1" and got[20] == got[21] == ""
+
+
+def test_an_article_within_labelled_elements_is_read():
+    around = '<form><div class="layout has-sidebar sidebar"><article class="post comments-open"><p>Text</p></article></div></form>'
+    assert wrappers.main_text(around, True, set()) == "Text"
+    own = '<article class="promo"><p>Text</p><div class="comments"><article><p>Me too</p></article></div></article><aside><article>More</article></aside>'
+    assert wrappers.main_text(own, True, set()) == "Text"
