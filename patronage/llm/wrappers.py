@@ -162,23 +162,32 @@ def _merge(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host``, ``wrapper`` and ``pages`` (their number) for every host of ``pages``.
+    """``host``, ``wrapper`` and ``pages`` (the number of different ones) for every host of ``pages``.
 
-    Pages of one shape are reduced to two on the map side, those with the least and the greatest
-    texts, so a constant text is told from a slot. The shapes of a host are aligned in parts, then the
+    Of all pages of one shape the least and the greatest digest are taken at every text, so a
+    constant text is told from a slot. The shapes of a host are aligned in parts, then the
     parts' wrappers with each other, so no task holds all pages of a large host.
     """
 
     def shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "html"):
-            found = [_shape(page or "") for page in part.column("html").to_pylist()]
-            bare = [zlib.crc32(re.sub(r"\t\d+", "", s).encode()) for s in found]
-            yield pa.RecordBatch.from_arrays([part.column("host"), pa.array(bare, pa.int64()), pa.array(found, pa.string())], ["host", "shape", "wrapper"])
-
-    found = pages.select("host", "html").mapInArrow(shapes, "host string, shape long, wrapper string")
-    ends = found.groupBy("host", "shape").agg(F.array_distinct(F.array(F.min("wrapper"), F.max("wrapper"))).alias("wrappers"), F.count(F.lit(1)).alias("pages"))
+            html_texts = [page or "" for page in part.column("html").to_pylist()]
+            lines = [[line.partition("\t") for line in _shape(page).split("\n")] for page in html_texts]
+            bare = ["\n".join(token for token, _, _ in page) for page in lines]
+            digests = [[int(digest or -1) for _, _, digest in page] for page in lines]
+            columns = [pa.array([zlib.crc32(x.encode()) for x in texts], pa.int64()) for texts in (bare, html_texts)]
+            yield pa.RecordBatch.from_arrays([part.column("host"), *columns, pa.array(bare, pa.string()), pa.array(digests, pa.list_(pa.int64()))], ["host", "shape", "page", "bare", "digests"])
+
+    found = pages.select("host", "html").mapInArrow(shapes, "host string, shape long, page long, bare string, digests array<long>")
+    found = stored(found.withColumn("host", F.coalesce("host", F.lit(""))), "page-shapes")
+    kinds = found.groupBy("host", "shape").agg(F.first("bare").alias("bare"), F.count_distinct("page").alias("pages"))
+    ends = found.select("host", "shape", F.posexplode("digests").alias("at", "digest")).groupBy("host", "shape", "at").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
+    constant = F.when((F.col("low") == F.col("high")) & (F.col("low") >= 0), F.concat(F.lit("\t"), F.col("low"))).otherwise("")
+    texts = ends.groupBy("host", "shape").agg(F.sort_array(F.collect_list(F.struct("at", constant.alias("text")))).alias("texts"))
+    filled = F.array_join(F.zip_with(F.split("bare", "\n"), F.col("texts.text"), lambda token, text: F.concat(token, text)), "\n")
     schema = "host string, wrapper string, pages long"
-    parts = ends.select("host", F.pmod("shape", F.lit(PARTS)).alias("part"), F.explode("wrappers").alias("wrapper"), "pages").groupBy("host", "part").applyInPandas(_merge, schema)
+    wrappers = kinds.join(texts, ["host", "shape"]).select("host", F.pmod("shape", F.lit(PARTS)).alias("part"), filled.alias("wrapper"), "pages")
+    parts = wrappers.groupBy("host", "part").applyInPandas(_merge, schema)
     return parts.groupBy("host").applyInPandas(_merge, schema)
 
 

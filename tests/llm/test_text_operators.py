@@ -239,3 +239,11 @@ def test_an_article_within_labelled_elements_is_read():
     assert wrappers.main_text(around, True, set()) == "Text"
     own = '<article class="promo"><p>Text</p><div class="comments"><article><p>Me too</p></article></div></article><aside><article>More</article></aside>'
     assert wrappers.main_text(own, True, set()) == "Text"
+
+
+def test_only_texts_constant_on_all_pages_of_a_host_are_template(spark):
+    pages = [(10 + n, "http://b.com/", f"<body><h1>Head {n}</h1><p>{'Shared' if n % 3 == 0 else f'Own {n}'}</p></body>") for n in range(12)]
+    pages += [(30 + n, "http://c.com/", f"<body><h1>Head {n}</h1><p>Same</p></body>") for n in range(2)]
+    got = {r["page_id"]: r["text"] for r in wrappers.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    want = {10 + n: f"Head {n}\n\n" + ("Shared" if n % 3 == 0 else f"Own {n}") for n in range(12)}
+    assert got == want | {30 + n: f"Head {n}\n\nSame" for n in range(2)}
