@@ -202,7 +202,7 @@ def main_text(page: str, marked: bool, template: set[tuple[str, str]]) -> str:
     """The blocks of the article, joined by empty lines.
 
     Where the host marks articles and the page has one, only text inside counts. Elsewhere all text
-    of the body does, but for template texts and blocks that are nothing but links.
+    of the body does, but for blocks that are nothing but links. Template texts never count.
     """
     blocks: list[tuple[bool, str]] = []
     words: list[str] = []
@@ -227,7 +227,7 @@ def main_text(page: str, marked: bool, template: set[tuple[str, str]]) -> str:
             continue
         elements = path.split("/")
         now = not _MAIN.isdisjoint(elements)
-        if not now and template and (f"#{path}", str(zlib.crc32(" ".join(text.split()).encode()))) in template:
+        if template and (f"#{path}", str(zlib.crc32(" ".join(text.split()).encode()))) in template:
             continue
         linked = "a" in elements and (linked or not "".join(words).strip())
         inside = now

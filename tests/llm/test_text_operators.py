@@ -247,3 +247,11 @@ def test_only_texts_constant_on_all_pages_of_a_host_are_template(spark):
     got = {r["page_id"]: r["text"] for r in wrappers.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     want = {10 + n: f"Head {n}\n\n" + ("Shared" if n % 3 == 0 else f"Own {n}") for n in range(12)}
     assert got == want | {30 + n: f"Head {n}\n\nSame" for n in range(2)}
+
+
+def test_template_texts_inside_the_article_are_left_out(spark):
+    notice = "<article><h1>Head {n}</h1><p>Body {n}</p><div>Buy now</div></article>"
+    pages = [(n, "http://a.com/", notice.replace("{n}", f"n{n}")) for n in range(5)]
+    pages += [(40 + n, "http://d.com/", "<article><p>Copy</p></article>") for n in range(5)]
+    got = {r["page_id"]: r["text"] for r in wrappers.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {n: f"Head n{n}\n\nBody n{n}" for n in range(5)} | {40 + n: "Copy" for n in range(5)}
