@@ -40,6 +40,7 @@ _ASIDE_LABEL = re.compile(
 _MAIN = frozenset({"article", "main"})
 #: Elements that may lie around the whole article although they are listed above.
 _AROUND = frozenset("form dialog fieldset".split())
+_APART = _ASIDE - _AROUND
 #: Longest repeated group in tokens, and pages that must agree before a text counts as template.
 GROUP_TOKENS, TEMPLATE_PAGES = 12, 3
 #: Parts into which the page shapes of one host are dealt before their wrappers are merged.
@@ -89,7 +90,7 @@ def _walk(page: str) -> Iterator[tuple[str, str, str]]:
                 continue
             labels = " ".join(a or b or c for a, b, c in _LABEL.findall(attributes)).lower() if attributes else ""
             beside = name in _AROUND or (labels and name not in ("html", "body") and any(map(_ASIDE_LABEL.fullmatch, labels.split())))
-            open_elements.append(name + ("!!" if name in _ASIDE - _AROUND else "!" if beside else ""))
+            open_elements.append(name + ("!!" if name in _APART else "!" if beside else ""))
 
 
 def _fold(tokens: list) -> list:
@@ -116,9 +117,10 @@ def _shape(page: str) -> str:
 
     Within a repeated group texts are slots from the start.
     """
-    tokens = [tag or f"#{path}" for path, tag, _ in _walk(page)]
+    walked = list(_walk(page))
+    tokens = [tag or f"#{path}" for path, tag, _ in walked]
     texts: dict[str, set[int]] = {}
-    for path, tag, text in _walk(page):
+    for path, tag, text in walked:
         if not tag:
             texts.setdefault(f"#{path}", set()).add(zlib.crc32(" ".join(text.split()).encode()))
     return "\n".join([_show(t) + (f"\t{min(texts[t])}" if isinstance(t, str) and t in texts and len(texts[t]) == 1 else "") for t in _fold(tokens)])
