@@ -20,6 +20,9 @@ from patronage.llm.storage import broadcast_numbers, stored
 #: Nodes that share a parent.
 WIDTH = 2
 
+#: What ``build_manifest`` adds to each row.
+ADDED = ("i", "proof", "subroot", "group_i", "group_proof", "root")
+
 
 def digest(text: Column) -> Column:
     """The SHA-256 digest of a text, as 32 bytes."""
@@ -128,16 +131,19 @@ def build_manifest(rows: DataFrame, group: str, order: Sequence[str], leaf_col:
     interchangeable. A table without rows has no root and gives no rows.
 
     Adds ``i`` and ``proof`` (the row's place in its tree, and the siblings on each level),
-    ``subroot``, ``group_i`` and ``group_proof`` (the same for the tree of roots) and ``root``.
-    Keep ``rows`` narrow: all its columns are stored. Digests and paths stay distributed however
-    large a group is.
+    ``subroot``, ``group_i`` and ``group_proof`` (the same for the tree of roots) and ``root``, in
+    place of columns that already have these names. Keep ``rows`` narrow: all its columns are
+    stored. Digests and paths stay distributed however large a group is.
     """
-    named = rows.withColumn("tree", F.coalesce(F.concat(F.lit("="), group), F.lit(""))).withColumn("digest", F.col(leaf_col)).withColumn("one", F.lit(1).cast("long"))
-    named = stored(named, "leaves")
-    placed = with_total_before(named, "one", [*order, "digest"], ["tree"], "i").drop("one")
+    keys = [f"order_{k}" for k in range(len(order))]
+    given = F.struct(*[c for c in rows.columns if c not in ADDED]).alias("row")
+    tree = F.coalesce(F.concat(F.lit("="), group), F.lit("")).alias("tree")
+    one = F.lit(1).cast("long").alias("one")
+    named = stored(rows.select(tree, F.col(leaf_col).alias("digest"), one, *[F.col(c).alias(k) for c, k in zip(order, keys)], given), "leaves")
+    placed = with_total_before(named, "one", [*keys, "digest"], ["tree"], "i").drop("one", *keys)
     sizes = stored(named.groupBy("tree").agg(F.count("*").alias("size")), "tree-sizes")
     leaves, subroots = _grown(placed.join(broadcast_numbers(sizes), "tree"), width)
-    groups = subroots.select(F.col("tree").alias("group_tree"), F.col("root").alias("digest"), F.lit(1).cast("long").alias("one"), F.lit("").alias("tree"))
+    groups = subroots.select(F.col("tree").alias("group_tree"), F.col("root").alias("digest"), one, F.lit("").alias("tree"))
     tops, roots = _grown(with_total_before(groups, "one", ["group_tree"], ["tree"], "i").withColumn("size", F.lit(subroots.count()).cast("long")).drop("one"), width)
     tops = stored(tops.join(roots, "tree").select(F.col("group_tree").alias("tree"), F.col("digest").alias("subroot"), F.col("i").alias("group_i"), F.col("proof").alias("group_proof"), "root"), "tree-tops")
-    return Manifest(leaves.drop("digest", "size").join(broadcast_numbers(tops), "tree").drop("tree"), width)
+    return Manifest(leaves.join(broadcast_numbers(tops), "tree").select("row.*", *ADDED), width)
