@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm import byte_bpe, decontaminate, exact_dedup, near_dedup, repeats, token_counts, toxicity, url_filter, wrappers
+from patronage.llm import byte_bpe, class_ngrams, decontaminate, exact_dedup, near_dedup, repeats, token_counts, toxicity, url_filter, wrappers
 from patronage.llm.storage import new_path
 from patronage.sources.tables import read_table
 
@@ -91,3 +91,9 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
     return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4, percent=80)
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document's text is under a model learnt from six sevenths of them."""
+    out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return class_ngrams.class_scores(read_table(spark, data_dir, "documents"), out)
