@@ -22,6 +22,11 @@ def month_index(date_col: Column | str) -> Column:
     return (F.year(c) * 12 + F.month(c)).cast("int")
 
 
+def first_day(month: Column) -> Column:
+    """The first day of a month given as ``12 * year + month``."""
+    return F.make_date(F.floor((month - 1) / 12).cast("int"), ((month - 1) % 12 + 1).cast("int"), F.lit(1))
+
+
 def month_index_of(day: dt.date) -> int:
     return day.year * 12 + day.month
 

@@ -9,10 +9,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.calendar import OCTOBER_YEAR_ENDS, check_period_ends, month_index
+from patronage.functions.calendar import OCTOBER_YEAR_ENDS, check_period_ends, first_day, month_index
 from patronage.functions.numeric import pct
 from patronage.schema import WIDE_MONEY
 
@@ -20,10 +20,6 @@ from patronage.schema import WIDE_MONEY
 CURVE_MONTHS = 36
 
 
-def _first_day(month: Column) -> Column:
-    return F.make_date(F.floor((month - 1) / 12).cast("int"), (month - 1) % 12 + 1, F.lit(1))
-
-
 def cohort_retention_curve(facts: DataFrame) -> DataFrame:
     """How many of the customers first seen in a month bought again 1 to 36 months later.
 
@@ -40,7 +36,7 @@ def cohort_retention_curve(facts: DataFrame) -> DataFrame:
     curve = cohorts.withColumn("span", span).where("span >= 1").select("*", F.explode(F.sequence(F.lit(1), F.col("span"))).alias("months_later"))
     customers_in, buyers = F.element_at("buyers", F.lit(0)), F.coalesce(F.try_element_at("buyers", F.col("months_later")), F.lit(0).cast("bigint"))
     return curve.select(
-        "category", _first_day(F.col("cohort")).alias("cohort_month"), "months_later",
+        "category", first_day(F.col("cohort")).alias("cohort_month"), "months_later",
         customers_in.alias("customers"), buyers.alias("buyers"), pct(buyers, customers_in).alias("retention_pct"),
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.calendar import CURRENT, OCTOBER_YEAR_ENDS, month_ends
 from patronage.functions.numeric import pct
-from patronage.operators import adhoc, approx, audit, lifecycle, loyalty, report, rollup, segments
+from patronage.operators import adhoc, approx, audit, customer_scores, demand_over_time, lifecycle, loyalty, patterns, report, rollup, segments
 from patronage.operators.metrics import returning_buyers
 from patronage.schema import SUMMARY_COLUMNS
 from patronage.sources import orders
@@ -188,3 +188,50 @@ def acquisition_source_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers moving between lifecycle states from one October year end to the next."""
     return lifecycle.segment_transitions(facts(spark, data_dir))
+
+
+def score_customer_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All customers ranked by recency, frequency and value of purchase."""
+    return customer_scores.score_customer_file(facts(spark, data_dir))
+
+
+def predict_next_year_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each category's buyers are to buy again next year, now and a year ago."""
+    return customer_scores.predict_next_year_buyers(facts(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products found in the same order more often than chance."""
+    return patterns.products_bought_together(Tables(spark, data_dir).order_lines.select("order_id", "sku"))
+
+
+def category_purchase_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which order customers usually move through the categories."""
+    return patterns.category_purchase_paths(facts(spark, data_dir))
+
+
+def time_to_second_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long new customers take to order again."""
+    return demand_over_time.time_to_second_order(facts(spark, data_dir))
+
+
+def expected_late_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand of past months that is still to come from lines that arrive late."""
+    t = Tables(spark, data_dir)
+    return demand_over_time.expected_late_demand(orders.kept_lines(t.order_lines, t.order_headers, t.product_catalog, "loaded_at"))
+
+
+def product_price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each product sold at one price."""
+    t = Tables(spark, data_dir)
+    return demand_over_time.product_price_periods(t.order_lines, t.order_headers)
+
+
+def unusual_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a category's demand was far from what its year and the season let expect."""
+    return demand_over_time.unusual_months(facts(spark, data_dir))
+
+
+def forecast_monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's expected demand in the next twelve months, beside last year's forecast."""
+    return demand_over_time.forecast_monthly_demand(facts(spark, data_dir))

@@ -421,6 +421,11 @@ def _formatted(long: str) -> str:
         FROM ({long})"""
 
 
+def _of_facts(relative: str) -> str:
+    """A query over ``order_facts``, with those put in."""
+    return f"WITH order_facts AS ({ORDER_FACTS})\nSELECT * FROM ({_sql(relative)})"
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
     r = {}
@@ -450,6 +455,10 @@ def reference_sql() -> dict[str, str]:
     r["load_segment_reports"] = REPORT_SUMMARY
     r["summary_version_history"] = REPORT_VERSIONS
     r["acquisition_source_value"] = _with(order_facts=ORDER_FACTS) + ACQUISITION_SOURCES
+    r["score_customer_file"] = _of_facts("operators/customer_file_scores.sql")
+    r["time_to_second_order"] = _of_facts("operators/second_orders.sql")
+    r["expected_late_demand"] = _sql("operators/late_demand.sql")
+    r["product_price_periods"] = _sql("operators/price_periods.sql")
     r["stream_report_files"] = REPORT_SUMMARY
     r["csv_summary_roundtrip"] = REPORT_SUMMARY
     whole = r["refresh_segment_summary"]

@@ -58,12 +58,12 @@ def flag_first_orders(facts: DataFrame, customer: str = "customer_id") -> DataFr
     return facts.join(firsts, on, "left").select(*facts.columns, F.coalesce(F.col("is_first"), F.lit(False)).alias("is_first"))
 
 
-def order_facts_unflagged(lines: DataFrame, headers: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The order facts without ``is_first``; see ``build_order_facts``.
+def kept_lines(lines: DataFrame, headers: DataFrame, catalog: DataFrame, *more: str) -> DataFrame:
+    """The order lines that count in the order facts, one copy each, with customer, date and category.
 
     Lines meet their current header in one shuffle on ``order_id``. Re-sent copies of a line
-    are identical rows, so a ``distinct`` after the join removes them, and it and the sum per
-    (category, order) both run inside that same partitioning: one shuffle of the lines in all.
+    are identical rows, so a ``distinct`` after the join removes them inside that same
+    partitioning. ``more`` names further columns of ``lines`` to keep.
     """
     hdr = current_headers(headers.select("order_id", "cust_no", "order_ts", "updated_at")).select(
         "order_id",
@@ -71,15 +71,24 @@ def order_facts_unflagged(lines: DataFrame, headers: DataFrame, catalog: DataFra
         F.to_date("order_ts").alias("order_date"),
     ).where(F.col("customer_id").isNotNull())
     cat = catalog.select("sku", "category").where(F.col("category").isNotNull())
-    joined = (
-        # hashing the lines on order_id up front serves the header join, the dedup and the sum,
+    return (
+        # hashing the lines on order_id up front serves the header join, the dedup and later sums,
         # whichever join the planner picks (a small header table may be broadcast instead)
-        lines.select("line_id", "order_id", "sku", "units", "demand")
+        lines.select("line_id", "order_id", "sku", "units", "demand", *more)
         .repartition("order_id")
         .join(hdr, "order_id")
         .join(broadcast_if_small(cat), "sku")
         .distinct()
     )
+
+
+def order_facts_unflagged(lines: DataFrame, headers: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The order facts without ``is_first``; see ``build_order_facts``.
+
+    The sum per (category, order) runs inside the partitioning of ``kept_lines``: one shuffle of
+    the lines in all.
+    """
+    joined = kept_lines(lines, headers, catalog)
     # customer_id and order_date depend on order_id alone; grouping by them keeps the aggregate hash-based
     return joined.groupBy("category", "order_id", "customer_id", "order_date").agg(
         F.sum("demand").cast(MONEY).alias("demand"),

@@ -169,6 +169,7 @@ def materialize(df: DataFrame) -> DataFrame:
     twice) and the cache is dropped once the checkpoint holds them. This cuts the lineage of rows
     that several later steps use.
     """
+    shared_root(df.sparkSession)  # names a checkpoint folder where none is set
     df = df.persist()
     saved = df.checkpoint(eager=True)
     df.unpersist()
