@@ -235,3 +235,9 @@ def unusual_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's expected demand in the next twelve months, beside last year's forecast."""
     return demand_over_time.forecast_monthly_demand(facts(spark, data_dir))
+
+
+def buyer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers reached by any two category years, from stored monthly summaries of buyers."""
+    wh = Warehouse.for_input(spark, data_dir, "orders")
+    return approx.buyer_reach(wh.replace(approx.buyer_summaries(facts(spark, data_dir)), "buyer_summaries"))
