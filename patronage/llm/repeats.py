@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.storage import broadcast_numbers, stored
-from patronage.llm.words import mix, slices, split, window_hashes
+from patronage.llm.words import slices, split, window_hashes
 
 #: Words of the phrases whose least hash names the windows that contain it.
 PHRASE_WORDS = 8
@@ -22,7 +22,7 @@ AUTOMATON_RUNS = 4096
 #: Windows of one anchor that a task compares at once; those of larger groups meet by their own hashes.
 GROUP_WINDOWS = 1 << 15
 
-_RUNS = {"anchor": "long", "places": "int", "windows": "int", "key": "long", "start": "int", "again": "boolean", "words": "array<int>"}
+_RUNS = {"anchor": "long", "places": "int", "windows": "int", "key": "long", "start": "int", "again": "boolean", "words": "array<long>"}
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -69,7 +69,7 @@ def _runs(texts: DataFrame, window: int, *columns: str) -> DataFrame:
                 sizes = np.diff(np.append(begins, len(at))) + window - 1
                 ends = np.cumsum(sizes)
                 inside = np.arange(ends[-1]) + np.repeat(at[begins] - ends + sizes, sizes)
-                codes = (words.hashes[inside] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                codes = words.hashes[inside].view(np.int64)
                 found["words"] = pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(codes))
                 found["start"] = pa.array((at - words.first[row])[begins].astype(np.int32))
             yield pa.RecordBatch.from_arrays([found[c] for c in columns], list(columns))
@@ -101,7 +101,7 @@ def _unfolded(runs: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray
     sizes = np.diff(lists.offsets.to_numpy())
     size = sizes - window + 1
     step = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-    return lists.flatten().to_numpy().view(np.uint32), np.repeat(np.cumsum(sizes) - sizes, size) + step, np.repeat(np.arange(len(size)), size), step
+    return lists.flatten().to_numpy().view(np.uint64), np.repeat(np.cumsum(sizes) - sizes, size) + step, np.repeat(np.arange(len(size)), size), step
 
 
 def _single_windows(runs: DataFrame, window: int) -> DataFrame:
@@ -111,7 +111,7 @@ def _single_windows(runs: DataFrame, window: int) -> DataFrame:
         for batch in (b.slice(i, AUTOMATON_RUNS) for b in batches for i in range(0, b.num_rows, AUTOMATON_RUNS)):
             codes, at, run, step = _unfolded(batch, window)
             key, start, again = (batch.column(c).to_numpy(zero_copy_only=False)[run] for c in ("key", "start", "again"))
-            hashes = window_hashes(mix(codes.astype(np.uint64)), window)[at].view(np.int64)
+            hashes = window_hashes(codes, window)[at].view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(key), pa.array((start + step).astype(np.int64)), pa.array(1 + again.astype(np.int32))], ["window", "key", "first", "places"])
 
     return runs.mapInArrow(unfold, "window long, key long, first long, places int")
@@ -128,7 +128,7 @@ def _recurring(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Re
     for batch in (b.slice(i, AUTOMATON_RUNS) for b in batches for i in range(0, b.num_rows, AUTOMATON_RUNS)):
         codes, at, run, step = _unfolded(batch, window)
         column = lambda name: batch.column(name).to_numpy(zero_copy_only=False)[run]
-        new = (window_hashes(mix(codes.astype(np.uint64)), window)[at], column("key"), column("start") + step, np.zeros(len(step), bool), column("anchor"))
+        new = (window_hashes(codes, window)[at], column("key"), column("start") + step, np.zeros(len(step), bool), column("anchor"))
         old = len(carried[0])
         hashes, key, start, told, anchor = (np.concatenate(x) for x in zip(carried, new))
         again = np.concatenate([np.zeros(old, bool), column("again")])

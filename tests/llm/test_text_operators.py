@@ -255,3 +255,11 @@ def test_template_texts_inside_the_article_are_left_out(spark):
     pages += [(40 + n, "http://d.com/", "<article><p>Copy</p></article>") for n in range(5)]
     got = {r["page_id"]: r["text"] for r in wrappers.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert got == {n: f"Head n{n}\n\nBody n{n}" for n in range(5)} | {40 + n: "Copy" for n in range(5)}
+
+
+def test_passages_that_differ_in_one_word_stay(spark):
+    same = [f"w{i}" for i in range(34)]
+    # these two words agree in half of their hash
+    texts = [" ".join([*same[:20], word, *same[20:]]) for word in ("item77793", "item379522")]
+    rows = repeats.cut_repeats(spark.createDataFrame(list(enumerate(texts)), DOCS), 35).collect()
+    assert [r["n_removed"] for r in rows] == [0, 0]
