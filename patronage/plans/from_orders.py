@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.calendar import CURRENT, OCTOBER_YEAR_ENDS, month_ends
 from patronage.functions.numeric import pct
-from patronage.operators import adhoc, approx, audit, customer_scores, demand_over_time, lifecycle, loyalty, patterns, report, rollup, segments
+from patronage.operators import adhoc, approx, audit, customer_scores, demand_over_time, fact_history, lifecycle, loyalty, patterns, report, rollup, segments
 from patronage.operators.metrics import returning_buyers
 from patronage.schema import SUMMARY_COLUMNS
 from patronage.sources import orders
@@ -241,3 +241,10 @@ def buyer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers reached by any two category years, from stored monthly summaries of buyers."""
     wh = Warehouse.for_input(spark, data_dir, "orders")
     return approx.buyer_reach(wh.replace(approx.buyer_summaries(facts(spark, data_dir)), "buyer_summaries"))
+
+
+def order_fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order facts as they were known at any past moment, stored as ``order_fact_history``."""
+    t = Tables(spark, data_dir)
+    built = fact_history.order_fact_history(t.order_lines, t.order_headers, t.product_catalog)
+    return Warehouse.for_input(spark, data_dir, "orders").replace(built, "order_fact_history")
