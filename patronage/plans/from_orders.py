@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.calendar import CURRENT, OCTOBER_YEAR_ENDS, month_ends
 from patronage.functions.numeric import pct
-from patronage.operators import adhoc, approx, audit, customer_scores, demand_over_time, fact_history, lifecycle, loyalty, patterns, report, rollup, segments
+from patronage.operators import adhoc, approx, audit, customer_scores, demand_over_time, fact_history, lifecycle, loyalty, patterns, recommendations, report, rollup, segments
 from patronage.operators.metrics import returning_buyers
 from patronage.schema import SUMMARY_COLUMNS
 from patronage.sources import orders
@@ -248,3 +248,9 @@ def order_fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     built = fact_history.order_fact_history(t.order_lines, t.order_headers, t.product_catalog)
     return Warehouse.for_input(spark, data_dir, "orders").replace(built, "order_fact_history")
+
+
+def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for every customer that they have not bought yet and are likely to buy."""
+    t = Tables(spark, data_dir)
+    return recommendations.recommend_products(orders.kept_lines(t.order_lines, t.order_headers, t.product_catalog), t.product_catalog)
