@@ -246,7 +246,8 @@ def encode_documents(docs: DataFrame, rank_path: str, split_pattern: str) -> Dat
 
 
 def decode_tokens(encoded: DataFrame, rank_path: str, split_pattern: str) -> DataFrame:
-    """``encoded`` with ``decoded``, the bytes that its ``token_ids`` stand for."""
+    """``encoded`` with ``decoded``, the bytes that its ``token_ids`` stand for, in place of any such column."""
+    encoded = encoded.drop("decoded")
     shared = _share(encoded, rank_path, split_pattern)
     schema = T.StructType([*encoded.schema.fields, T.StructField("decoded", T.BinaryType())])
 

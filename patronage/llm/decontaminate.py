@@ -15,12 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.words import PUNCTUATION, mix, slices, split
+from patronage.llm.words import PUNCTUATION, Words, mix, slices, split
 
 #: An item is found where at most this share of its words must be inserted, deleted or replaced.
 EDITS = 0.2
 #: Exact runs of words that a near window must share with its item before it is hashed.
 SEED_WORDS = 3
+#: Shorter items have too few coordinates to sample; their windows are all compared word by word.
+SAMPLED_WORDS = 10
 #: Random walks, samples of each, and coordinates per sample.
 WALKS, SAMPLES, COORDINATES = 8, 12, 2
 #: Words of benchmark text that one pass over the documents holds in memory.
@@ -55,36 +57,64 @@ def edit_distance(a: np.ndarray, b: np.ndarray) -> int:
     return int(row.min())
 
 
+def seed_words(size: int) -> int:
+    """Words in a row that a near window surely shares with an item of ``size`` words.
+
+    The allowed edits cut the item's other words into one run more than there are edits.
+    """
+    edits = int(EDITS * size)
+    return min(SEED_WORDS, -(-(size - edits) // (edits + 1)))
+
+
 @dataclass
-class Items:
-    """Benchmark items ready for matching: ids, word hashes and where their seeds occur."""
+class Seeds:
+    """Where each run of ``size`` words occurs in the items, sorted by its hash."""
 
-    ids: list
-    words: list[np.ndarray]
-    seeds: np.ndarray
+    size: int
+    hashes: np.ndarray
     item: np.ndarray
     offset: np.ndarray
     known: np.ndarray
 
     @classmethod
-    def of(cls, ids: list, texts: list[str]) -> Items:
-        words = split(pa.array(texts, pa.string()), PUNCTUATION, fold_case=True)
-        of_item = [words.hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
-        at = np.flatnonzero(words.inside(SEED_WORDS))
-        seeds = words.windows(SEED_WORDS)[at]
-        item = np.repeat(np.arange(len(ids)), np.diff(words.first))[at]
-        order = np.argsort(seeds)
+    def of(cls, words: Words, size: int, wanted: np.ndarray) -> Seeds:
+        item = np.repeat(np.arange(len(wanted)), np.diff(words.first))
+        at = np.flatnonzero(words.inside(size) & wanted[item])
+        hashes, item = words.windows(size)[at], item[at]
+        order = np.argsort(hashes)
         known = np.zeros(1 << SEED_BITS, bool)
-        known[(seeds >> np.uint64(64 - SEED_BITS)).astype(np.int64)] = True
-        return cls(ids, of_item, seeds[order], item[order], (at - words.first[item])[order], known)
+        known[(hashes >> np.uint64(64 - SEED_BITS)).astype(np.int64)] = True
+        return cls(size, hashes[order], item[order], (at - words.first[item])[order], known)
 
-    def windows(self, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and items of the windows that share a seed, aligned by it, each pair once."""
+    def windows(self, words: Words) -> np.ndarray:
+        """Start and item of every window of ``words`` that shares a run, aligned by it."""
+        seeds = np.where(words.inside(self.size), words.windows(self.size), np.uint64(0))
         at = np.flatnonzero(self.known[(seeds >> np.uint64(64 - SEED_BITS)).astype(np.int64)])
-        low, high = np.searchsorted(self.seeds, seeds[at], "left"), np.searchsorted(self.seeds, seeds[at], "right")
+        low, high = np.searchsorted(self.hashes, seeds[at], "left"), np.searchsorted(self.hashes, seeds[at], "right")
         hits = high - low
         which = np.repeat(low, hits) + np.arange(hits.sum()) - np.repeat(np.cumsum(hits) - hits, hits)
-        pairs = np.unique(np.stack([np.repeat(at, hits) - self.offset[which], self.item[which]], 1), axis=0)
+        return np.stack([np.repeat(at, hits) - self.offset[which], self.item[which]], 1)
+
+
+@dataclass
+class Items:
+    """Benchmark items ready for matching: ids, word hashes and their seeds by size."""
+
+    ids: list
+    words: list[np.ndarray]
+    seeds: list[Seeds]
+
+    @classmethod
+    def of(cls, ids: list, texts: list[str]) -> Items:
+        words = split(pa.array(texts, pa.string()), PUNCTUATION, fold_case=True)
+        sizes = np.array([seed_words(n) for n in np.diff(words.first)])
+        seeds = [Seeds.of(words, size, sizes == size) for size in np.unique(sizes).tolist() if size]
+        return cls(ids, [words.hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:])], seeds)
+
+    def windows(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and items of the windows that share a seed, each pair once."""
+        found = [s.windows(words) for s in self.seeds]
+        pairs = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
         return pairs[:, 0], pairs[:, 1]
 
 
@@ -112,9 +142,7 @@ def _alike(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
 def _matches(texts: pa.Array, items: Items) -> list[tuple[int, int, int]]:
     """Row, item and edits of each item found in each text, by its best window."""
     words = split(texts, PUNCTUATION, fold_case=True)
-    inside = words.inside(SEED_WORDS)
-    seeds = np.where(inside, words.windows(SEED_WORDS), np.uint64(0))
-    starts, item = items.windows(seeds)
+    starts, item = items.windows(words)
     if not len(starts):
         return []
     # a window may start before its text does, where the item's first words are missing
@@ -135,7 +163,7 @@ def _matches(texts: pa.Array, items: Items) -> list[tuple[int, int, int]]:
             continue
         for (row, i, low, high), alike in zip(rows, _alike(windows, wanted)):
             allowed = int(EDITS * len(items.words[i]))
-            if alike and best.get((row, i), allowed + 1) > 0:
+            if (alike or len(items.words[i]) < SAMPLED_WORDS) and best.get((row, i), allowed + 1) > 0:
                 around = words.hashes[max(words.first[row], low - allowed) : min(words.first[row + 1], high + allowed)]
                 edits = edit_distance(items.words[i], around)
                 if edits <= allowed:
@@ -147,8 +175,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id`` and ``edits`` for every benchmark item that a document holds.
 
     Case and punctuation are ignored; ``edits`` counts changed words, at most ``EDITS`` of the
-    item's. Only documents with a match are returned, once per item and row. Items with fewer than
-    ``SEED_WORDS`` words, empty and null ones match nothing, as do empty texts.
+    item's. Only documents with a match are returned, once per item and row. Items without
+    words match nothing, as do empty texts.
 
     Items are the query set: they are read in blocks of bounded size, and each block is compared
     with all documents where these lie, without a shuffle.

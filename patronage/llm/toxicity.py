@@ -163,9 +163,10 @@ def training_sample(docs: DataFrame, labels: DataFrame, label_col: str, max_rows
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` with ``score``, the probability from 0 to 1 that the text is toxic.
 
-    Whole texts are read; a null text scores as an empty one. The model, of a fixed size, is sent
+    A column of that name is replaced.     Whole texts are read; a null text scores as an empty one. The model, of a fixed size, is sent
     to every executor once; rows stay where they are.
     """
+    docs = docs.drop("score")
     shared = docs.sparkSession.sparkContext.broadcast(model)
     out = T.StructType([*docs.schema.fields, T.StructField("score", T.DoubleType())])
 

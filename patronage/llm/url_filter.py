@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from patronage.llm.storage import stored
 
 DAMPING = 0.85
-MAX_ROUNDS = 20
+#: Amounts have settled when a round moves at most this share of them.
 TOLERANCE = 1e-4
 #: A host without a fitting rule is blocked when more than this share of it counts as blocked.
 BLOCKED_SHARE = 0.5
@@ -54,7 +54,7 @@ def host_links(pages: DataFrame) -> DataFrame:
 
     Every page also counts as one link of its host to itself, since its relative links lead there.
     """
-    absolute = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(r"(?i)\shref\s*=\s*[\"']?[a-z]+://([^/?#\"'\s>]*)"), F.lit(1))
+    absolute = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(r"(?i)\shref\s*=\s*[\"']?(?:[a-z]+:)?//([^/?#\"'\s>]*)"), F.lit(1))
     targets = F.concat(F.array("host"), F.transform(absolute, _lower_ascii))
     return (
         pages.select(F.col("host").alias("source"), F.explode(targets).alias("target"))
@@ -64,13 +64,14 @@ def host_links(pages: DataFrame) -> DataFrame:
     )
 
 
-def propagate(links: DataFrame, seeds: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """Personalised PageRank of trust along the links and of distrust against them.
 
     ``seeds`` has ``host``, ``trust`` and ``distrust``, amounts of pages. Each round passes
     ``DAMPING`` of a host's amounts to its neighbours, by their numbers of links, and adds the
     rest of its seeds; a host nobody links to passes on nothing. Rounds end when the amounts
-    have settled. Returns the seeds' columns with the settled amounts.
+    have settled; since each moves ``DAMPING`` times as much as the one before at most, that takes some 60
+    rounds on any graph. Returns the seeds' columns with the settled amounts.
     """
     def shares(start: str, end: str, kind: str) -> DataFrame:
         total = links.groupBy(start).agg(F.sum("links").alias("total"))
@@ -80,7 +81,7 @@ def propagate(links: DataFrame, seeds: DataFrame, max_rounds: int = MAX_ROUNDS)
     start = seeds.select("host", F.explode(F.create_map(F.lit("trust"), F.col("trust"), F.lit("distrust"), F.col("distrust"))).alias("kind", "seed")).where("seed > 0")
     start = stored(start, "host-seeds")
     rank = start.withColumnRenamed("seed", "amount")
-    for _ in range(max_rounds):
+    while True:
         passed = edges.join(rank, ["kind", "host"]).select("kind", F.col("to").alias("host"), (DAMPING * F.col("share") * F.col("amount")).alias("amount"), F.lit(0.0).alias("before"))
         added = start.select("kind", "host", ((1 - DAMPING) * F.col("seed")).alias("amount"), F.lit(0.0).alias("before"))
         before = rank.select("kind", "host", F.lit(0.0).alias("amount"), F.col("amount").alias("before"))

@@ -38,6 +38,7 @@ _ASIDE_LABEL = re.compile(
     r"notices?|alert|cookies?|consent|gdpr|popup|modal|overlay|newsletter|subscribe|signup|login|search|share|sharing|social|related|recommend\w*|comments?|commentlist|disqus|repl(?:y|ies)|respond|discussion|contentinfo)"
 )
 _MAIN = frozenset({"article", "main"})
+_HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 #: Elements that may lie around the whole article although they are listed above.
 _AROUND = frozenset("form dialog fieldset".split())
 _APART = _ASIDE - _AROUND
@@ -204,7 +205,8 @@ def main_text(page: str, marked: bool, template: set[tuple[str, str]]) -> str:
     """The blocks of the article, joined by empty lines.
 
     Where the host marks articles and the page has one, only text inside counts. Elsewhere all text
-    of the body does, but for blocks that are nothing but links. Template texts never count.
+    of the body does, but for blocks that are nothing but links. Template texts never count, except
+    headings of an article: a daily report is called the same every day.
     """
     blocks: list[tuple[bool, str]] = []
     words: list[str] = []
@@ -229,7 +231,8 @@ def main_text(page: str, marked: bool, template: set[tuple[str, str]]) -> str:
             continue
         elements = path.split("/")
         now = not _MAIN.isdisjoint(elements)
-        if template and (f"#{path}", str(zlib.crc32(" ".join(text.split()).encode()))) in template:
+        heading = now and not _HEADINGS.isdisjoint(elements)
+        if template and not heading and (f"#{path}", str(zlib.crc32(" ".join(text.split()).encode()))) in template:
             continue
         linked = "a" in elements and (linked or not "".join(words).strip())
         inside = now

@@ -263,3 +263,43 @@ def test_passages_that_differ_in_one_word_stay(spark):
     texts = [" ".join([*same[:20], word, *same[20:]]) for word in ("item77793", "item379522")]
     rows = repeats.cut_repeats(spark.createDataFrame(list(enumerate(texts)), DOCS), 35).collect()
     assert [r["n_removed"] for r in rows] == [0, 0]
+
+
+def test_short_benchmark_items_are_found(spark):
+    items = [(1, "alpha"), (2, "one two"), (3, "a1 b1 c1 d1 e1"), (4, "q1 q2 q3 q4 q5 q6"), (5, "...")]
+    texts = ["x Alpha, y", "one two", "one three two", "z a1 b1 other d1 e1 z", "a1 other d1 e1", "q1 q2 q3 new q5 q6", "q1 q2 x q4 y q6", ""]
+    found = decontaminate.find_leaks(spark.createDataFrame(list(enumerate(texts)), DOCS), spark.createDataFrame(items, "item_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == {(0, 1, 0), (1, 2, 0), (3, 3, 1), (5, 4, 1)}
+
+
+def test_headings_stay_though_all_pages_share_them(spark):
+    page = "<article><h1>Daily <b>report</b></h1><p>Text {n}</p><div>Buy now</div></article>"
+    pages = [(n, "http://a.com/", page.replace("{n}", str(n))) for n in range(4)]
+    got = {r["page_id"]: r["text"] for r in wrappers.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {n: f"Daily report\n\nText {n}" for n in range(4)}
+
+
+def test_trust_spreads_until_settled(spark):
+    import numpy as np
+
+    n = 40
+    chain = [(f"h{i}", f"h{i + 1}", 1 + i % 3) for i in range(n - 1)] + [(f"h{i}", f"h{i}", 1) for i in range(n)]
+    links = spark.createDataFrame(chain, "source string, target string, links long")
+    seeds = spark.createDataFrame([("h0", 5.0, 0.0), (f"h{n - 1}", 0.0, 2.0)], "host string, trust double, distrust double")
+    counts = np.zeros((n, n))
+    for a, b, k in chain:
+        counts[int(a[1:]), int(b[1:])] += k
+    solve = lambda m, seed: np.linalg.solve(np.eye(n) - url_filter.DAMPING * (m / m.sum(1, keepdims=True)).T, (1 - url_filter.DAMPING) * seed)
+    want = solve(counts, np.eye(n)[0] * 5), solve(counts.T, np.eye(n)[-1] * 2)
+    got = {r["host"]: r for r in url_filter.propagate(links, seeds).collect()}
+    assert max(abs(got[f"h{i}"][kind] - amounts[i]) for kind, amounts in zip(("trust", "distrust"), want) for i in range(n)) < 0.005
+    pages = spark.createDataFrame([("a.com", "<a href='//B.com/x'> <a href=http://c.com> <a href='/d.com'>")], "host string, html string")
+    assert {r["target"] for r in url_filter.host_links(pages).collect()} == {"a.com", "b.com", "c.com"}
+
+
+def test_columns_of_the_same_names_are_replaced(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    frame = spark.createDataFrame([(1, "a b")], DOCS).selectExpr("*", "'x' as score", "'x' as decoded")
+    scored = toxicity.score_toxicity(frame, toxicity.train(["a"], [0]))
+    assert 0 <= scored.first()["score"] < 0.5
+    assert bytes(byte_bpe.decode_tokens(byte_bpe.encode_documents(frame, path, PATTERN), path, PATTERN).first()["decoded"]) == b"a b"
