@@ -24,11 +24,11 @@ DIMENSIONS = 4
 BATCH = 64
 STEPS = 1000
 LEARNING_RATE = 0.05
-DECAY = 0.02
-#: Insults are a few words in a hundred; this brings their share of a mean near one.
-SCALE = 50.0
+DECAY = 0.05
+#: Insults are a few words in a hundred; this brings their share of a mean towards one.
+SCALE = 25.0
 #: An n-gram gets a vector if so many toxic texts have it, so many standard deviations above chance.
-MIN_TOXIC_TEXTS, MIN_SURPRISE = 4, 6.0
+MIN_TOXIC_TEXTS, MIN_SURPRISE = 4, 4.5
 #: At most so many labelled documents are learnt from, drawn by a hash of their id.
 TRAINING_ROWS = 8000
 
