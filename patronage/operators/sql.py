@@ -15,7 +15,7 @@ text handling of our own is ``split_statements``, which finds top-level semicolo
 valid statements can be told from a syntax error. This is a guard against accidental writes,
 not a sandbox: a query can still read any path Spark can.
 
-Spark plans SQL on the driver, so the distinct texts (not the data) are brought there; each
+Spark plans SQL on the driver, so the distinct texts (not the data) pass through it in blocks; each
 accepted query then runs as an ordinary distributed job, and outcomes are joined back to the
 requests by text, so a text submitted many times runs once and always gets the same outcome.
 """
@@ -23,17 +23,23 @@ requests by text, so a text submitted many times runs once and always gets the s
 from __future__ import annotations
 
 import re
+import uuid
 from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from patronage.sources.store import materialize, shared_root
+
 # Functions that call into the JVM by reflection and can have side effects.
 REFLECTIVE_FUNCTIONS = ("reflect", "java_method", "try_reflect")
 _REFLECTIVE = re.compile(r"'(?:" + "|".join(REFLECTIVE_FUNCTIONS) + r")\(", re.IGNORECASE)
 # Requests judged at the same time; each accepted query is a distributed job of its own.
 CONCURRENT_REQUESTS = 8
+# Distinct texts brought to the driver at a time.
+REQUESTS_PER_BLOCK = 1000
 # Parsed plan nodes that write although they are not commands.
 _WRITE_NODES = ("InsertIntoStatement",)
 
@@ -186,6 +192,21 @@ def fingerprint(df: DataFrame) -> tuple:
     return (row["n"], row["h"])
 
 
+def _outcomes(spark: SparkSession, texts: DataFrame) -> DataFrame:
+    """Judge all ``texts`` and store the outcomes, a block at a time: only a block is ever in memory.
+
+    The texts of a block are judged from a few threads at once; Spark runs their jobs side by side.
+    """
+    path = f"{shared_root(spark)}/patronage/sql-outcomes-{uuid.uuid4().hex}"
+    spark.createDataFrame([], OUTCOME_SCHEMA).write.parquet(path)
+    rows = materialize(texts).toLocalIterator()
+    with ThreadPoolExecutor(max_workers=CONCURRENT_REQUESTS) as pool:
+        while block := [r["sql_text"] for r in islice(rows, REQUESTS_PER_BLOCK)]:
+            judged = list(pool.map(lambda t: (t, *judge(spark, t)), block))
+            spark.createDataFrame(judged, OUTCOME_SCHEMA).write.mode("append").parquet(path)
+    return spark.read.schema(OUTCOME_SCHEMA).parquet(path)
+
+
 def answer_requests(spark: SparkSession, requests: DataFrame, views: dict[str, DataFrame]) -> DataFrame:
     """Register ``views`` and judge every request; returns request_id, status, row_count, message.
 
@@ -195,14 +216,10 @@ def answer_requests(spark: SparkSession, requests: DataFrame, views: dict[str, D
         df.createOrReplaceTempView(name)
     before = {name: fingerprint(df) for name, df in views.items()}
     tables_before = sorted(t.name for t in spark.catalog.listTables())
-    texts = [r["sql_text"] for r in requests.select("sql_text").distinct().collect()]
-    # texts are judged from a few driver threads at once; Spark runs their jobs side by side
-    with ThreadPoolExecutor(max_workers=CONCURRENT_REQUESTS) as pool:
-        outcomes = list(pool.map(lambda t: (t, *judge(spark, t)), texts))
+    result = _outcomes(spark, requests.select("sql_text").distinct())
     after = {name: fingerprint(spark.table(name)) for name in views}
     if after != before or sorted(t.name for t in spark.catalog.listTables()) != tables_before:
         raise RuntimeError("a request changed a registered table")
-    result = spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
     return requests.select("request_id", "sql_text").join(result, "sql_text", "left").select(
         "request_id", "status", "row_count", "message"
     )

@@ -69,7 +69,9 @@ def publish_order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse.for_input(spark, data_dir, "orders")
     # at most categories x 18 segments x periods rows: one cached partition is enough
     s = refresh_segment_summary(spark, data_dir, wh).coalesce(1).cache()
-    return wh.replace(report.run_metrics(s), "metrics")
+    published = wh.replace(report.run_metrics(s), "metrics")
+    s.unpersist()
+    return published
 
 
 def returning_buyer_share(spark: SparkSession, data_dir: str, period_end: dt.date = CURRENT) -> DataFrame:

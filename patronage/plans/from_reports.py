@@ -134,7 +134,9 @@ def publish_metric_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     # the summary has at most categories x 18 segments x periods rows whatever the order volume,
     # so one cached partition serves the sixteen small aggregates with the least overhead
     s = stored_summary(spark, data_dir, wh).coalesce(1).cache()
-    return wh.replace(report.run_metrics(s), "metrics")
+    published = wh.replace(report.run_metrics(s), "metrics")
+    s.unpersist()
+    return published
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

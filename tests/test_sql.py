@@ -61,6 +61,14 @@ def test_request_outcomes(spark):
     assert spark.table("segment_summary").count() == 1
 
 
+def test_requests_are_judged_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(sql, "REQUESTS_PER_BLOCK", 2)
+    req = spark.createDataFrame([(i, f"select {i % 5}") for i in range(9)] + [(9, "selec")], "request_id long, sql_text string")
+    got = {r["request_id"]: r["status"] for r in sql.answer_requests(spark, req, _views(spark)).collect()}
+    assert got == {i: "ok" for i in range(9)} | {9: "invalid"}
+    assert sql.answer_requests(spark, req.limit(0), _views(spark)).count() == 0
+
+
 def test_run_sql_refuses_writes(spark):
     for name, df in _views(spark).items():
         df.createOrReplaceTempView(name)
