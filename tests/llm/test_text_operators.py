@@ -303,3 +303,35 @@ def test_columns_of_the_same_names_are_replaced(spark):
     scored = toxicity.score_toxicity(frame, toxicity.train(["a"], [0]))
     assert 0 <= scored.first()["score"] < 0.5
     assert bytes(byte_bpe.decode_tokens(byte_bpe.encode_documents(frame, path, PATTERN), path, PATTERN).first()["decoded"]) == b"a b"
+
+
+def least_edits(item, text):
+    """Fewest edits that turn ``item`` into a run of words of ``text``, cell by cell."""
+    row = [0] * (len(text) + 1)
+    for i, word in enumerate(item, 1):
+        last, row = row, [i]
+        for j, other in enumerate(text):
+            row.append(min(last[j] + (word != other), last[j + 1] + 1, row[j] + 1))
+    return min(row)
+
+
+def test_benchmark_items_are_found_as_by_comparing_all_pairs(spark):
+    rng = random.Random(3)
+    words = [f"k{i}" for i in range(150)]
+    items = [rng.choices(words, k=rng.choice([3, 5, 7, 9, 10, 14, 25, 40])) for _ in range(48)]
+    texts = [rng.choices(words, k=5), ["the"] * 30]
+    for n, item in enumerate(items):
+        changed = list(item)
+        # as many edits as an item of this size may have, and one more in every fourth text
+        for k in range(len(item) // 5 + (n % 4 == 3)):
+            at = rng.randrange(len(changed))
+            changed[at : at + rng.randint(0, 1)] = rng.choice([[], [f"new{k}"]])
+        texts.append(rng.choices(words, k=rng.choice([0, 20])) + changed + rng.choices(words, k=rng.choice([0, 20])))
+    pairs = {(d, i): least_edits(item, text) for d, text in enumerate(texts) for i, item in enumerate(items)}
+    want = {(d, i, edits) for (d, i), edits in pairs.items() if edits <= len(items[i]) // 5}
+    docs, benchmark = ([(n, " ".join(t)) for n, t in enumerate(rows)] for rows in (texts, items))
+    found = decontaminate.find_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame(benchmark, "item_id long, text string"))
+    got = {tuple(r) for r in found.collect()}
+    # the search may miss a few changed items, but reports no false one
+    assert got <= want and len(got) >= 0.95 * len(want) and len(want) >= 36
+    assert {g for g in want if g[2] == 0} <= got
