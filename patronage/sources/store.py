@@ -8,7 +8,8 @@ A stored table is a folder of versions. Every write goes to a new folder of Parq
 small marker file, put in place last, names the folders that make up the table from then on. So a
 job that stops half-way changes nothing for readers, a job may read the table it replaces, and a
 DataFrame read earlier stays readable. Each table has one writer at a time. Old versions are kept
-until the folder is cleared between runs.
+until the folder is cleared between runs; a job that rewrites a table often deletes those of its own
+with ``drop_superseded``.
 """
 
 from __future__ import annotations
@@ -63,6 +64,9 @@ class _Files:
         finally:
             stream.close()
 
+    def delete(self, name: str) -> None:
+        self.fs.delete(self._path(name), True)
+
     def publish(self, name: str, text: str) -> None:
         """Write a file that is either absent or whole."""
         draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
@@ -79,6 +83,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, set[str]] = {}
 
     @classmethod
     def for_input(cls, spark: SparkSession, data_dir: str, namespace: str = "tables") -> Warehouse:
@@ -129,6 +134,7 @@ class Warehouse:
         writer = df.write.partitionBy(partition_by) if partition_by else df.write
         writer.parquet(f"{self.path(name)}/{folder}")
         new = [f"{folder}/{n}" for n in files.names(folder) if "=" in n] if partition_by else [folder]
+        self._written.setdefault(name, set()).update(new)
         marker = {"folders": keep + new, "schema": df.schema.jsonValue()}
         files.publish(f"published/{(self.version(name) or 0) + 1:012d}.json", json.dumps(marker))
         return self._rows(name, marker["folders"], df.schema)
@@ -142,6 +148,20 @@ class Warehouse:
         folders = [] if version is None else marker["folders"]
         _Files(self.spark, self.path(name)).publish(f"published/{latest + 1:012d}.json", json.dumps(marker | {"folders": folders}))
 
+    def drop_superseded(self, name: str, keep: int = 2) -> None:
+        """Delete what this object wrote to a table and none of its latest ``keep`` versions holds.
+
+        Files that other objects or earlier runs wrote stay. DataFrames read from a dropped version
+        can't be read any more, so ``keep`` must cover the versions that readers still use.
+        """
+        latest, written = self.version(name) or 0, self._written.get(name, set())
+        used = {f for v in range(max(1, latest - keep + 1), latest + 1) for f in self._marker(name, v)["folders"]}
+        self._written[name] = written & used
+        partly_used = {f.split("/")[0] for f in self._written[name]}
+        files = _Files(self.spark, self.path(name))
+        for folder in {f if f.split("/")[0] in partly_used else f.split("/")[0] for f in written - used}:
+            files.delete(folder)
+
     def replace(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
         """Write ``df`` as the whole table, replacing earlier rows and schema; return the stored rows."""
         return self._publish(df, name, partition_by, [])

@@ -56,8 +56,13 @@ def run_report_stream(
 ) -> None:
     """Load the report files arriving under ``source``; by default until none are left."""
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        load_batch(batch, batch_id, warehouse)
+        warehouse.drop_superseded(SUMMARY_TABLE)
+
     query = (
-        stream.writeStream.foreachBatch(lambda batch, batch_id: load_batch(batch, batch_id, warehouse))
+        stream.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()

@@ -125,5 +125,7 @@ def restate(
         "lines_before timestamp_ntz, headers_before timestamp_ntz, last_loaded_at timestamp_ntz, last_updated_at timestamp_ntz, versions map<string,bigint>",
     )
     warehouse.replace(progress, PROGRESS)
+    for name in (*TABLES, PROGRESS):
+        warehouse.drop_superseded(name)
     out = table.read()
     return out.select(*SUMMARY_COLUMNS) if out is not None else spark.createDataFrame([], SUMMARY_SCHEMA)

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+from urllib.parse import urlparse
 
 import pytest
 
@@ -57,3 +59,16 @@ def test_upserts_touch_only_the_named_partitions(spark, warehouse):
     assert len(rows(t.read())) == 3
     warehouse.restore("t", None)
     assert rows(t.read()) == []
+
+
+def test_only_own_superseded_files_are_dropped(spark, warehouse):
+    other = Warehouse(spark, warehouse.root)
+    other.replace(table(spark, (1, DAYS[0], 1), (2, DAYS[1], 2)), "t", partition_by="day")
+    theirs = set(other.read("t").inputFiles())
+    mine = [set(warehouse.replace_partitions(table(spark, (1, DAYS[0], n)), "t", "day", DAYS[:1]).inputFiles()) - theirs for n in range(5)]
+    previous = warehouse.try_read("t", 5)
+    warehouse.drop_superseded("t")
+    files = {urlparse(f).path for written in mine for f in written}
+    assert len(files) == 5 and sum(os.path.exists(f) for f in files) == 2
+    assert rows(warehouse.read("t")) == [(1, DAYS[0], 4), (2, DAYS[1], 2)] and rows(previous)[0] == (1, DAYS[0], 3)
+    assert rows(other.try_read("t", 1)) == [(1, DAYS[0], 1), (2, DAYS[1], 2)]

@@ -150,3 +150,22 @@ def test_lines_may_arrive_before_any_header(spark, small_dir):
     fact_stream.apply_arrivals(lines.limit(0), headers, t.product_catalog, stores, 1)
     want = build_order_facts(lines, headers, t.product_catalog)
     assert _rows(fact_stream.read_facts(stores.warehouse), want.columns) == _rows(want, want.columns)
+
+
+def test_a_late_header_leaves_the_files_of_other_months(spark, warehouse):
+    schema = "order_id bigint, cust_no string, order_ts timestamp_ntz, updated_at timestamp_ntz"
+    at = lambda month, day=1: dt.datetime(2024, month, day)
+    table = header_stream.current_table(warehouse)
+    first = [(i, "a", at(1 + i % 3), at(4)) for i in range(30)] + [(40, "no time", None, at(4))]
+    header_stream.write_updates(header_stream.header_updates(spark.createDataFrame(first, schema)), table)
+    before = set(table.read().inputFiles())
+    # order 3 gets a new customer, order 6 also moves from January to February
+    late = [first[3], (3, "b", at(1), at(5)), first[6], (6, "b", at(2), at(5)), first[30], (40, "b", None, at(5))]
+    for _ in range(2):
+        header_stream.write_updates(header_stream.header_updates(spark.createDataFrame(late, schema)), table)
+    kept = before & set(table.read().inputFiles())
+    assert kept and kept == {f for f in before if "order_month=2024-03-01" in f}
+    got = {r["order_id"]: (r["cust_no"], r["order_ts"], r["versions"]) for r in header_stream.read_current_headers(warehouse).collect()}
+    assert header_stream.read_current_headers(warehouse).count() == len(got) == 31
+    changed = {3: ("b", at(1), 2), 6: ("b", at(2), 2), 40: ("b", None, 2)}
+    assert got == {i: (c, t, 1) for i, c, t, _ in first} | changed
