@@ -22,8 +22,6 @@ BAND_ROWS = 4
 PARITY_BITS = 1024
 #: Growth of the share of members that lead once single leaders link nothing more, out of all ``DRAWS``.
 GROWTH, DRAWS = 8, 1 << 30
-#: Buckets with more unconnected members than this are split by their members' rare shingles.
-BUCKET_MEMBERS = 64
 
 
 def _set_keys(sets: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -93,45 +91,13 @@ def _unsettled(members: DataFrame, found: DataFrame) -> DataFrame:
     return labelled.join(open_buckets, "bucket", "left_semi")
 
 
-def _by_rare_shingles(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``bucket`` and ``node``: smaller buckets in which all similar pairs of ``nodes`` still meet.
-
-    Sort two sets by how many nodes have each shingle, rare ones first. If they share ``percent`` per
-    cent, they cannot differ in the whole first part that is just longer than the rest of either set,
-    so every shingle of that part is a bucket. Texts alike only in what many texts share do not meet.
-    """
-    whole = sets.join(broadcast_numbers(nodes), "node", "left_semi")
-    counts = whole.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count(F.lit(1)).alias("nodes"))
-    # up to so many members a bucket is small anyway; at most one shingle in so many is left
-    common = stored(counts.where(F.col("nodes") > BUCKET_MEMBERS), "common-shingles")
-    each = whole.repartition("node").select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    ranked = each.join(broadcast_numbers(common), "shingle", "left").select("node", "n", F.struct(F.coalesce("nodes", F.lit(0)), "shingle").alias("ranked"))
-    ordered = ranked.groupBy("node", "n").agg(F.sort_array(F.collect_list("ranked")).alias("ranked"))
-    part = F.slice("ranked", F.lit(1), (F.floor((100 - percent) * F.col("n").cast("long") / 100) + 1).cast("int"))
-    return ordered.select(F.explode(part["shingle"]).alias("bucket"), "node")
-
-
-def _split_large_buckets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``members`` with every large bucket replaced by buckets of rare shingles."""
-    sizes = stored(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > BUCKET_MEMBERS).select("bucket"), "large-buckets")
-    if sizes.isEmpty():
-        return members
-    inside = stored(members.join(broadcast_numbers(sizes), "bucket", "left_semi").select("node", "n", "component").distinct(), "large-bucket-nodes")
-    split = stored(_by_rare_shingles(inside.select("node"), sets, percent).join(broadcast_numbers(inside), "node"), "rare-shingles")
-    open_buckets = split.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("bucket")
-    columns = ["bucket", "node", "n", "component"]
-    return members.join(broadcast_numbers(sizes), "bucket", "left_anti").select(columns).union(split.join(open_buckets, "bucket", "left_semi").select(columns))
-
-
 def _remaining_links(members: DataFrame, rows: DataFrame, sets: DataFrame, percent: int, links: DataFrame | None, found: DataFrame | None) -> DataFrame | None:
     """Compare all ``members`` of a bucket that are not connected yet; returns the components.
 
-    Large buckets are first split by rare shingles, so texts on one template are not compared all with all.
     A growing share of all members leads at a time, drawn by their keys, so that links found early
     spare later pairs, and each pair is met in one round only. Sets whose parity maps differ in more
     bits than similar sets have different shingles are not fetched; no similar pair is lost by that.
     """
-    members = stored(_split_large_buckets(stored(members.select("bucket", "node", "n", "component"), "unsettled-buckets"), sets, percent), "split-buckets")
     nodes = stored(members.select("node").distinct(), "unsettled-nodes")
     parities = rows.select("node", "parity").join(broadcast_numbers(nodes), "node", "left_semi").dropDuplicates(["node"])
     rest = stored(members.select("bucket", "node", "n", "component").join(parities, "node").withColumn("draw", F.pmod("node", F.lit(DRAWS))), "unsettled-members")

@@ -204,26 +204,6 @@ def test_near_duplicates_behind_larger_families_on_one_template_are_linked(spark
     assert got == [12 * family for family in range(6) for _ in range(12)] + [72, 72]
 
 
-def test_texts_that_share_only_a_template_meet_in_no_bucket(spark):
-    rng = random.Random(4)
-    template, own = list(range(60)), lambda k: [rng.randrange(1000, 10**9) for _ in range(k)]
-    sets = [(node, template + own(40)) for node in range(200)]
-    sets += [(200 + node, [*shingles[:91], *own(9)]) for node, shingles in sets[:30]]  # 91 of 109 in common
-    frame = spark.createDataFrame(sets, "node long, shingles array<long>").cache()
-    buckets = near_dedup._by_rare_shingles(frame.select("node"), frame, 80)
-    pairs = buckets.alias("a").join(buckets.alias("b"), "bucket").where("a.node < b.node").select("a.node", "b.node").distinct()
-    assert sorted(map(tuple, pairs.collect())) == [(node, 200 + node) for node in range(30)]
-
-
-def test_near_duplicates_among_many_texts_on_one_template(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "BUCKET_MEMBERS", 8)
-    body = " ".join(f"t{i}" for i in range(70))
-    texts = [f"{body} " + " ".join(f"o{n}_{i}" for i in range(30)) for n in range(150)]
-    texts += [text + " more" for text in texts[:20]]
-    got = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), DOCS), 4)
-    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == {i: i if i < 150 else i - 150 for i in range(170)}
-
-
 def test_changed_benchmark_passages_are_found(spark, none):
     rng = random.Random(9)
     words = [f"t{i}" for i in range(3000)]
