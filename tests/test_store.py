@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from patronage.sources.store import PartitionedTable, Warehouse
+from patronage.sources.store import AppendLog, PartitionedTable, Warehouse
 
 DAYS = [dt.date(2024, 1, 1), dt.date(2024, 2, 1)]
 
@@ -72,3 +72,11 @@ def test_only_own_superseded_files_are_dropped(spark, warehouse):
     assert len(files) == 5 and sum(os.path.exists(f) for f in files) == 2
     assert rows(warehouse.read("t")) == [(1, DAYS[0], 4), (2, DAYS[1], 2)] and rows(previous)[0] == (1, DAYS[0], 3)
     assert rows(other.try_read("t", 1)) == [(1, DAYS[0], 1), (2, DAYS[1], 2)]
+
+
+def test_a_write_puts_each_partition_into_one_file(spark, warehouse):
+    spread = spark.range(0, 400, 1, 8).selectExpr("id", "date_add(date'2024-01-01', cast(id % 2 as int)) AS day", "cast(id % 3 AS int) AS n")
+    assert len(warehouse.replace(spread, "t", partition_by="day").inputFiles()) == 2
+    log = AppendLog(warehouse, "log", "n")
+    log.append(spread, 1)
+    assert len(log.read(spread.schema).inputFiles()) == 3 and log.read(spread.schema).count() == 400
