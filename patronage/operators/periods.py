@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.calendar import check_period_ends, month_index, month_index_of, period_start
+from patronage.sources.store import hashed
 
 # Age horizons (in months) that some segment measures its orders up to; None is all history.
 HORIZONS: tuple[int | None, ...] = (0, 2, 5, 8, 11, 23, 35, None)
@@ -43,16 +44,12 @@ def customer_months(facts: DataFrame) -> DataFrame:
     multiplies the rows by the number of period ends, which adaptive execution cannot foresee
     when it sizes partitions from the (small) shuffle it has just seen.
     """
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        facts.groupBy("category", "customer_id", month_index("order_date").alias("month"))
-        .agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.sum("demand").alias("demand"),
-            F.sum("units").alias("units"),
-        )
-        .repartition(partitions, "category", "customer_id")
+    months = facts.groupBy("category", "customer_id", month_index("order_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("demand").alias("demand"),
+        F.sum("units").alias("units"),
     )
+    return hashed(months, "category", "customer_id")
 
 
 def _calendar(period_ends: Sequence[dt.date]):

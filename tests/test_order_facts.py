@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pandas as pd
+import pytest
 
 from patronage.operators import audit
 from patronage.sources.orders import build_order_facts, current_headers, order_facts_unflagged, shared_order_facts
@@ -145,3 +146,18 @@ def test_no_python_udf_and_one_scan_per_table(spark, small_dir):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     final = plan.split("Initial Plan")[0]
     assert final.count("order_lines.parquet") == 1 and final.count("order_headers.parquet") == 1
+
+
+@pytest.fixture
+def shuffled_joins(spark):
+    """Joins as on large tables, which are too big to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_order_lines_stay_spread_over_the_sessions_partitions(spark, small_dir, shuffled_joins):
+    t = Tables(spark, small_dir)
+    facts = order_facts_unflagged(t.order_lines, t.order_headers, t.product_catalog)
+    assert facts.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
