@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from patronage.operators import audit
-from patronage.sources.orders import build_order_facts, current_headers, order_facts_unflagged, shared_order_facts
+from patronage.sources.orders import build_order_facts, current_headers, order_facts_unflagged, shared_facts_unflagged, shared_order_facts
 from patronage.sources.tables import Tables
 
 TS = dt.datetime
@@ -161,3 +161,11 @@ def test_order_lines_stay_spread_over_the_sessions_partitions(spark, small_dir,
     t = Tables(spark, small_dir)
     facts = order_facts_unflagged(t.order_lines, t.order_headers, t.product_catalog)
     assert facts.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_shared_lines_are_hashed_into_the_sessions_partitions(spark, small_dir, shuffled_joins):
+    t = Tables(spark, small_dir)
+    joined = shared_facts_unflagged(t.lineitem, t.orders, t.part)
+    joined.collect()
+    plan = joined._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "REPARTITION_BY_NUM" in plan
