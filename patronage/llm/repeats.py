@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,9 @@ AUTOMATON_RUNS = 4096
 #: Windows of one anchor that a task compares at once; those of larger groups meet by their own hashes.
 GROUP_WINDOWS = 1 << 15
 
+#: Bits that mark each anchor found more than once, and all of them at most (32 MB).
+ANCHOR_BITS, MOST_BITS = 16, 1 << 28
+
 _RUNS = {"anchor": "long", "places": "int", "windows": "int", "key": "long", "start": "int", "again": "boolean", "words": "array<long>"}
 
 
@@ -35,13 +39,34 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(out, np.concatenate([out[rest:], np.full(min(rest, len(out)), out.max(initial=0))])) if rest else out
 
 
-def _runs(texts: DataFrame, window: int, *columns: str) -> DataFrame:
+def _marks(anchors: DataFrame) -> Broadcast:
+    """One bit for each of ``anchors``, at the place that its lowest bits name, for every task.
+
+    Its size is bounded however many anchors there are. Others may share a bit, so what a bit marks
+    may have to be told apart later.
+    """
+    bits = min(1 << (ANCHOR_BITS * anchors.count()).bit_length(), MOST_BITS)
+    place = F.col("anchor").bitwiseAND(F.lit(max(bits, 64) - 1))
+    found = anchors.groupBy((place / 64).cast("int").alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(anchor & 63 as int)))").alias("marks")).toArrow()
+    marks = np.zeros(max(bits // 64, 1), np.uint64)
+    marks[found.column("at").to_numpy()] = found.column("marks").to_numpy().view(np.uint64)
+    return anchors.sparkSession.sparkContext.broadcast(marks)
+
+
+def _marked(marks: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    """Which of ``anchors`` have their bit in ``marks``."""
+    at = (anchors >> np.uint64(6)) & np.uint64(len(marks) - 1)
+    return (marks[at] >> (anchors & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _runs(texts: DataFrame, window: int, *columns: str, marks: Broadcast | None = None) -> DataFrame:
     """All windows of each text, as runs of neighbours that share an anchor.
 
     A window's anchor is the least hash among its phrases, so equal windows have equal anchors,
     and neighbouring windows mostly share theirs. ``words`` are the hashes of a run's words. Texts
     that recur within a task's batch are taken once and marked ``again``. ``places`` is 2 where a
-    window of the run is known to recur, else 1; ``windows`` is their number.
+    window of the run is known to recur, else 1; ``windows`` is their number. With ``marks``, runs
+    whose anchor has no bit there are left out.
     """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,19 +79,23 @@ def _runs(texts: DataFrame, window: int, *columns: str) -> DataFrame:
             row = np.repeat(np.arange(len(keys)), np.diff(words.first))[at]
             anchor = _sliding_least(words.windows(PHRASE_WORDS), window - PHRASE_WORDS + 1)[at]
             begins = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (anchor[1:] != anchor[:-1])]))
+            sizes = np.diff(np.append(begins, len(at)))
+            wanted = np.ones(len(begins), bool) if marks is None else _marked(marks.value, anchor[begins])
+            if not wanted.any():
+                continue
             again = counts[row[begins]] > 1
-            found = {"anchor": pa.array(anchor[begins].view(np.int64)), "key": pa.array(keys[row[begins]]), "again": pa.array(again)}
+            found = {"anchor": pa.array(anchor[begins][wanted].view(np.int64)), "key": pa.array(keys[row[begins]][wanted]), "again": pa.array(again[wanted])}
             if "places" in columns:
                 hashes = words.windows(window)[at]
                 order = np.argsort(hashes)
                 same = hashes[order][1:] == hashes[order][:-1]
                 repeated = np.zeros(len(at), bool)
                 repeated[order[1:][same]] = True
-                found["places"] = pa.array((1 + (again | np.logical_or.reduceat(repeated, begins))).astype(np.int32))
+                found["places"] = pa.array((1 + (again | np.logical_or.reduceat(repeated, begins)))[wanted].astype(np.int32))
             if "windows" in columns:
-                found["windows"] = pa.array(np.diff(np.append(begins, len(at))).astype(np.int32))
+                found["windows"] = pa.array(sizes[wanted].astype(np.int32))
             if "words" in columns:
-                sizes = np.diff(np.append(begins, len(at))) + window - 1
+                begins, sizes = begins[wanted], sizes[wanted] + window - 1
                 ends = np.cumsum(sizes)
                 inside = np.arange(ends[-1]) + np.repeat(at[begins] - ends + sizes, sizes)
                 codes = words.hashes[inside].view(np.int64)
@@ -160,8 +189,8 @@ def cut_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
 
     Only runs whose anchor occurs more than once are compared. They meet by anchor, and each task
     locates its passages with automata of its own, so every part of a text passes one automaton
-    however large the corpus is. Anchors found once are dropped before, by a broadcast if the
-    others are few. A phrase that very many documents hold in different surroundings anchors too many
+    however large the corpus is. Runs of anchors found once are dropped where they are made, by a
+    table of bits; the few that share a bit with others meet no equal window. A phrase that very many documents hold in different surroundings anchors too many
     windows for one task: these are counted by their own hashes, and only recurring ones are kept.
     """
     if window <= PHRASE_WORDS:
@@ -171,13 +200,13 @@ def cut_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     texts = keyed.select("key", "text")
     found = _runs(texts, window, "anchor", "places", "windows").groupBy("anchor").agg(F.sum("places").alias("n"), F.sum("windows").alias("windows"))
     anchors = stored(found.where("n > 1").select("anchor", "windows"), "anchors")
-    runs = _runs(texts, window, "anchor", "key", "start", "again", "words")
-    small = anchors.where(F.col("windows") <= GROUP_WINDOWS).select("anchor")
-    shared = runs.join(broadcast_numbers(small), "anchor", "left_semi").repartition("anchor").sortWithinPartitions("anchor")
+    runs = _runs(texts, window, "anchor", "key", "start", "again", "words", marks=_marks(anchors))
+    # so few that each fills a task: no more than one for GROUP_WINDOWS windows of the corpus
+    large = F.broadcast(anchors.where(F.col("windows") > GROUP_WINDOWS).select("anchor"))
+    shared = runs.join(large, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
     places = shared.mapInArrow(lambda batches: _recurring(batches, window), "key long, first long, last long")
-    large = anchors.where(F.col("windows") > GROUP_WINDOWS).select("anchor")
     if not large.isEmpty():
-        windows = stored(_single_windows(runs.join(broadcast_numbers(large), "anchor", "left_semi"), window), "windows")
+        windows = stored(_single_windows(runs.join(large, "anchor", "left_semi"), window), "windows")
         recurring = stored(windows.groupBy("window").agg(F.sum("places").alias("n")).where("n > 1").select("window"), "recurring-windows")
         places = places.union(windows.join(broadcast_numbers(recurring), "window", "left_semi").select("key", "first", F.col("first").alias("last")))
     places = places.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("places"))

@@ -265,6 +265,18 @@ def test_passages_that_differ_in_one_word_stay(spark):
     assert [r["n_removed"] for r in rows] == [0, 0]
 
 
+def test_runs_of_unshared_anchors_are_dropped_before_any_join(spark):
+    passage = " ".join(f"p{i}" for i in range(40))
+    texts = [" ".join(f"d{d}_{i}" for i in range(200)) for d in range(50)] + [passage + " x", "y " + passage]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "key long, text string")
+    runs = repeats._runs(rows, 35, "anchor", "key")
+    shared = runs.groupBy("anchor").count().where("count > 1").select("anchor").cache()
+    left = repeats._runs(rows, 35, "anchor", "key", marks=repeats._marks(shared))
+    want = {tuple(r) for r in runs.join(shared, "anchor").collect()}
+    got = {tuple(r) for r in left.collect()}
+    assert want and want <= got and len(got) < len(want) + runs.count() / 4
+
+
 def test_short_benchmark_items_are_found(spark):
     items = [(1, "alpha"), (2, "one two"), (3, "a1 b1 c1 d1 e1"), (4, "q1 q2 q3 q4 q5 q6"), (5, "...")]
     texts = ["x Alpha, y", "one two", "one three two", "z a1 b1 other d1 e1 z", "a1 other d1 e1", "q1 q2 q3 new q5 q6", "q1 q2 x q4 y q6", ""]
