@@ -5,9 +5,11 @@ from decimal import Decimal
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from patronage.operators import audit
-from patronage.sources.orders import build_order_facts, current_headers, order_facts_unflagged, shared_facts_unflagged, shared_order_facts
+from patronage.sources import store
+from patronage.sources.orders import build_order_facts, current_headers, kept_lines, order_facts_unflagged, shared_facts_unflagged, shared_order_facts
 from patronage.sources.tables import Tables
 
 TS = dt.datetime
@@ -169,3 +171,12 @@ def test_shared_lines_are_hashed_into_the_sessions_partitions(spark, small_dir,
     joined.collect()
     plan = joined._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert "REPARTITION_BY_NUM" in plan
+
+
+def test_more_lines_mean_more_partitions_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(store, "TASK_ROWS", 100, raising=False)
+    _, headers, catalog = _tables(spark)
+    lines = spark.range(4000).selectExpr("id AS line_id", "id AS order_id", "'A-1' AS sku", "1 AS units", "CAST(1 AS decimal(18,2)) AS demand")
+    headers = headers.where("order_id = 10").select("cust_no", "order_ts", "updated_at").crossJoin(spark.range(4000).toDF("order_id"))
+    sizes = [r["count"] for r in kept_lines(lines, headers, catalog).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 200
