@@ -30,6 +30,8 @@ FREQUENT = 1000
 ROUNDS = 20
 #: Bytes of text in a chunk, unless a single document is longer.
 CHUNK_BYTES = 4 << 20
+#: Bytes of text whose words are hashed at a time, which takes some forty times as much memory.
+HASHED_BYTES = 1 << 19
 #: Class pairs are trusted over single classes once the first has been seen about so often.
 PRIOR = 20.0
 
@@ -42,17 +44,23 @@ CHUNK = "doc_ids array<long>, held_out array<boolean>, sizes array<int>, n_words
 DOCUMENT = "doc_id long, held_out boolean, n_tokens long, n_known long, plus_one double, emitted double, classes binary"
 
 
+def _hashed_words(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words of a chunk's texts, and how many each text has."""
+    found = [split(few.column("text"), fold_case=True) for few in slices(iter([part]), "text", HASHED_BYTES)]
+    return np.concatenate([f.hashes for f in found]), np.concatenate([np.diff(f.first) for f in found])
+
+
 def _encoded(docs: DataFrame) -> DataFrame:
     """Chunks of documents: each token is the place of its word in the chunk's dictionary."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", CHUNK_BYTES):
-            found = split(part.column("text"), fold_case=True)
-            sizes = np.diff(found.first) + 1
+            found, n_words = _hashed_words(part)
+            sizes = n_words + 1
             hashes = np.full(sizes.sum(), END)
             is_word = np.ones(len(hashes), bool)
             is_word[np.cumsum(sizes) - 1] = False
-            hashes[is_word] = found.hashes
+            hashes[is_word] = found
             words, tokens, counts = np.unique(hashes, return_inverse=True, return_counts=True)
             order = np.argsort(-counts, kind="stable")  # frequent words get small numbers, which pack better
             place = np.empty(len(order), np.uint32)

@@ -8,8 +8,10 @@ from __future__ import annotations
 import collections
 import math
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from patronage.llm import class_ngrams as lm
@@ -38,6 +40,16 @@ def test_counts_and_base_scores_equal_brute_force(spark):
     assert all(math.isfinite(r["score"]) and r["score"] < 0 for r in got)
 
 
+def test_memory_of_a_chunk():
+    texts = pa.RecordBatch.from_pydict({"doc_id": range(4000), "held_out": [False] * 4000, "text": ["some words " * 95] * 4000})
+    tracemalloc.start()
+    hashes, sizes = lm._hashed_words(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sizes.tolist() == [190] * 4000 and len(set(hashes.tolist())) == 2
+    assert peak < 64 << 20  # hashing the four megabytes at once takes some 170
+
+
 def test_classes_make_unseen_texts_likelier(spark):
     rows = list(enumerate(sentences(600)))
     got = lm.class_scores(spark.createDataFrame(rows, DOCS), F.col("doc_id") % 5 == 0).where("held_out").agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
