@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.numeric import pct
-from patronage.sources.store import materialize
+from patronage.sources.store import hashed, materialize
 
 #: A group of products counts if it is in at least so many orders, and in one of so many.
 LEAST_ORDERS, ORDERS_PER_GROUP = 5, 20_000
@@ -31,8 +31,9 @@ def products_bought_together(lines: DataFrame) -> DataFrame:
     An order's products are its distinct SKUs. Groups of any size count if enough orders hold them;
     each group of k products gives k rows. FP-growth divides the orders by their rarer products, so
     a product in a tenth of all orders adds to many small trees instead of gathering them in one.
+    There are as many parts as the orders have partitions, so more orders mean more trees, not larger ones.
     """
-    baskets = materialize(lines.groupBy("order_id").agg(F.collect_set("sku").alias("items")))
+    baskets = materialize(hashed(lines, "order_id", rows=lines.count()).groupBy("order_id").agg(F.collect_set("sku").alias("items")))
     total = baskets.count()
     share = _least_share(total, LEAST_ORDERS, ORDERS_PER_GROUP)
     found = FPGrowth(itemsCol="items", minSupport=share or 1.0).fit(baskets if share else baskets.limit(0)).freqItemsets

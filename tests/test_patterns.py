@@ -9,6 +9,7 @@ import random
 import pytest
 
 from patronage.operators import patterns
+from patronage.sources import store
 
 from helpers import facts_df
 
@@ -31,6 +32,21 @@ def test_rules_equal_enumeration(spark):
     assert got == want and max(len(k[0]) for k in want) >= 3
 
 
+def test_more_orders_mean_more_trees_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(store, "TASK_ROWS", 20)
+    parts = []
+
+    class Watched(patterns.FPGrowth):
+        def fit(self, baskets):
+            parts.append(baskets.rdd.getNumPartitions())
+            return super().fit(baskets)
+
+    monkeypatch.setattr(patterns, "FPGrowth", Watched)
+    lines = spark.createDataFrame([(i, s) for i in range(200) for s in "ab"], "order_id long, sku string")
+    assert patterns.products_bought_together(lines).count() == 2
+    assert parts == [20]
+
+
 def test_paths_equal_enumeration(spark):
     rng = random.Random(9)
     day = lambda: dt.date(2022, 1, 1) + dt.timedelta(rng.randrange(12))
