@@ -29,10 +29,10 @@ def approx_active_buyers(facts: DataFrame, period_ends: Sequence[dt.date] = OCTO
     )
 
 
-def aov_quartile_edges(facts: DataFrame, period_end: dt.date = CURRENT, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+def aov_quartile_edges(facts: DataFrame, period_end: dt.date = CURRENT, accuracy: int = QUANTILE_ACCURACY, rows: int = 0) -> DataFrame:
     """Estimated quartiles of the buyers' average order value per category, for choosing band
     edges from the data. Buyers are those of the rolling year to ``period_end``."""
-    buyers = year_buyers(facts, [period_end]).select(
+    buyers = year_buyers(facts, [period_end], rows).select(
         "category", (F.col("demand_11").cast("double") / F.col("orders_11")).alias("aov")
     )
     q = buyers.groupBy("category").agg(F.percentile_approx("aov", [0.25, 0.5, 0.75], accuracy).alias("q"))

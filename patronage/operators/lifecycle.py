@@ -42,13 +42,13 @@ def _year_before(p: dt.date) -> dt.date:
     return month_end(p.year - 1, p.month)
 
 
-def segment_transitions(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS[1:]) -> DataFrame:
+def segment_transitions(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS[1:], rows: int = 0) -> DataFrame:
     """Customers per (category, period_end, from_state, to_state), comparing each period end
     with the same month end a year earlier. Customers who are prospects at both ends are not
-    counted."""
+    counted. ``rows`` is at least the number of facts, as in ``periods.customer_months``."""
     ends = check_period_ends(period_ends)
     calendar = sorted(set(ends) | {_year_before(p) for p in ends})
-    base = customer_periods(facts, calendar, horizons=()).select(
+    base = customer_periods(facts, calendar, horizons=(), rows=rows).select(
         "category", "customer_id", "period_end", lifecycle_state(F.col("last_age"), F.col("first_age")).alias("state")
     )
     # look the state of a year earlier up among the customer's own periods; without one the

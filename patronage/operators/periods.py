@@ -5,7 +5,8 @@ Plan:
 1. Reduce facts to (category, customer, month). Spark aggregates partially in each map task,
    so even a customer holding a third of all orders sends at most one row per month per task.
 2. Hash the monthly rows on (category, customer). This second shuffle moves only the reduced
-   rows (a customer has at most one per month of history), and both later steps reuse it.
+   rows (a customer has at most one per month of history), and both later steps reuse it. Its
+   partitions grow in number with the order lines, so that a task's memory does not.
 3. Fan each monthly row out to the period ends at or after its month, as a generator over a
    literal array (no join), and compute the age in months.
 4. Aggregate per (category, customer, period end) inside the same partitions: least and
@@ -36,20 +37,21 @@ def horizon_name(h: int | None) -> str:
     return "all" if h is None else str(h)
 
 
-def customer_months(facts: DataFrame) -> DataFrame:
+def customer_months(facts: DataFrame, rows: int = 0) -> DataFrame:
     """Per (category, customer_id, month): orders, demand and units.
 
     The result is hash-partitioned on (category, customer_id) for the per-customer steps, into
-    the session's number of shuffle partitions. The count is fixed on purpose: the next stage
+    the session's number of shuffle partitions or more. The count is fixed on purpose: the next stage
     multiplies the rows by the number of period ends, which adaptive execution cannot foresee
-    when it sizes partitions from the (small) shuffle it has just seen.
+    when it sizes partitions from the (small) shuffle it has just seen. ``rows``, at least the
+    number of facts, raises it where that is too few for them.
     """
     months = facts.groupBy("category", "customer_id", month_index("order_date").alias("month")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("demand").alias("demand"),
         F.sum("units").alias("units"),
     )
-    return hashed(months, "category", "customer_id")
+    return hashed(months, "category", "customer_id", rows=rows)
 
 
 def _calendar(period_ends: Sequence[dt.date]):
@@ -81,15 +83,16 @@ def tag_periods(df: DataFrame, month_col: str, period_ends: Sequence[dt.date], m
     )
 
 
-def customer_periods(facts: DataFrame, period_ends: Sequence[dt.date], horizons: Iterable[int | None] = HORIZONS) -> DataFrame:
+def customer_periods(facts: DataFrame, period_ends: Sequence[dt.date], horizons: Iterable[int | None] = HORIZONS, rows: int = 0) -> DataFrame:
     """One row per (category, customer_id, period_end) with any fact at or before the period.
 
     Columns: ``last_age`` and ``first_age`` (least and greatest age), ``prev_age`` (least age
     of 12 or more, NULL if none), ``first_orders_11`` (1 if the customer's first fact is aged
     0-11, else 0), and for
-    each horizon h ``orders_h``, ``demand_h``, ``units_h`` over facts aged 0 to h.
+    each horizon h ``orders_h``, ``demand_h``, ``units_h`` over facts aged 0 to h. ``rows`` is at
+    least the number of facts, as in ``customer_months``.
     """
-    tagged = tag_periods(customer_months(facts), "month", period_ends)
+    tagged = tag_periods(customer_months(facts, rows), "month", period_ends)
     age = F.col("age")
     aggs = [
         F.min(age).alias("last_age"),

@@ -3,7 +3,8 @@
 All of these read one base, ``customer_periods``: a row per (category, customer, period end).
 A rolling year's buyers are the customers with a fact aged 0-11; their returning status comes
 from the least age of their earlier facts (12 or more months back), computed in the same
-aggregate rather than by joining earlier activity back in.
+aggregate rather than by joining earlier activity back in. ``rows`` is at least the number of facts:
+with it, more facts are spread over more tasks.
 """
 
 from __future__ import annotations
@@ -34,14 +35,14 @@ def rolling_periods(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_Y
     )
 
 
-def year_buyers(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS) -> DataFrame:
+def year_buyers(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS, rows: int = 0) -> DataFrame:
     """Customer-period rows of the rolling year's buyers (at least one fact aged 0-11)."""
-    return customer_periods(facts, period_ends, horizons=(11,)).where(F.col("orders_11") >= 1)
+    return customer_periods(facts, period_ends, horizons=(11,), rows=rows).where(F.col("orders_11") >= 1)
 
 
-def customer_rollup(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS) -> DataFrame:
+def customer_rollup(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS, rows: int = 0) -> DataFrame:
     """Per (category, period_end, customer_id) buyer: orders, first-purchase orders, demand, units."""
-    return year_buyers(facts, period_ends).select(
+    return year_buyers(facts, period_ends, rows).select(
         "category",
         "period_end",
         "customer_id",
@@ -61,10 +62,10 @@ def _status(prev):
     )
 
 
-def prior_activity(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS) -> DataFrame:
+def prior_activity(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS, rows: int = 0) -> DataFrame:
     """Mark each rolling year's buyer as new or returning, by months since their latest earlier order."""
     prev = F.col("prev_age")
-    return year_buyers(facts, period_ends).select(
+    return year_buyers(facts, period_ends, rows).select(
         "category",
         "period_end",
         "customer_id",
@@ -78,9 +79,9 @@ def _frequency(n, cap: int):
     return cols + [F.count_if(n >= cap).alias(f"buyers_{cap}_plus")]
 
 
-def buyer_frequency(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS, cap: int = 3) -> DataFrame:
+def buyer_frequency(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS, cap: int = 3, rows: int = 0) -> DataFrame:
     """Buyers with 1, 2, ... and ``cap`` or more orders in the rolling year, per category."""
-    return year_buyers(facts, period_ends).groupBy(*KEYS).agg(*_frequency(F.col("orders_11"), cap))
+    return year_buyers(facts, period_ends, rows).groupBy(*KEYS).agg(*_frequency(F.col("orders_11"), cap))
 
 
 def _origins():
@@ -93,9 +94,9 @@ def _origins():
     ]
 
 
-def acquisition_retention_counts(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS) -> DataFrame:
+def acquisition_retention_counts(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS, rows: int = 0) -> DataFrame:
     """Buyers newly acquired this rolling year, and buyers returning after 13-24, 25-36 and 37+ months."""
-    return year_buyers(facts, period_ends).groupBy(*KEYS).agg(*_origins())
+    return year_buyers(facts, period_ends, rows).groupBy(*KEYS).agg(*_origins())
 
 
 def _totals():
@@ -107,9 +108,9 @@ def _totals():
     ]
 
 
-def segment_totals(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS) -> DataFrame:
+def segment_totals(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS, rows: int = 0) -> DataFrame:
     """Customers, orders, demand and units of each rolling year's buyers, per category."""
-    return year_buyers(facts, period_ends).groupBy(*KEYS).agg(*_totals())
+    return year_buyers(facts, period_ends, rows).groupBy(*KEYS).agg(*_totals())
 
 
 def _band_names(edges: Sequence[float]) -> list[str]:
@@ -121,18 +122,18 @@ def _band_names(edges: Sequence[float]) -> list[str]:
     return names + [f"aov_{fmt(edges[-1])}_plus"]
 
 
-def aov_bands(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS, edges: Sequence[float] = ROLLUP_BAND_EDGES) -> DataFrame:
+def aov_bands(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS, edges: Sequence[float] = ROLLUP_BAND_EDGES, rows: int = 0) -> DataFrame:
     """Rolling-year buyers per band of average order value (their demand / their orders)."""
     bands = band_counts(F.col("demand_11"), F.col("orders_11"), edges, _band_names(edges))
-    return year_buyers(facts, period_ends).groupBy(*KEYS).agg(*bands)
+    return year_buyers(facts, period_ends, rows).groupBy(*KEYS).agg(*bands)
 
 
 def active_buyer_summary(
-    facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS, edges: Sequence[float] = ROLLUP_BAND_EDGES, cap: int = 3
+    facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS, edges: Sequence[float] = ROLLUP_BAND_EDGES, cap: int = 3, rows: int = 0
 ) -> DataFrame:
     """The whole active-buyer rollup in one aggregate: frequency, origins, totals and AOV bands."""
     names = _band_names(edges)
-    agg = year_buyers(facts, period_ends).groupBy("category", "period_start", "period_end").agg(
+    agg = year_buyers(facts, period_ends, rows).groupBy("category", "period_start", "period_end").agg(
         *_totals(),
         *_frequency(F.col("orders_11"), cap),
         *_origins(),

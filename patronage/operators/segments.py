@@ -8,7 +8,8 @@ give the member's orders, demand, units, buyer frequency and average order value
 Segments overlap: a customer is in up to seven at once. All of them come out of one scan of
 the facts: per customer and period the history is aggregated once (``customer_periods``), each
 customer is fanned out to the segments they belong to, and the segment rows are a second,
-map-side-combined aggregate whose shuffle carries a handful of rows per task.
+map-side-combined aggregate whose shuffle carries a handful of rows per task. ``rows`` is at least
+the number of facts: with it, more facts are spread over more tasks.
 """
 
 from __future__ import annotations
@@ -90,7 +91,7 @@ def _rules(segments: Sequence[str] | None) -> list[SegmentRule]:
     return [r for r in SEGMENT_RULES if r.label in set(segments)]
 
 
-def segment_members(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS, segments: Sequence[str] | None = None) -> DataFrame:
+def segment_members(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS, segments: Sequence[str] | None = None, rows: int = 0) -> DataFrame:
     """One row per (category, customer_id, period_end, segment) membership.
 
     Columns: the keys, ``period_start``, ``last_age``, ``first_age``, ``prev_age``, and the
@@ -98,7 +99,7 @@ def segment_members(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_Y
     """
     rules = _rules(segments)
     horizons = sorted({r.horizon for r in rules} | {11}, key=lambda h: 10**6 if h is None else h)
-    base = customer_periods(facts, period_ends, horizons)
+    base = customer_periods(facts, period_ends, horizons, rows)
     last, first, n = F.col("last_age"), F.col("first_age"), F.col("orders_11")
     candidates = []
     for r in rules:
@@ -164,6 +165,7 @@ def build_summary(
     period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS,
     edges: Sequence[float] = REPORT_BAND_EDGES,
     segments: Sequence[str] | None = None,
+    rows: int = 0,
 ) -> DataFrame:
     """The segment summary: one row per (category, segment, period_end) with a member.
 
@@ -171,7 +173,7 @@ def build_summary(
     member counts by the least age of their earlier facts (12-23, 24-35, 36 or more months).
     ``segments`` restricts the output to some segments; the rules do not change.
     """
-    return summarize_members(segment_members(facts, period_ends, segments), edges)
+    return summarize_members(segment_members(facts, period_ends, segments, rows), edges)
 
 
 def summarize_members(members: DataFrame, edges: Sequence[float] = REPORT_BAND_EDGES) -> DataFrame:
@@ -198,34 +200,34 @@ def summarize_members(members: DataFrame, edges: Sequence[float] = REPORT_BAND_E
     return agg.select(*SUMMARY_COLUMNS)
 
 
-def recency_segments(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS, edges: Sequence[float] = REPORT_BAND_EDGES) -> DataFrame:
+def recency_segments(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS, edges: Sequence[float] = REPORT_BAND_EDGES, rows: int = 0) -> DataFrame:
     """Recent buyers by months since their last order: 0-1, 0-3, 4-6, 7-9 and 10-12."""
-    return build_summary(facts, period_ends, edges, RECENCY_SEGMENTS)
+    return build_summary(facts, period_ends, edges, RECENCY_SEGMENTS, rows)
 
 
-def lapsed_segments(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS, edges: Sequence[float] = REPORT_BAND_EDGES) -> DataFrame:
+def lapsed_segments(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS, edges: Sequence[float] = REPORT_BAND_EDGES, rows: int = 0) -> DataFrame:
     """Lapsed customers: 13+, 13-36 and 37+ months since their last order."""
-    return build_summary(facts, period_ends, edges, LAPSED_SEGMENTS)
+    return build_summary(facts, period_ends, edges, LAPSED_SEGMENTS, rows)
 
 
-def inactive_segment(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS, edges: Sequence[float] = REPORT_BAND_EDGES) -> DataFrame:
+def inactive_segment(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS, edges: Sequence[float] = REPORT_BAND_EDGES, rows: int = 0) -> DataFrame:
     """Customers who bought 12-23 months ago and not since."""
-    return build_summary(facts, period_ends, edges, INACTIVE_SEGMENTS)
+    return build_summary(facts, period_ends, edges, INACTIVE_SEGMENTS, rows)
 
 
-def acquisition_segments(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS, edges: Sequence[float] = REPORT_BAND_EDGES) -> DataFrame:
+def acquisition_segments(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS, edges: Sequence[float] = REPORT_BAND_EDGES, rows: int = 0) -> DataFrame:
     """Nested cohorts first seen in the last 12, 6, 3 and 1 months."""
-    return build_summary(facts, period_ends, edges, ACQUISITION_COHORTS)
+    return build_summary(facts, period_ends, edges, ACQUISITION_COHORTS, rows)
 
 
-def prior_year_segments(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS, edges: Sequence[float] = REPORT_BAND_EDGES) -> DataFrame:
+def prior_year_segments(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS, edges: Sequence[float] = REPORT_BAND_EDGES, rows: int = 0) -> DataFrame:
     """This year's returning buyers split by first seen last year or earlier, and by one order or more."""
-    return build_summary(facts, period_ends, edges, PRIOR_YEAR_SEGMENTS)
+    return build_summary(facts, period_ends, edges, PRIOR_YEAR_SEGMENTS, rows)
 
 
-def customer_segments(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS) -> DataFrame:
+def customer_segments(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS, rows: int = 0) -> DataFrame:
     """Which customers are in which segments: one row per membership, for targeting and audits."""
-    return segment_members(facts, period_ends).select(
+    return segment_members(facts, period_ends, rows=rows).select(
         "category",
         "period_end",
         "customer_id",

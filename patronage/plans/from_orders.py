@@ -8,6 +8,7 @@ write it under the shared warehouse of their input folder.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,11 @@ def facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.order_facts_unflagged(t.order_lines, t.order_headers, t.product_catalog)
 
 
+def per_customer(spark: SparkSession, data_dir: str, build: Callable[..., DataFrame], *args) -> DataFrame:
+    """``build`` applied to the order facts, with as many tasks as the order lines need."""
+    return build(facts(spark, data_dir), *args, rows=Tables(spark, data_dir).order_lines.count())
+
+
 def flagged_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order facts with ``is_first``, computed lazily."""
     t = Tables(spark, data_dir)
@@ -51,7 +57,7 @@ def refresh_segment_summary(spark: SparkSession, data_dir: str, warehouse: Wareh
     store it as ``segment_summary``, replacing earlier rows of those periods only."""
     wh = warehouse or Warehouse.for_input(spark, data_dir, "orders")
     f = build_order_facts(spark, data_dir, wh)
-    built = segments.build_summary(f, OCTOBER_YEAR_ENDS)
+    built = segments.build_summary(f, OCTOBER_YEAR_ENDS, rows=f.count())
     stored = wh.replace_partitions(built.select(*SUMMARY_COLUMNS), "segment_summary", "period_end", list(OCTOBER_YEAR_ENDS))
     return stored.where(F.col("period_end").isin(*OCTOBER_YEAR_ENDS))
 
@@ -60,7 +66,7 @@ def monthly_segment_summary(spark: SparkSession, data_dir: str, warehouse: Wareh
     """The 18-segment summary for every month end of the report range (61 overlapping rolling
     years), stored partitioned by period end."""
     wh = warehouse or Warehouse.for_input(spark, data_dir, "orders")
-    built = segments.build_summary(facts(spark, data_dir), month_ends(*REPORT_RANGE))
+    built = per_customer(spark, data_dir, segments.build_summary, month_ends(*REPORT_RANGE))
     return wh.replace(built, "monthly_segment_summary", partition_by="period_end").select(*SUMMARY_COLUMNS)
 
 
@@ -79,32 +85,32 @@ def returning_buyer_share(spark: SparkSession, data_dir: str, period_end: dt.dat
 
     Only the one period is rolled up, from raw orders through the active-buyer rollup.
     """
-    s = rollup.active_buyer_summary(facts(spark, data_dir), [period_end])
+    s = per_customer(spark, data_dir, rollup.active_buyer_summary, [period_end])
     return s.select("category", pct(returning_buyers(), F.col("customers")).alias("retention_rate"))
 
 
 def recency_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.recency_segments(facts(spark, data_dir))
+    return per_customer(spark, data_dir, segments.recency_segments)
 
 
 def lapsed_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.lapsed_segments(facts(spark, data_dir))
+    return per_customer(spark, data_dir, segments.lapsed_segments)
 
 
 def inactive_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.inactive_segment(facts(spark, data_dir))
+    return per_customer(spark, data_dir, segments.inactive_segment)
 
 
 def acquisition_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.acquisition_segments(facts(spark, data_dir))
+    return per_customer(spark, data_dir, segments.acquisition_segments)
 
 
 def prior_year_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.prior_year_segments(facts(spark, data_dir))
+    return per_customer(spark, data_dir, segments.prior_year_segments)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.customer_segments(facts(spark, data_dir))
+    return per_customer(spark, data_dir, segments.customer_segments)
 
 
 def rolling_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,31 +123,31 @@ def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollup.customer_rollup(facts(spark, data_dir))
+    return per_customer(spark, data_dir, rollup.customer_rollup)
 
 
 def prior_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollup.prior_activity(facts(spark, data_dir))
+    return per_customer(spark, data_dir, rollup.prior_activity)
 
 
 def buyer_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollup.buyer_frequency(facts(spark, data_dir))
+    return per_customer(spark, data_dir, rollup.buyer_frequency)
 
 
 def acquisition_retention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollup.acquisition_retention_counts(facts(spark, data_dir))
+    return per_customer(spark, data_dir, rollup.acquisition_retention_counts)
 
 
 def segment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollup.segment_totals(facts(spark, data_dir))
+    return per_customer(spark, data_dir, rollup.segment_totals)
 
 
 def aov_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollup.aov_bands(facts(spark, data_dir))
+    return per_customer(spark, data_dir, rollup.aov_bands)
 
 
 def active_buyer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollup.active_buyer_summary(facts(spark, data_dir))
+    return per_customer(spark, data_dir, rollup.active_buyer_summary)
 
 
 def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +168,7 @@ def approx_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def aov_quartile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.aov_quartile_edges(facts(spark, data_dir))
+    return per_customer(spark, data_dir, approx.aov_quartile_edges)
 
 
 def cohort_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +195,7 @@ def acquisition_source_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers moving between lifecycle states from one October year end to the next."""
-    return lifecycle.segment_transitions(facts(spark, data_dir))
+    return per_customer(spark, data_dir, lifecycle.segment_transitions)
 
 
 def score_customer_file(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,9 +35,9 @@ def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.build_summary(_facts(spark, data_dir), JULY_YEAR_ENDS, BAND_EDGES)
+    return segments.build_summary(_facts(spark, data_dir), JULY_YEAR_ENDS, BAND_EDGES, rows=Tables(spark, data_dir).lineitem.count())
 
 
 def shared_returning_buyer_share(spark: SparkSession, data_dir: str, period_end: dt.date = JULY_YEAR_ENDS[-1]) -> DataFrame:
-    s = rollup.active_buyer_summary(_facts(spark, data_dir), [period_end], BAND_EDGES)
+    s = rollup.active_buyer_summary(_facts(spark, data_dir), [period_end], BAND_EDGES, rows=Tables(spark, data_dir).lineitem.count())
     return s.select("category", pct(returning_buyers(), F.col("customers")).alias("retention_rate"))

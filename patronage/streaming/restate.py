@@ -96,7 +96,7 @@ def restate(
 
     buckets = [r[0] for r in affected.select("_bucket").distinct().collect()]
     facts_of = facts.join(affected.drop("_bucket"), ["category", "customer_id"], "left_semi")
-    members = segment_members(facts_of, period_ends).withColumn("_bucket", key_bucket(["category", "customer_id"], MEMBER_BUCKETS))
+    members = segment_members(facts_of, period_ends, rows=facts.count()).withColumn("_bucket", key_bucket(["category", "customer_id"], MEMBER_BUCKETS))
     _members(warehouse).replace(members, affected, buckets)
 
     all_members = _members(warehouse).read()

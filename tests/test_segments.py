@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import brute_force_summary, collected, facts_df
-from patronage.operators import rollup, segments
+from patronage.operators import periods, rollup, segments
 from patronage.schema import SUMMARY_COLUMNS
+from patronage.sources import store
 
 D = dt.date
 P = D(2024, 10, 31)
@@ -195,6 +196,15 @@ def test_segment_transitions_match_brute_force(spark):
     assert got == dict(want)
 
 
+def test_more_facts_mean_more_customer_partitions(spark, monkeypatch):
+    monkeypatch.setattr(store, "TASK_ROWS", 20)
+    f = facts_df(spark, [("A", i, f"c{i}", dt.date(2024, 1, 1), 1, 1) for i in range(400)])
+    sizes = [r["count"] for r in periods.customer_months(f, rows=400).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 15 and sum(sizes) == 400
+    ends = [dt.date(2024, 10, 31)]
+    assert collected(segments.build_summary(f, ends, rows=400)) == collected(segments.build_summary(f, ends))
+
+
 def test_summary_does_not_depend_on_input_partitioning(spark):
     f = facts_df(spark, _random_history(5, customers=80))
     ends = [D(2023, 10, 31), D(2024, 10, 31)]
