@@ -31,7 +31,9 @@ ROUNDS = 20
 #: Bytes of text in a chunk, unless a single document is longer.
 CHUNK_BYTES = 4 << 20
 #: Bytes of text whose words are hashed at a time, which takes some forty times as much memory.
-HASHED_BYTES = 1 << 19
+HASHED_BYTES = 1 << 17
+#: Tokens whose classes are followed at a time, unless a single document is longer.
+FOLLOWED = 1 << 18
 #: Class pairs are trusted over single classes once the first has been seen about so often.
 PRIOR = 20.0
 
@@ -50,25 +52,43 @@ def _hashed_words(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([f.hashes for f in found]), np.concatenate([np.diff(f.first) for f in found])
 
 
+def _numbered(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sizes of a chunk's documents, its dictionary, and each token's place in that.
+
+    Sorting once and letting go of what is done takes less memory than ``numpy.unique``.
+    """
+    found, n_words = _hashed_words(part)
+    sizes = n_words + 1
+    hashes = np.insert(found, np.cumsum(n_words), END)
+    del found
+    by_word = np.argsort(hashes)
+    hashes = hashes[by_word]
+    new = np.append(True, hashes[1:] != hashes[:-1])
+    words = hashes[new]
+    del hashes
+    counts = np.diff(np.append(np.flatnonzero(new), len(new)))
+    order = np.argsort(-counts, kind="stable")  # frequent words get small numbers, which pack better
+    place = np.empty(len(order), np.uint32)
+    place[order] = np.arange(len(order))
+    tokens = np.empty(len(by_word), np.uint32)
+    tokens[by_word] = np.repeat(place, counts)
+    return sizes, words[order], tokens
+
+
+def _chunk(part: pa.RecordBatch) -> pa.RecordBatch:
+    sizes, words, tokens = _numbered(part)
+    packed = pa.Codec("zstd", 1).compress(pa.py_buffer(tokens), asbytes=True)
+    one = lambda values, kind: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values.cast(kind))
+    row = [one(part.column("doc_id"), pa.int64()), one(part.column("held_out"), pa.bool_()), one(pa.array(sizes), pa.int32()), pa.array([len(words)], pa.int32()), pa.array([words.tobytes()]), pa.array([packed])]
+    return pa.RecordBatch.from_arrays(row, ["doc_ids", "held_out", "sizes", "n_words", "words", "tokens"])
+
+
 def _encoded(docs: DataFrame) -> DataFrame:
     """Chunks of documents: each token is the place of its word in the chunk's dictionary."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", CHUNK_BYTES):
-            found, n_words = _hashed_words(part)
-            sizes = n_words + 1
-            hashes = np.full(sizes.sum(), END)
-            is_word = np.ones(len(hashes), bool)
-            is_word[np.cumsum(sizes) - 1] = False
-            hashes[is_word] = found
-            words, tokens, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-            order = np.argsort(-counts, kind="stable")  # frequent words get small numbers, which pack better
-            place = np.empty(len(order), np.uint32)
-            place[order] = np.arange(len(order))
-            packed = pa.Codec("zstd", 1).compress(place[tokens].tobytes(), asbytes=True)
-            one = lambda values, kind: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values.cast(kind))
-            row = [one(part.column("doc_id"), pa.int64()), one(part.column("held_out"), pa.bool_()), one(pa.array(sizes), pa.int32()), pa.array([len(words)], pa.int32()), pa.array([words[order].tobytes()]), pa.array([packed])]
-            yield pa.RecordBatch.from_arrays(row, ["doc_ids", "held_out", "sizes", "n_words", "words", "tokens"])
+            yield _chunk(part)
 
     return docs.mapInArrow(encode, CHUNK).withColumn("chunk", F.monotonically_increasing_id())
 
@@ -343,18 +363,17 @@ def class_scores(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SIDE * SIDE, np.int64)
-        for batch in batches:
+        for batch in slices(batches, "classes", FOLLOWED):
             total += np.bincount(_steps(batch.column("classes"))[0], minlength=SIDE * SIDE)
         yield _pairs(total)
 
     logs = transitions(_summed(documents.where("not held_out").select("classes").mapInArrow(count, "pair long, n long"), SIDE), emissions.unseen).ravel()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                steps, begins = _steps(batch.column("classes"))
-                scores = np.add.reduceat(logs[steps], begins) + batch.column("emitted").to_numpy()
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(scores)], [*batch.schema.names[:-2], "score"])
+        for batch in slices(batches, "classes", FOLLOWED):
+            steps, begins = _steps(batch.column("classes"))
+            scores = np.add.reduceat(logs[steps], begins) + batch.column("emitted").to_numpy()
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(scores)], [*batch.schema.names[:-2], "score"])
 
     scored = documents.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, plus_one double, score double")
     tokens, words = int(emissions.total.sum()), vocabulary.count()

@@ -81,3 +81,15 @@ def test_probabilities_add_up_to_one(spark):
     counts[1:4, 1:4] = [[5, 0, 1], [2, 2, 2], [0, 9, 0]]
     after = 10 ** lm.transitions(counts, emissions.unseen)
     assert np.allclose(after[:, :-1].sum(1), 1) and np.allclose(after[:, -1], after[:, :-1] @ emissions.unseen)
+
+
+def test_numbering_words_takes_a_few_times_the_text():
+    rng = np.random.default_rng(5)
+    texts = [" ".join(map(str, rng.integers(0, 100_000, 700))) for _ in range(1000)]
+    part = pa.RecordBatch.from_pydict({"doc_id": list(range(1000)), "held_out": [False] * 1000, "text": texts})
+    lm._chunk(part.slice(0, 1))  # tables that are kept from then on
+    tracemalloc.start()
+    lm._chunk(part)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 9 * sum(map(len, texts))
