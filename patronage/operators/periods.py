@@ -2,11 +2,12 @@
 
 Plan:
 
-1. Reduce facts to (category, customer, month). Spark aggregates partially in each map task,
-   so even a customer holding a third of all orders sends at most one row per month per task.
+1. Hash the facts on (category, customer, month) and reduce them to one row each, so even a
+   customer holding a third of all orders is spread over as many tasks as they have months.
 2. Hash the monthly rows on (category, customer). This second shuffle moves only the reduced
-   rows (a customer has at most one per month of history), and both later steps reuse it. Its
-   partitions grow in number with the order lines, so that a task's memory does not.
+   rows (a customer has at most one per month of history), and both later steps reuse it.
+   The partitions of both steps grow in number with the order lines, so that a task's memory
+   does not.
 3. Fan each monthly row out to the period ends at or after its month, as a generator over a
    literal array (no join), and compute the age in months.
 4. Aggregate per (category, customer, period end) inside the same partitions: least and
@@ -46,7 +47,8 @@ def customer_months(facts: DataFrame, rows: int = 0) -> DataFrame:
     when it sizes partitions from the (small) shuffle it has just seen. ``rows``, at least the
     number of facts, raises it where that is too few for them.
     """
-    months = facts.groupBy("category", "customer_id", month_index("order_date").alias("month")).agg(
+    dated = facts.select("category", "customer_id", month_index("order_date").alias("month"), "demand", "units")
+    months = hashed(dated, "category", "customer_id", "month", rows=rows).groupBy("category", "customer_id", "month").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("demand").alias("demand"),
         F.sum("units").alias("units"),

@@ -205,6 +205,15 @@ def test_more_facts_mean_more_customer_partitions(spark, monkeypatch):
     assert collected(segments.build_summary(f, ends, rows=400)) == collected(segments.build_summary(f, ends))
 
 
+def test_more_facts_mean_more_tasks_for_the_monthly_sums(spark, monkeypatch):
+    monkeypatch.setattr(store, "TASK_ROWS", 20)
+    f = facts_df(spark, [("A", i, f"c{i}", dt.date(2024, 1, 1), 1, 1) for i in range(400)])
+    plan = periods.customer_months(f, rows=400)._jdf.queryExecution().executedPlan().toString()
+    # the facts are spread for the sums per month, and these again for the steps per customer
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2 and all(", 20)" in line for line in exchanges)
+
+
 def test_summary_does_not_depend_on_input_partitioning(spark):
     f = facts_df(spark, _random_history(5, customers=80))
     ends = [D(2023, 10, 31), D(2024, 10, 31)]
