@@ -23,8 +23,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.calendar import check_period_ends, month_index, month_index_of, period_start
@@ -38,8 +39,19 @@ def horizon_name(h: int | None) -> str:
     return "all" if h is None else str(h)
 
 
+def cents(amount: str) -> Column:
+    """An amount of money as whole cents. Spark sums and compares these many times faster than
+    long decimals, which matters where a row is repeated for dozens of periods."""
+    return (F.col(amount) * 100).cast("bigint")
+
+
+def money(cents: str) -> Column:
+    """The decimal amount of a column of cents."""
+    return F.col(cents).cast("decimal(20,0)") * F.lit(Decimal("0.01"))
+
+
 def customer_months(facts: DataFrame, rows: int = 0) -> DataFrame:
-    """Per (category, customer_id, month): orders, demand and units.
+    """Per (category, customer_id, month): orders, demand in cents, and units.
 
     The result is hash-partitioned on (category, customer_id) for the per-customer steps, into
     the session's number of shuffle partitions or more. The count is fixed on purpose: the next stage
@@ -47,10 +59,10 @@ def customer_months(facts: DataFrame, rows: int = 0) -> DataFrame:
     when it sizes partitions from the (small) shuffle it has just seen. ``rows``, at least the
     number of facts, raises it where that is too few for them.
     """
-    dated = facts.select("category", "customer_id", month_index("order_date").alias("month"), "demand", "units")
+    dated = facts.select("category", "customer_id", month_index("order_date").alias("month"), cents("demand").alias("cents"), "units")
     months = hashed(dated, "category", "customer_id", "month", rows=rows).groupBy("category", "customer_id", "month").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.sum("demand").alias("demand"),
+        F.sum("cents").alias("cents"),
         F.sum("units").alias("units"),
     )
     return hashed(months, "category", "customer_id", rows=rows)
@@ -75,9 +87,11 @@ def tag_periods(df: DataFrame, month_col: str, period_ends: Sequence[dt.date], m
     ``max_age`` keeps only ages up to that many months (11 keeps the rolling year itself).
     """
     m = F.col(month_col)
-    cond = (lambda p: (p.pm >= m) & (p.pm - m <= max_age)) if max_age is not None else (lambda p: p.pm >= m)
+    ends = F.col("_p.pm")
+    # a plain filter after the generator is compiled, a filter within the array is not
     return (
-        df.withColumn("_p", F.explode(F.filter(_calendar(period_ends), cond)))
+        df.withColumn("_p", F.explode(_calendar(period_ends)))
+        .where((ends >= m) if max_age is None else (ends >= m) & (ends - m <= max_age))
         .withColumn("period_end", F.col("_p.period_end"))
         .withColumn("period_start", F.col("_p.period_start"))
         .withColumn("age", (F.col("_p.pm") - m).cast("int"))
@@ -91,8 +105,8 @@ def customer_periods(facts: DataFrame, period_ends: Sequence[dt.date], horizons:
     Columns: ``last_age`` and ``first_age`` (least and greatest age), ``prev_age`` (least age
     of 12 or more, NULL if none), ``first_orders_11`` (1 if the customer's first fact is aged
     0-11, else 0), and for
-    each horizon h ``orders_h``, ``demand_h``, ``units_h`` over facts aged 0 to h. ``rows`` is at
-    least the number of facts, as in ``customer_months``.
+    each horizon h ``orders_h``, ``cents_h`` and ``demand_h`` (the same amount), ``units_h`` over
+    facts aged 0 to h. ``rows`` is at least the number of facts, as in ``customer_months``.
     """
     tagged = tag_periods(customer_months(facts, rows), "month", period_ends)
     age = F.col("age")
@@ -106,10 +120,10 @@ def customer_periods(facts: DataFrame, period_ends: Sequence[dt.date], horizons:
         name = horizon_name(h)
         aggs += [
             F.sum(F.when(inside, F.col("orders")).otherwise(0)).alias(f"orders_{name}"),
-            F.sum(F.when(inside, F.col("demand"))).alias(f"demand_{name}"),
+            F.sum(F.when(inside, F.col("cents"))).alias(f"cents_{name}"),
             F.sum(F.when(inside, F.col("units")).otherwise(0)).alias(f"units_{name}"),
         ]
     # the first-purchase fact is the customer's earliest, so it lies in the year exactly when first_age <= 11
-    return tagged.groupBy("category", "customer_id", "period_end", "period_start").agg(*aggs).withColumn(
-        "first_orders_11", (F.col("first_age") <= 11).cast("bigint")
-    )
+    history = tagged.groupBy("category", "customer_id", "period_end", "period_start").agg(*aggs)
+    amounts = [money(f"cents_{n}").alias(f"demand_{n}") for n in map(horizon_name, horizons)]
+    return history.select("*", (F.col("first_age") <= 11).cast("bigint").alias("first_orders_11"), *amounts)

@@ -124,7 +124,7 @@ def _band_names(edges: Sequence[float]) -> list[str]:
 
 def aov_bands(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_YEAR_ENDS, edges: Sequence[float] = ROLLUP_BAND_EDGES, rows: int = 0) -> DataFrame:
     """Rolling-year buyers per band of average order value (their demand / their orders)."""
-    bands = band_counts(F.col("demand_11"), F.col("orders_11"), edges, _band_names(edges))
+    bands = band_counts(F.col("cents_11"), F.col("orders_11"), edges, _band_names(edges))
     return year_buyers(facts, period_ends, rows).groupBy(*KEYS).agg(*bands)
 
 
@@ -137,7 +137,7 @@ def active_buyer_summary(
         *_totals(),
         *_frequency(F.col("orders_11"), cap),
         *_origins(),
-        *band_counts(F.col("demand_11"), F.col("orders_11"), edges, names),
+        *band_counts(F.col("cents_11"), F.col("orders_11"), edges, names),
     )
     freq = [f"buyers_{k}" for k in range(1, cap)] + [f"buyers_{cap}_plus"]
     return agg.select(

@@ -7,7 +7,7 @@ give the member's orders, demand, units, buyer frequency and average order value
 
 Segments overlap: a customer is in up to seven at once. All of them come out of one scan of
 the facts: per customer and period the history is aggregated once (``customer_periods``), each
-customer is fanned out to the segments they belong to, and the segment rows are a second,
+customer is held against every rule, and the segment rows are a second,
 map-side-combined aggregate whose shuffle carries a handful of rows per task. ``rows`` is at least
 the number of facts: with it, more facts are spread over more tasks.
 """
@@ -17,13 +17,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import ROUND_HALF_UP, Decimal
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.calendar import OCTOBER_YEAR_ENDS
-from patronage.operators.periods import customer_periods, horizon_name
+from patronage.operators.periods import customer_periods, horizon_name, money
 from patronage.schema import ACTIVE, MONEY, REPORT_BAND_EDGES, SUMMARY_COLUMNS
 
 
@@ -95,37 +96,26 @@ def segment_members(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_Y
     """One row per (category, customer_id, period_end, segment) membership.
 
     Columns: the keys, ``period_start``, ``last_age``, ``first_age``, ``prev_age``, and the
-    member's measured ``orders``, ``demand``, ``units`` and ``acquired`` flag.
+    member's measured ``orders``, ``demand`` (also as ``cents``), ``units`` and ``acquired`` flag.
     """
     rules = _rules(segments)
     horizons = sorted({r.horizon for r in rules} | {11}, key=lambda h: 10**6 if h is None else h)
     base = customer_periods(facts, period_ends, horizons, rows)
     last, first, n = F.col("last_age"), F.col("first_age"), F.col("orders_11")
-    candidates = []
-    for r in rules:
-        h = horizon_name(r.horizon)
-        candidates.append(
-            F.when(
-                r.member(last, first, n),
-                F.struct(
-                    F.lit(r.label).alias("segment"),
-                    F.col(f"orders_{h}").alias("orders"),
-                    F.col(f"demand_{h}").alias("demand"),
-                    F.col(f"units_{h}").alias("units"),
-                    r.acquired(first).alias("acquired"),
-                ),
-            )
-        )
-    return base.select(
-        "category",
-        "customer_id",
-        "period_end",
-        "period_start",
-        "last_age",
-        "first_age",
-        "prev_age",
-        F.explode(F.array_compact(F.array(*candidates))).alias("s"),
-    ).select(
+    # every customer meets every rule, by its number, and stays where it holds
+    each = base.withColumn("_rule", F.explode(F.array(*[F.lit(i) for i in range(len(rules))])))
+
+    def by_rule(trait: str, value: Callable[[SegmentRule], Column]) -> Column:
+        """The value for a row's rule; rules that share the ``trait`` share the value."""
+        shared: dict = {}
+        for i, r in enumerate(rules):
+            shared.setdefault(getattr(r, trait), []).append(i)
+        return F.coalesce(*[F.when(F.col("_rule").isin(*i), value(rules[i[0]])) for i in shared.values()])
+
+    def measured(name: str) -> Column:
+        return by_rule("horizon", lambda r: F.col(f"{name}_{horizon_name(r.horizon)}")).alias(name)
+
+    return each.where(by_rule("label", lambda r: r.member(last, first, n))).select(
         "category",
         "customer_id",
         "period_end",
@@ -133,30 +123,28 @@ def segment_members(facts: DataFrame, period_ends: Sequence[dt.date] = OCTOBER_Y
         "last_age",
         "first_age",
         "prev_age",
-        "s.segment",
-        "s.orders",
-        "s.demand",
-        "s.units",
-        "s.acquired",
+        F.get(F.array(*[F.lit(r.label) for r in rules]), F.col("_rule")).alias("segment"),
+        *[measured(name) for name in ("orders", "demand", "cents", "units")],
+        by_rule("acquired", lambda r: r.acquired(first)).alias("acquired"),
     )
 
 
 def _edge(e: float) -> Column:
-    return F.lit(e).cast("decimal(20,2)")
+    return F.lit(int(Decimal(str(e)).quantize(Decimal("0.01"), ROUND_HALF_UP) * 100)).cast("bigint")
 
 
-def band_counts(demand: Column, orders: Column, edges: Sequence[float], names: Sequence[str]) -> list[Column]:
-    """Count members per average-order-value band, comparing demand with edge * orders exactly.
+def band_counts(cents: Column, orders: Column, edges: Sequence[float], names: Sequence[str]) -> list[Column]:
+    """Count members per average-order-value band, comparing demand (in cents) with edge * orders exactly.
 
     Bands are half-open, [0, e1), [e1, e2), ..., [ek, up), so they leave no gap and the counts
     add up to the members; an AOV of 99.995 lands in [70, 100), not between bands.
     """
     if len(names) != len(edges) + 1:
         raise ValueError("need one band name more than edges")
-    bounds = [demand < _edge(edges[0]) * orders]
+    bounds = [cents < _edge(edges[0]) * orders]
     for lo, hi in zip(edges, edges[1:]):
-        bounds.append((demand >= _edge(lo) * orders) & (demand < _edge(hi) * orders))
-    bounds.append(demand >= _edge(edges[-1]) * orders)
+        bounds.append((cents >= _edge(lo) * orders) & (cents < _edge(hi) * orders))
+    bounds.append(cents >= _edge(edges[-1]) * orders)
     return [F.count_if(b).alias(nm) for b, nm in zip(bounds, names)]
 
 
@@ -178,9 +166,9 @@ def build_summary(
 
 def summarize_members(members: DataFrame, edges: Sequence[float] = REPORT_BAND_EDGES) -> DataFrame:
     """Aggregate segment memberships (see ``segment_members``) into summary rows."""
-    orders, demand = F.col("orders"), F.col("demand")
+    orders, cents = F.col("orders"), F.col("cents")
     prev = F.col("prev_age")
-    bands = band_counts(demand, orders, edges, [f"aov_band_{i}" for i in range(1, len(edges) + 2)])
+    bands = band_counts(cents, orders, edges, [f"aov_band_{i}" for i in range(1, len(edges) + 2)])
     agg = members.groupBy("category", "segment", "period_end", "period_start").agg(
         F.count(F.lit(1)).alias("customers"),
         F.count_if(orders == 1).alias("single_buyers"),
@@ -190,10 +178,11 @@ def summarize_members(members: DataFrame, edges: Sequence[float] = REPORT_BAND_E
         F.count_if(prev.between(24, 35)).alias("retained_25_36"),
         F.count_if(prev >= 36).alias("retained_37_plus"),
         F.sum(orders).alias("orders"),
-        F.sum(demand).cast(MONEY).alias("demand"),
+        F.sum(cents).alias("cents"),
         F.sum("units").cast("bigint").alias("units"),
         *bands,
     )
+    agg = agg.withColumn("demand", money("cents").cast(MONEY))
     active = F.col("segment") == ACTIVE
     for c in ("retained_13_24", "retained_25_36", "retained_37_plus"):
         agg = agg.withColumn(c, F.when(active, F.col(c)))

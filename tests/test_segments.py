@@ -214,6 +214,13 @@ def test_more_facts_mean_more_tasks_for_the_monthly_sums(spark, monkeypatch):
     assert len(exchanges) == 2 and all(", 20)" in line for line in exchanges)
 
 
+def test_many_periods_are_expanded_and_summed_by_compiled_code(spark):
+    f = facts_df(spark, [("A", 1, "c", dt.date(2024, 1, 1), 1, 1)])
+    plan = segments.build_summary(f, [dt.date(2023, 10, 31), dt.date(2024, 10, 31)])._jdf.queryExecution().optimizedPlan().toString()
+    # functions over array elements are interpreted, row by row and period by period
+    assert "lambda" not in plan
+
+
 def test_summary_does_not_depend_on_input_partitioning(spark):
     f = facts_df(spark, _random_history(5, customers=80))
     ends = [D(2023, 10, 31), D(2024, 10, 31)]
