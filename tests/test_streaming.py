@@ -142,6 +142,38 @@ def test_an_interrupted_restatement_is_done_again_in_full(spark, monkeypatch):
     assert [r["customers"] for r in again.where("segment = '0 - 12 Month' and period_end = '2024-10-31'").collect()] == [2]
 
 
+def test_a_late_line_restates_only_the_figures_of_its_customer(spark, monkeypatch):
+    from patronage.streaming import restate as module
+
+    day = lambda m: dt.datetime(2024, m, 1)
+    catalog = spark.createDataFrame([("s", "Feed")], "sku string, category string")
+    lines = spark.createDataFrame(
+        [(1, 1, "s", 1, 5, day(2)), (2, 2, "s", 1, 7, day(2)), (3, 1, "s", 1, 90, day(4))],
+        "line_id bigint, order_id bigint, sku string, units int, demand int, loaded_at timestamp_ntz",
+    ).withColumn("demand", F.col("demand").cast("decimal(18,2)"))
+    headers = spark.createDataFrame(
+        [(1, "a", day(1), day(2)), (2, "b", day(1), day(2))], "order_id bigint, cust_no string, order_ts timestamp_ntz, updated_at timestamp_ntz"
+    )
+    wh = Warehouse(spark, f"{_scratch()}/wh")
+    restate(lines, headers, catalog, wh, day(3))
+    read, members = [], module.segment_members
+
+    def seen(facts, *args):
+        read.append({r["customer_id"] for r in facts.select("customer_id").collect()})
+        return members(facts, *args)
+
+    monkeypatch.setattr(module, "segment_members", seen)
+    late = restate(lines, headers, catalog, wh, day(5))
+    assert read == [{"a"}, {"a"}]
+    want = build_summary(build_order_facts(lines, headers, catalog))
+    assert _rows(late, want.columns) == _rows(want, want.columns)
+    # other period ends than before need every customer again
+    ends = [dt.date(2024, 3, 31)]
+    other = restate(lines, headers, catalog, wh, day(6), ends).where(F.col("period_end").isin(*ends))
+    want = build_summary(build_order_facts(lines, headers, catalog), ends)
+    assert _rows(other, want.columns) == _rows(want, want.columns)
+
+
 def test_lines_may_arrive_before_any_header(spark, small_dir):
     t = Tables(spark, small_dir)
     stores = fact_stream.FactStores(Warehouse(spark, f"{_scratch()}/wh"))
