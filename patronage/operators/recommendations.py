@@ -34,15 +34,17 @@ def _choices(purchases: DataFrame, catalog: DataFrame, period_end: dt.date) -> D
     had = purchases.where(F.col("order_date") <= F.lit(period_end))
     tastes = had.groupBy("customer_id", "category").agg(F.count("*").alias("bought"), F.count_distinct("sku").alias("skus"))
     by_category = F.map_from_entries(F.collect_list(F.struct("category", F.struct("bought", "skus")))).alias("tastes")
-    customers = tastes.groupBy("customer_id").agg(by_category)
+    customers = tastes.groupBy("customer_id").agg(by_category, F.sum("skus").alias("had"))
     categories = F.coalesce(products.agg(F.collect_set("category")).scalar(), F.array().cast("array<string>"))
-    each = customers.select("customer_id", "tastes", F.explode(categories).alias("category"))
+    each = customers.select("customer_id", "tastes", "had", F.explode(categories).alias("category"))
     taste = F.try_element_at("tastes", F.col("category"))
     # of each category, the best ten that are left must be among so many
     needed = F.coalesce(taste["skus"], F.lit(0)) + CHOICES
-    wanted = each.select("customer_id", "category", (F.coalesce(taste["bought"], F.lit(0)) + UNTRIED).alias("taste"), F.explode(F.sequence(F.lit(1).cast("long"), needed)).alias("place"))
-    offered = wanted.join(broadcast_if_small(products), ["category", "place"]).join(had.select("customer_id", "sku").distinct(), ["customer_id", "sku"], "left_anti")
+    wanted = each.select("customer_id", "had", "category", (F.coalesce(taste["bought"], F.lit(0)) + UNTRIED).alias("taste"), F.explode(F.sequence(F.lit(1).cast("long"), needed)).alias("place"))
     likely_first = Window.partitionBy("customer_id").orderBy(F.desc(F.col("taste") * F.col("buyers")), "sku")
+    # over all categories too, the best ten that are left are among so many: only these are compared with the purchases
+    likely = wanted.join(broadcast_if_small(products), ["category", "place"]).withColumn("rank", F.row_number().over(likely_first)).where(F.col("rank") <= F.col("had") + CHOICES).drop("rank")
+    offered = likely.join(had.select("customer_id", "sku").distinct(), ["customer_id", "sku"], "left_anti")
     return offered.withColumn("rank", F.row_number().over(likely_first)).where(F.col("rank") <= CHOICES).select(F.lit(period_end).alias("period_end"), "customer_id", "rank", "sku")
 
 

@@ -6,7 +6,7 @@ import collections
 import datetime as dt
 import os
 
-from patronage.operators.recommendations import recommend_products
+from patronage.operators.recommendations import _choices, recommend_products
 from patronage.plans import from_orders
 from patronage.sources import orders
 from patronage.sources.tables import Tables
@@ -52,3 +52,14 @@ def test_more_choices_come_true_than_popular_products(spark, data_root):
         left = (s for s in popular if s not in own)
         same_for_all += sum(s in after[customer] for s, _ in zip(left, range(10)))
     assert same_for_all >= 100 and hits >= 1.1 * same_for_all
+
+
+def test_only_the_likeliest_products_are_compared_with_the_purchases(spark):
+    """Otherwise a customer brings the best products of every category to that join."""
+    day = dt.date(2024, 1, 1)
+    purchases = spark.createDataFrame([("a", day, "s1", "Feed")], "customer_id string, order_date date, sku string, category string")
+    catalog = spark.createDataFrame([("s1", "Feed", day, None), ("s2", "Tack", day, None)], "sku string, category string, introduced_on date, discontinued_on date")
+    chosen = _choices(purchases, catalog, dt.date(2024, 10, 31))
+    assert [r["sku"] for r in chosen.collect()] == ["s2"]
+    compared = chosen._jdf.queryExecution().optimizedPlan().toString().split("LeftAnti")[1]
+    assert "Window" in compared
